@@ -24,6 +24,10 @@ LOG_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 # Course pages are the paths starting with this exact, case-sensitive text.
 COURSE_PATH_PREFIX = "/class"
+# The course number: the start of the path's third '/'-piece, up to its first '.'.
+COURSE_NUMBER = r"^/class[^/]*/([+-]?[0-9]+)[.]"
+# The second '/'-piece of a referer, when a third non-empty piece follows it.
+REFERER_HOST = r"^[^/]*/([^/]*)/+[^/]"
 
 
 def _rtrim_chars(col: Column, chars: str) -> Column:
@@ -66,38 +70,58 @@ def request_path(request: Column) -> Column:
 def course_id(path: Column) -> Column:
     """Course number of a ``/class`` page, 0 for other pages, null if malformed.
 
-    The path is cut at every ``/`` (trailing empty pieces dropped); the third
-    piece must hold a ``.``, and the text before its first ``.`` must be a
-    signed decimal that fits in 32 bits.
+    Cut at every ``/``, a ``/class`` path's third piece must hold a ``.``,
+    and the text before its first ``.`` must be a signed decimal that fits in
+    32 bits.  One anchored pattern states exactly that: after ``/class`` and
+    the rest of its piece, the next piece starts with the number and a ``.``.
+    An empty third piece, a missing ``.``, or other text before it fail to
+    match, and the cast rejects numbers beyond 32 bits.
     """
-    pieces = split_pieces(path, "/")
-    segment = F.get(pieces, 2)
-    number = F.substring_index(segment, ".", 1)
-    parsed = F.when(
-        (F.instr(segment, ".") > 0) & number.rlike(SIGNED_DIGITS),
-        number.try_cast("int"),
+    number = F.regexp_extract(path, COURSE_NUMBER, 1)
+    return (
+        F.when(path.isNull(), F.lit(None).cast("int"))
+        .when(~path.startswith(COURSE_PATH_PREFIX), F.lit(0))
+        .otherwise(number.try_cast("int"))
     )
-    return F.when(path.isNull(), F.lit(None).cast("int")).when(
-        ~path.startswith(COURSE_PATH_PREFIX), F.lit(0)
-    ).otherwise(parsed)
 
 
 def _time_part(raw_time: Column, start: int, length: int) -> Column:
     return F.substring(raw_time, start, length).cast("int")
 
 
+# Months with 31 days, as the two-digit text of the log time.
+LONG_MONTHS = ("01", "03", "05", "07", "08", "10", "12")
+
+
 def log_time_valid(raw_time: Column) -> Column:
     """True when ``raw_time`` is a real wall-clock time ``yyyy-MM-dd HH:mm:ss``.
 
     The shape must match exactly (19 characters, ASCII digits), the date must
-    exist in the calendar, the hour be 00-23 and minute and second 00-59.
+    exist in the Gregorian calendar (year 1 on, leap years counted), the hour
+    be 00-23 and minute and second 00-59.  Once the shape holds, every digit
+    group is fixed-width, so the ranges are checked by comparing text; only
+    29 February needs the year as a number.
     """
     shaped = F.coalesce(raw_time.rlike(LOG_TIME_SHAPE), F.lit(False))
+    year = F.substring(raw_time, 1, 4)
+    month = F.substring(raw_time, 6, 2)
+    day = F.substring(raw_time, 9, 2)
+    y = year.cast("int")
+    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
+    day_ok = (day >= "01") & (
+        (day <= "28")
+        | ((day == "29") & ((month != "02") | leap))
+        | ((day == "30") & (month != "02"))
+        | ((day == "31") & month.isin(*LONG_MONTHS))
+    )
     real = (
-        F.try_to_date(F.substring(raw_time, 1, 10), "yyyy-MM-dd").isNotNull()
-        & (_time_part(raw_time, 12, 2) <= 23)
-        & (_time_part(raw_time, 15, 2) <= 59)
-        & (_time_part(raw_time, 18, 2) <= 59)
+        (year >= "0001")
+        & (month >= "01")
+        & (month <= "12")
+        & day_ok
+        & (F.substring(raw_time, 12, 2) <= "23")
+        & (F.substring(raw_time, 15, 2) <= "59")
+        & (F.substring(raw_time, 18, 2) <= "59")
     )
     return F.when(shaped, real).otherwise(F.lit(False))
 
@@ -107,7 +131,9 @@ def log_time_compact(raw_time: Column) -> Column:
 
     The wall-clock digits are kept as written; no time zone is applied.
     """
-    return F.when(log_time_valid(raw_time), F.translate(raw_time, "-: ", ""))
+    digits = [F.substring(raw_time, start, length) for start, length in
+              ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
+    return F.when(log_time_valid(raw_time), F.concat(*digits))
 
 
 def log_time_millis(raw_time: Column, log_tz: str = "UTC") -> Column:
@@ -137,14 +163,16 @@ def status_code(status_text: Column) -> Column:
 def referer_host(referer: Column) -> Column:
     """The referring host the way the counting job finds it; '' when none.
 
-    Each ``//`` becomes ``/`` (left to right, no overlap), the result is cut
-    at every ``/`` with trailing empty pieces dropped, and with at least
-    three pieces the host is the second one.  Nothing is decoded, trimmed or
-    lower-cased, so ports, ``_`` and case stay.  URL parsers are not used on
-    purpose: referers carry raw spaces, which they reject.
+    Each ``//`` becomes ``/`` (left to right, no overlap); cut at every ``/``
+    with trailing empty pieces dropped, a referer with at least three pieces
+    has the second one as its host.  At least three pieces means that after
+    the second piece comes a ``/`` and, later, a character other than ``/``,
+    which one anchored pattern checks while it captures the host.  Nothing
+    is decoded, trimmed or lower-cased, so ports, ``_`` and case stay.  URL
+    parsers are not used on purpose: referers carry raw spaces.
     """
-    pieces = split_pieces(F.replace(referer, F.lit("//"), F.lit("/")), "/")
-    return F.when(F.size(pieces) >= 3, F.get(pieces, 1)).otherwise(F.lit(""))
+    collapsed = F.replace(referer, F.lit("//"), F.lit("/"))
+    return F.coalesce(F.regexp_extract(collapsed, REFERER_HOST, 1), F.lit(""))
 
 
 def day_of(time_compact: Column) -> Column:

@@ -49,19 +49,34 @@ def classify_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     fields = split_log_fields(lines, value_col)
     parsed = fields.withColumn("path", L.request_path(F.col("request"))).withColumns(
         {
-            "course_id": L.course_id(F.col("path")),
-            "time": L.log_time_compact(F.col("raw_time")),
-            "status_code": L.status_code(F.col("status_text")),
+            "_course_id": L.course_id(F.col("path")),
+            "_time": L.log_time_compact(F.col("raw_time")),
+            "_status_code": L.status_code(F.col("status_text")),
         }
     )
     reason = (
         F.when(F.col("n_fields") < 5, F.lit(REASONS[0]))
         .when(F.col("path").isNull(), F.lit(REASONS[1]))
-        .when(F.col("course_id").isNull(), F.lit(REASONS[2]))
-        .when(F.col("time").isNull(), F.lit(REASONS[3]))
-        .when(F.col("status_code").isNull(), F.lit(REASONS[4]))
+        .when(F.col("_course_id").isNull(), F.lit(REASONS[2]))
+        .when(F.col("_time").isNull(), F.lit(REASONS[3]))
+        .when(F.col("_status_code").isNull(), F.lit(REASONS[4]))
     )
-    return parsed.withColumn("reason", reason)
+    # The verdict columns come out of a one-row generator.  Catalyst never
+    # pushes a filter on a generator's output below it, so filters such as
+    # "reason IS NULL" or "course_id <> 0" are evaluated on the computed
+    # columns instead of re-inlining the whole parse into the filter, where
+    # each split would run many times per line.
+    verdict = F.inline(
+        F.array(
+            F.struct(
+                F.col("_course_id").alias("course_id"),
+                F.col("_time").alias("time"),
+                F.col("_status_code").alias("status_code"),
+                reason.alias("reason"),
+            )
+        )
+    )
+    return parsed.select("*", verdict).drop("_course_id", "_time", "_status_code")
 
 
 def well_formed(classified: DataFrame) -> DataFrame:
