@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from clicktally.functions import logline as L
 from clicktally.operators import parse as P
 
-# Relative standard deviation of the distinct-visitor sketch: HyperLogLog++
-# with 2^12 registers (about 3 KB per group), well inside a 10% error bound.
-VISITOR_SKETCH_RSD = 0.02
+# Size of the distinct-visitor sketch: DataSketches HLL with 2^12 buckets.
+# Small groups stay exact lists of hashed ips; large ones become a dense
+# sketch of at most 4 KB with about 1.6% relative standard error.
+VISITOR_SKETCH_LG_K = 12
 
 
 def course_click_days(lines: DataFrame) -> DataFrame:
@@ -81,19 +82,23 @@ def search_share_per_course_day(course_click_days_df: DataFrame) -> DataFrame:
 
 
 def approx_distinct_visitors(
-    course_click_days_df: DataFrame, rsd: float = VISITOR_SKETCH_RSD
+    course_click_days_df: DataFrame, lg_k: int = VISITOR_SKETCH_LG_K
 ) -> DataFrame:
     """Estimated distinct client ips per (day, course) next to the exact clicks.
 
-    A fixed-size HyperLogLog++ sketch per group merges across tasks, so a hot
-    course never gathers its ips in one place.  The estimate is clamped to
-    [1, click_count], the range the exact answer must lie in.
+    Each task builds one HLL sketch per group and the sketches merge after
+    the shuffle, so a hot course never gathers its ips in one place.  Unlike
+    a register array of fixed size, the sketch holds small groups as exact
+    coupon lists, so the many courses with a handful of visitors get exact
+    answers and cost a few bytes.  The estimate is clamped to
+    [1, click_count], the range the exact answer lies in.
     """
     counts = course_click_days_df.groupBy("day", "course_id").agg(
-        F.approx_count_distinct("ip", rsd).alias("_estimate"),
+        F.hll_sketch_agg("ip", lg_k).alias("_sketch"),
         F.count(F.lit(1)).alias("click_count"),
     )
-    visitors = F.least(F.greatest(F.col("_estimate"), F.lit(1)), F.col("click_count"))
+    estimate = F.hll_sketch_estimate(F.col("_sketch"))
+    visitors = F.least(F.greatest(estimate, F.lit(1)), F.col("click_count"))
     return counts.select(
         "day", "course_id", visitors.cast("bigint").alias("visitors"), "click_count"
     )
