@@ -33,19 +33,27 @@ def stored_totals(cells: DataFrame, table: str | None = None) -> DataFrame:
     """Newest counter version per (table, row key) and its decoded total.
 
     ``is_counter`` is false when that newest value is not 8 bytes; then
-    ``click_count`` is null.
+    ``click_count`` is null.  Values are decoded before the aggregation so
+    its buffers are fixed-width numbers and Spark can hash-aggregate.  For
+    one table the grouping key is ``row_key`` alone, so a later join on
+    ``row_key`` reuses this shuffle instead of adding one.
     """
-    newest = counter_cells(cells, table).groupBy("table_name", "row_key").agg(
-        F.max(F.struct("version", "cell_value")).alias("_newest")
-    )
-    value = F.col("_newest.cell_value")
-    return newest.select(
+    picked = counter_cells(cells, table).select(
         "table_name",
         "row_key",
-        F.col("_newest.version").alias("version"),
-        C.decode_counter(value).alias("click_count"),
-        (F.octet_length(value) == 8).alias("is_counter"),
+        "version",
+        C.decode_counter(F.col("cell_value")).alias("_total"),
+        (F.octet_length("cell_value") == 8).alias("_is_counter"),
     )
+    keys = ["row_key"] if table is not None else ["table_name", "row_key"]
+    newest = picked.groupBy(*keys).agg(
+        F.max("version").alias("version"),
+        F.max_by("_total", "version").alias("click_count"),
+        F.max_by("_is_counter", "version").alias("is_counter"),
+    )
+    if table is not None:
+        newest = newest.withColumn("table_name", F.lit(table))
+    return newest.select("table_name", "row_key", "version", "click_count", "is_counter")
 
 
 def decode_counter_cells(cells: DataFrame) -> DataFrame:
@@ -89,18 +97,26 @@ def add_deltas(stored: DataFrame, deltas: DataFrame) -> DataFrame:
     )
 
 
-def course_deltas(daily: DataFrame) -> DataFrame:
-    """Course-table deltas keyed by row key from daily (day, course) counts."""
-    return daily.select(
-        L.course_row_key(F.col("day"), F.col("course_id")).alias("row_key"), "click_count"
+def course_deltas(course_click_days_df: DataFrame) -> DataFrame:
+    """Course-table deltas: course clicks counted per row key ``day_course``.
+
+    Counting by the key itself (rather than by day and course, then
+    building the key) leaves the result partitioned by ``row_key``, which
+    the join with the stored totals reuses.
+    """
+    key = L.course_row_key(F.col("day"), F.col("course_id"))
+    return course_click_days_df.groupBy(key.alias("row_key")).agg(
+        F.count(F.lit(1)).alias("click_count")
     )
 
 
-def search_deltas(daily_search: DataFrame) -> DataFrame:
-    """Search-table deltas keyed by row key from (day, host, course) counts."""
-    return daily_search.select(
-        L.search_row_key(F.col("day"), F.col("host"), F.col("course_id")).alias("row_key"),
-        "click_count",
+def search_deltas(course_click_days_df: DataFrame) -> DataFrame:
+    """Search-table deltas: referred clicks per row key ``day_host_course``."""
+    key = L.search_row_key(F.col("day"), F.col("host"), F.col("course_id"))
+    return (
+        course_click_days_df.where(F.col("host") != "")
+        .groupBy(key.alias("row_key"))
+        .agg(F.count(F.lit(1)).alias("click_count"))
     )
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,21 +59,39 @@ def run_backfill(lines: DataFrame, warehouse: str) -> None:
 
     Writes ``quarantine`` (rejected lines and reasons), and
     ``course_clicks_total`` and ``search_clicks_total`` partitioned by day,
-    below ``warehouse``.  Lines are parsed in one pass per output; the two
-    counter tables share one aggregation per (day, host, course), persisted
-    while both are written.  A rerun replaces its earlier output.
+    below ``warehouse``.  Each line is parsed once: a narrow projection of
+    the course clicks (day, host, course) and the rejected lines (with their
+    text) is persisted, the quarantine is written from it, and one
+    aggregation per (day, host, course) feeds both counter tables.  Cached
+    blocks lost with an executor are recomputed from the scan.  A rerun
+    replaces the days it writes instead of adding to them.
     """
     classified = P.classify_lines(lines)
-    (
-        P.rejected(classified)
-        .select("log_file", "line_no", "value", "reason")
-        .write.mode("overwrite")
-        .parquet(f"{warehouse}/quarantine")
+    bad = F.col("reason").isNotNull()
+    kept = classified.where(bad | (F.col("course_id") != 0)).select(
+        "log_file",
+        "line_no",
+        "reason",
+        F.when(bad, F.col("value")).alias("value"),
+        L.day_of(F.col("time")).alias("day"),
+        F.when(~bad, L.referer_host(F.col("referer"))).alias("host"),
+        "course_id",
     )
-    clicks = P.with_day_and_host(P.course_clicks(P.well_formed(classified)))
-    fine = clicks.groupBy("day", "host", "course_id").agg(F.count(F.lit(1)).alias("click_count"))
-    fine = fine.persist()
+    kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
+    fine = None
     try:
+        (
+            kept.where(bad)
+            .select("log_file", "line_no", "value", "reason")
+            .write.mode("overwrite")
+            .parquet(f"{warehouse}/quarantine")
+        )
+        fine = (
+            kept.where(~bad)
+            .groupBy("day", "host", "course_id")
+            .agg(F.count(F.lit(1)).alias("click_count"))
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
         course = fine.groupBy("day", "course_id").agg(F.sum("click_count").alias("click_count"))
         _write_replacing_days(
             course.select(
@@ -83,6 +102,7 @@ def run_backfill(lines: DataFrame, warehouse: str) -> None:
             ),
             f"{warehouse}/{C.COURSE_TABLE}",
         )
+        kept.unpersist()
         search = fine.where(F.col("host") != "")
         _write_replacing_days(
             search.select(
@@ -95,7 +115,9 @@ def run_backfill(lines: DataFrame, warehouse: str) -> None:
             f"{warehouse}/{C.SEARCH_TABLE}",
         )
     finally:
-        fine.unpersist()
+        kept.unpersist()
+        if fine is not None:
+            fine.unpersist()
 
 
 def read_counter_tables(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -144,7 +166,7 @@ def read_written_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 def increment_course_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stored course totals plus the day-course clicks of the access log."""
     lines = read_table(spark, folder, "access_log")
-    deltas = K.course_deltas(M.daily_course_clicks(M.course_click_days(lines)))
+    deltas = K.course_deltas(M.course_click_days(lines))
     out_dir = new_work_dir(spark, "increment_course_counts")
     run_increment(read_table(spark, folder, "counter_cells"), deltas, C.COURSE_TABLE, out_dir)
     return read_written_totals(spark, out_dir)
@@ -153,7 +175,7 @@ def increment_course_counts(spark: SparkSession, folder: str) -> DataFrame:
 def increment_search_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stored search totals plus the day-host-course referred clicks."""
     lines = read_table(spark, folder, "access_log")
-    deltas = K.search_deltas(M.daily_search_course_clicks(M.course_click_days(lines)))
+    deltas = K.search_deltas(M.course_click_days(lines))
     out_dir = new_work_dir(spark, "increment_search_counts")
     run_increment(read_table(spark, folder, "counter_cells"), deltas, C.SEARCH_TABLE, out_dir)
     return read_written_totals(spark, out_dir)
