@@ -164,6 +164,28 @@ def rejected_line_summary(classified: DataFrame) -> DataFrame:
     )
 
 
+MICROS_PER_HOUR = 3_600 * 1_000_000
+
+
+def late_landing_per_day(course_click_days_df: DataFrame) -> DataFrame:
+    """How late each day's course clicks landed, per day written in the line.
+
+    ``late_clicks`` counts clicks whose file landed at or after the UTC
+    midnight ending their day; ``max_lag_hours`` is the longest wait, in whole
+    hours, between that midnight and a landing.  It tells how long a day's
+    counters keep changing after the day is over.
+    """
+    day_end = (F.unix_date(F.try_to_date(F.col("day"), "yyyyMMdd")) + 1).cast("bigint") * (
+        24 * MICROS_PER_HOUR
+    )
+    lag = F.unix_micros(F.col("landed_at")) - day_end
+    return course_click_days_df.groupBy("day").agg(
+        F.count(F.lit(1)).alias("click_count"),
+        F.count_if(lag >= 0).alias("late_clicks"),
+        F.max(F.when(lag >= 0, F.floor(lag / F.lit(MICROS_PER_HOUR)))).cast("bigint").alias("max_lag_hours"),
+    )
+
+
 def arrival_batch_start(append_time: F.Column, seconds: int = 60) -> F.Column:
     """Start of the ``seconds``-long arrival batch holding ``append_time``:
     windows are aligned to whole multiples of ``seconds`` since the epoch."""

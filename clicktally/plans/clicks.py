@@ -143,6 +143,16 @@ def render_access_log(spark: SparkSession, folder: str) -> DataFrame:
     return M.render_access_log(P.classify_lines(_lines(spark, folder)))
 
 
+def late_landing_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per log day: course clicks, how many landed after the day ended, and
+    the longest such lag in hours."""
+    lines = _lines(spark, folder)
+    clicks = P.with_day_and_host(
+        P.course_clicks(P.parse_click_log(lines, ("log_file", "line_no", "landed_at")))
+    )
+    return M.late_landing_per_day(clicks)
+
+
 def read_log_lines(
     spark: SparkSession, folder: str, since: dt.datetime = S.DEFAULT_SINCE
 ) -> DataFrame:
@@ -345,3 +355,15 @@ WHERE landed_at > TIMESTAMPTZ '2026-03-15 00:00:00+00'
 PUBLISH_LINES_SQL = """
 SELECT 'edge-weblog' AS topic, CAST(NULL AS BLOB) AS msg_key, encode(value) AS msg_value FROM access_log
 """
+LATE_LANDING_PER_DAY_SQL = _with_parsed(
+    """
+, landed AS (
+  SELECT substr("time", 1, 8) AS day,
+         epoch_us(landed_at) - (epoch_us(strptime(substr("time", 1, 8), '%Y%m%d')) + 86400000000) AS lag
+  FROM classified WHERE reason IS NULL AND course_id <> 0
+)
+SELECT day, count(*) AS click_count, count(*) FILTER (WHERE lag >= 0) AS late_clicks,
+       CAST(max(CASE WHEN lag >= 0 THEN floor(lag / 3600000000) END) AS BIGINT) AS max_lag_hours
+FROM landed GROUP BY day
+"""
+)

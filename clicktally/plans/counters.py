@@ -226,6 +226,12 @@ def put_cells(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(PUT_RESULT_SCHEMA).parquet(out_path)
 
 
+def counter_value_problems(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys of both counter tables whose newest stored value is not an
+    8-byte counter: increments leave them out, lookups answer null."""
+    return K.not_counter_keys(K.stored_totals(read_table(spark, folder, "counter_cells")))
+
+
 def decode_counter_cells(spark: SparkSession, folder: str) -> DataFrame:
     """The stored counters as typed totals per day, host and course."""
     return K.decode_counter_cells(read_table(spark, folder, "counter_cells"))
@@ -294,6 +300,12 @@ SELECT table_name, row_key,
 FROM checked
 """
 
+COUNTER_VALUE_PROBLEMS_SQL = f"""
+WITH {STORED_TOTALS_SQL.strip()}
+SELECT table_name, row_key, version, 'newest value is not 8 bytes' AS problem
+FROM stored_totals WHERE NOT is_counter
+"""
+
 PUT_CELLS_SQL = """
 WITH candidates AS (
   SELECT table_name, row_key, family, qualifier, cell_value, version, false AS from_put,
