@@ -118,12 +118,25 @@ def top_courses_per_day(daily: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def top_search_hosts_per_day(daily_search: DataFrame, k: int = 3) -> DataFrame:
+def daily_host_clicks(course_click_days_df: DataFrame) -> DataFrame:
+    """Referred course clicks per (day, host), summed over courses.
+
+    Counted straight from the clicks: the same numbers as summing the
+    per-course counts, with one shuffle instead of two.
+    """
+    return (
+        course_click_days_df.where(F.col("host") != "")
+        .groupBy("day", "host")
+        .agg(F.count(F.lit(1)).alias("click_count"))
+    )
+
+
+def top_search_hosts_per_day(per_host: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` referring hosts that sent the most course clicks each day.
 
+    ``per_host`` holds ``day, host, click_count`` (``daily_host_clicks``).
     Ties go to the host that sorts first by UTF-8 bytes (Spark's string order).
     """
-    per_host = daily_search.groupBy("day", "host").agg(F.sum("click_count").alias("click_count"))
     ranking = Window.partitionBy("day").orderBy(F.col("click_count").desc(), F.col("host"))
     return (
         per_host.withColumn("rank", F.row_number().over(ranking))

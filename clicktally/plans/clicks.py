@@ -123,9 +123,7 @@ def top_courses_per_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_search_hosts_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Three referring hosts with the most course clicks each day."""
-    return M.top_search_hosts_per_day(
-        M.daily_search_course_clicks(_course_click_days(spark, folder))
-    )
+    return M.top_search_hosts_per_day(M.daily_host_clicks(_course_click_days(spark, folder)))
 
 
 def preview_clicks(spark: SparkSession, folder: str) -> DataFrame:
