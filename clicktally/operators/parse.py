@@ -61,12 +61,12 @@ def classify_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
         .when(F.col("_time").isNull(), F.lit(REASONS[3]))
         .when(F.col("_status_code").isNull(), F.lit(REASONS[4]))
     )
-    # The verdict columns come out of a one-row generator.  Catalyst never
+    # The outcome columns come out of a one-row generator.  Catalyst never
     # pushes a filter on a generator's output below it, so filters such as
     # "reason IS NULL" or "course_id <> 0" are evaluated on the computed
     # columns instead of re-inlining the whole parse into the filter, where
     # each split would run many times per line.
-    verdict = F.inline(
+    outcome = F.inline(
         F.array(
             F.struct(
                 F.col("_course_id").alias("course_id"),
@@ -76,7 +76,7 @@ def classify_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
             )
         )
     )
-    return parsed.select("*", verdict).drop("_course_id", "_time", "_status_code")
+    return parsed.select("*", outcome).drop("_course_id", "_time", "_status_code")
 
 
 def well_formed(classified: DataFrame) -> DataFrame:

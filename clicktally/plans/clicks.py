@@ -1,7 +1,7 @@
 """Named batch jobs over the landed access log.
 
 Each job takes a SparkSession and the folder holding the tables and returns
-a DataFrame; nothing is collected.  The reference SQL next to a job states
+a DataFrame; nothing is collected.  The result SQL next to a job states
 its result independently, in DuckDB's dialect over views named after the
 tables, and the tests compare the two.
 """
@@ -165,7 +165,7 @@ def publish_lines(
     return TP.publish_lines(_lines(spark, folder), topic)
 
 
-# Reference SQL (DuckDB) ----------------------------------------------------
+# Result SQL (DuckDB) -------------------------------------------------------
 #
 # PARSED_LINES_SQL is a chain of CTEs ending in ``classified``: one row per
 # access_log row with the parsed fields and the first failing reason.  It

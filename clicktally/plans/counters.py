@@ -237,7 +237,7 @@ def decode_counter_cells(spark: SparkSession, folder: str) -> DataFrame:
     return K.decode_counter_cells(read_table(spark, folder, "counter_cells"))
 
 
-# Reference SQL (DuckDB) ----------------------------------------------------
+# Result SQL (DuckDB) -------------------------------------------------------
 
 # Newest click counter per key and its value as a signed 64-bit integer.
 STORED_TOTALS_SQL = r"""

@@ -24,7 +24,7 @@ def batch_record_counts(spark: SparkSession, folder: str, topics: str = TP.DEFAU
     return M.batch_record_counts(read_topics(spark, folder, topics))
 
 
-# Reference SQL (DuckDB) ----------------------------------------------------
+# Result SQL (DuckDB) -------------------------------------------------------
 
 READ_TOPICS_SQL = """
 SELECT topic, topic_partition, record_offset, append_time, timestamp_type, msg_key, msg_value

@@ -18,6 +18,7 @@ def counter(n: int) -> bytes:
     return struct.pack(">q", n)
 
 
+# Cells, probes and puts in these tests are made up for the test.
 def cells_frame(spark, rows):
     full = [(t, k, f, q, v, val) for t, k, f, q, v, val in rows]
     return spark.createDataFrame(full, COUNTER_CELLS)

@@ -13,6 +13,7 @@ def one_column(spark, values, expr):
     return [r[0] for r in df.select(expr(F.col("x"))).collect()]
 
 
+# Paths, referers, times, statuses and requests below are made up for the test.
 PATHS = [
     ("/class/131.html", 131),
     ("/learn/821", 0),

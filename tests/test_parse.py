@@ -15,6 +15,7 @@ from conftest import data_dir
 
 T = "\t"
 
+# Log lines made up for the test, each with the outcome it must get.
 LINES = [
     ("1.1.1.1\t2019-04-09 20:08:01\t\"POST /class/1.html HTTP/1.1\"\t200\t-\textra", None),
     ("not-an-ip\t2019-04-09 20:08:01\t\"GET /class/1.html HTTP/1.1\"\t200\t\textra", None),

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly the SQL's rows.
+"""Every job that has result SQL returns exactly the SQL's rows.
 
 The SQL is DuckDB's dialect over views named after the tables; rows are
 compared as multisets.
