@@ -20,9 +20,10 @@ from clicktally.operators import parse as P
 VISITOR_SKETCH_LG_K = 12
 
 
-def course_click_days(lines: DataFrame) -> DataFrame:
-    """Course clicks of raw lines with ``day`` and ``host`` attached."""
-    return P.with_day_and_host(P.course_clicks(P.parse_click_log(lines)))
+def course_click_days(lines: DataFrame, id_cols=("log_file", "line_no")) -> DataFrame:
+    """Course clicks of raw lines with ``day`` and ``host`` attached; the
+    ``id_cols`` of each line are carried along."""
+    return P.with_day_and_host(P.course_clicks(P.parse_click_log(lines, id_cols)))
 
 
 def daily_course_clicks(course_click_days_df: DataFrame) -> DataFrame:
