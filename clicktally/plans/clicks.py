@@ -228,7 +228,7 @@ classified AS (
   FROM with_course
 ),
 clicks AS (
-  SELECT log_file, line_no, ip, "time", course_id, status_code, referer,
+  SELECT log_file, line_no, landed_at, ip, "time", course_id, status_code, referer,
          CASE WHEN rtrim(replace(referer, '//', '/'), '/') = '' THEN []::VARCHAR[]
               ELSE string_split(rtrim(replace(referer, '//', '/'), '/'), '/') END AS hp
   FROM classified WHERE reason IS NULL
