@@ -45,9 +45,14 @@ SEARCH_TABLE_SCHEMA = T.StructType(
 
 
 def _write_replacing_days(frame: DataFrame, path: str) -> None:
-    """Write a day-partitioned table; a rerun replaces the days it writes."""
+    """Write a day-partitioned table; a rerun replaces the days it writes.
+
+    Rows are rebalanced on ``day`` first, so each day lands in few files
+    while a day too large for one task is still split across several.
+    """
     (
-        frame.write.mode("overwrite")
+        frame.hint("rebalance", "day")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(path)
