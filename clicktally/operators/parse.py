@@ -27,16 +27,22 @@ def split_log_fields(lines: DataFrame, value_col: str = "value") -> DataFrame:
     status_text, referer`` (null where missing) to each line."""
     with_pieces = lines.withColumn("_fields", L.log_fields(F.col(value_col)))
     pieces = F.col("_fields")
-    return with_pieces.withColumns(
-        {
-            "n_fields": F.size(pieces),
-            "ip": L.field(pieces, 1),
-            "raw_time": L.field(pieces, 2),
-            "request": L.field(pieces, 3),
-            "status_text": L.field(pieces, 4),
-            "referer": L.field(pieces, 5),
-        }
-    ).drop("_fields")
+    # As in classify_lines: fields come out of a one-row generator, so a
+    # filter on them (say "request IS NOT NULL") runs on the split pieces
+    # instead of splitting the line again inside the filter.
+    fields = F.inline(
+        F.array(
+            F.struct(
+                F.size(pieces).alias("n_fields"),
+                L.field(pieces, 1).alias("ip"),
+                L.field(pieces, 2).alias("raw_time"),
+                L.field(pieces, 3).alias("request"),
+                L.field(pieces, 4).alias("status_text"),
+                L.field(pieces, 5).alias("referer"),
+            )
+        )
+    )
+    return with_pieces.select("*", fields).drop("_fields")
 
 
 def classify_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
