@@ -166,13 +166,42 @@ def put_cells(cells: DataFrame, puts: DataFrame) -> DataFrame:
     )
 
 
-def totals_as_cells(totals: DataFrame, table: str, version: int) -> DataFrame:
-    """New totals in the store's cell layout, written as version ``version``."""
-    return totals.select(
+def incremented_cells(stored: DataFrame, deltas: DataFrame, table: str, version: int) -> DataFrame:
+    """New cell versions for the keys of ``deltas``: stored total (0 if none)
+    plus the delta, as 8-byte counters of ``table``.
+
+    Only keys that received clicks get a new version; every other key keeps
+    its stored cell, so the write grows with the new clicks, not with the
+    table's history.  A key whose stored value is not a counter gets none.
+    Each new version is ``version`` or, if the stored one is not older,
+    one above it, so the new cell is always the newest.
+    """
+    base = stored.select(
+        "row_key",
+        F.col("click_count").alias("_stored"),
+        F.col("version").alias("_version"),
+        "is_counter",
+    )
+    joined = deltas.join(base, "row_key", "left").where(F.coalesce(F.col("is_counter"), F.lit(True)))
+    total = (F.coalesce(F.col("_stored"), F.lit(0)) + F.col("click_count")).cast("bigint")
+    new_version = F.greatest(F.lit(version).cast("bigint"), F.coalesce(F.col("_version") + 1, F.lit(version)))
+    return joined.select(
         F.lit(table).alias("table_name"),
         "row_key",
         F.lit(C.COUNTER_FAMILY).alias("family"),
         F.lit(C.COUNTER_QUALIFIER).alias("qualifier"),
-        F.lit(version).cast("bigint").alias("version"),
-        C.encode_counter(F.col("click_count")).alias("cell_value"),
+        new_version.cast("bigint").alias("version"),
+        C.encode_counter(total).alias("cell_value"),
+    )
+
+
+def current_totals(cells: DataFrame, table: str) -> DataFrame:
+    """What a reader of the store sees: each counter key's newest total.
+
+    Keys whose newest value is not an 8-byte counter are left out.
+    """
+    return (
+        stored_totals(cells, table)
+        .where(F.col("is_counter"))
+        .select("row_key", "click_count")
     )

@@ -146,44 +146,49 @@ def backfill_click_counters(spark: SparkSession, folder: str) -> DataFrame:
 def run_increment(
     cells: DataFrame, deltas: DataFrame, table: str, out_dir: str, version: int | None = None
 ) -> None:
-    """Add ``deltas`` onto the stored totals of ``table`` and write the result.
+    """Add ``deltas`` onto the stored totals of ``table``.
 
-    Writes the new totals in the cell layout to ``<out_dir>/cells`` as one
-    new version, and the keys whose stored value is not an 8-byte counter
-    to ``<out_dir>/not_counter_keys``.
+    Appends one new cell version per key that received clicks to
+    ``<out_dir>/cells`` (the store's layout; older versions stay where they
+    are), and writes the keys whose stored value is not an 8-byte counter to
+    ``<out_dir>/not_counter_keys``.  The deltas and the stored totals are
+    both grouped by ``row_key``, so their join needs no further shuffle.
     """
     if version is None:
         version = int(time.time() * 1000)
     stored = K.stored_totals(cells, table).persist()
     try:
         K.not_counter_keys(stored).write.mode("overwrite").parquet(f"{out_dir}/not_counter_keys")
-        totals = K.add_deltas(stored, deltas)
-        K.totals_as_cells(totals, table, version).write.mode("overwrite").parquet(f"{out_dir}/cells")
+        K.incremented_cells(stored, deltas, table, version).write.mode("append").parquet(
+            f"{out_dir}/cells"
+        )
     finally:
         stored.unpersist()
 
 
-def read_written_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    cells = spark.read.schema(COUNTER_CELLS).parquet(f"{out_dir}/cells")
-    return cells.select("row_key", C.decode_counter(F.col("cell_value")).alias("click_count"))
+def read_new_cells(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema(COUNTER_CELLS).parquet(f"{out_dir}/cells")
+
+
+def _increment(spark: SparkSession, folder: str, deltas: DataFrame, table: str, name: str) -> DataFrame:
+    cells = read_table(spark, folder, "counter_cells")
+    out_dir = new_work_dir(spark, name)
+    run_increment(cells, deltas, table, out_dir)
+    return K.current_totals(cells.unionByName(read_new_cells(spark, out_dir)), table)
 
 
 def increment_course_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stored course totals plus the day-course clicks of the access log."""
     lines = read_table(spark, folder, "access_log")
     deltas = K.course_deltas(M.course_click_days(lines))
-    out_dir = new_work_dir(spark, "increment_course_counts")
-    run_increment(read_table(spark, folder, "counter_cells"), deltas, C.COURSE_TABLE, out_dir)
-    return read_written_totals(spark, out_dir)
+    return _increment(spark, folder, deltas, C.COURSE_TABLE, "increment_course_counts")
 
 
 def increment_search_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stored search totals plus the day-host-course referred clicks."""
     lines = read_table(spark, folder, "access_log")
     deltas = K.search_deltas(M.course_click_days(lines))
-    out_dir = new_work_dir(spark, "increment_search_counts")
-    run_increment(read_table(spark, folder, "counter_cells"), deltas, C.SEARCH_TABLE, out_dir)
-    return read_written_totals(spark, out_dir)
+    return _increment(spark, folder, deltas, C.SEARCH_TABLE, "increment_search_counts")
 
 
 def lookup_course_counts(spark: SparkSession, folder: str) -> DataFrame:

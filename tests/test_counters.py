@@ -57,12 +57,18 @@ def test_saving_twice_adds_twice(spark, scratch):
     deltas = spark.createDataFrame(
         [("20171111_8", 8), ("20171111_9", 9), ("20171111_1", 100)], "row_key string, click_count bigint"
     )
-    empty = spark.createDataFrame([], COUNTER_CELLS)
-    PC.run_increment(empty, deltas, COURSE, f"{scratch}/one", version=1)
-    first = spark.read.parquet(f"{scratch}/one/cells")
-    PC.run_increment(first, deltas, COURSE, f"{scratch}/two", version=2)
-    twice = {r.row_key: r.click_count for r in PC.read_written_totals(spark, f"{scratch}/two").collect()}
-    assert twice == {"20171111_8": 16, "20171111_9": 18, "20171111_1": 200}
+    stored = cells_frame(spark, [
+        (COURSE, "20171111_5", "info", "click_count", 50, counter(5)),
+        (COURSE, "20171111_9", "info", "click_count", 70, counter(1)),
+    ])
+    PC.run_increment(stored, deltas, COURSE, f"{scratch}/one", version=60)
+    first = stored.unionByName(PC.read_new_cells(spark, f"{scratch}/one"))
+    written = {r.row_key: r.version for r in PC.read_new_cells(spark, f"{scratch}/one").collect()}
+    assert written == {"20171111_8": 60, "20171111_9": 71, "20171111_1": 60}
+    PC.run_increment(first, deltas, COURSE, f"{scratch}/two", version=61)
+    both = first.unionByName(PC.read_new_cells(spark, f"{scratch}/two"))
+    twice = {r.row_key: r.click_count for r in K.current_totals(both, COURSE).collect()}
+    assert twice == {"20171111_5": 5, "20171111_8": 16, "20171111_9": 19, "20171111_1": 200}
 
 
 def test_lookup_zero_null_and_exact_keys(spark):
