@@ -11,9 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from clicktally.functions import logline as L
 from clicktally.operators import metrics as M
 from clicktally.operators import parse as P
 from clicktally.sources import logs as S

@@ -23,7 +23,7 @@ from clicktally.operators import metrics as M
 from clicktally.operators import parse as P
 from clicktally.plans.clicks import PARSED_LINES_SQL
 from clicktally.session import new_work_dir
-from clicktally.sources.tables import CELL_PUTS, COUNTER_CELLS, read_table
+from clicktally.sources.tables import COUNTER_CELLS, read_table
 
 COURSE_TABLE_SCHEMA = T.StructType(
     [
