@@ -205,3 +205,51 @@ def current_totals(cells: DataFrame, table: str) -> DataFrame:
         .where(F.col("is_counter"))
         .select("row_key", "click_count")
     )
+
+
+def counter_drift(cells: DataFrame, course_click_days_df: DataFrame) -> DataFrame:
+    """Keys whose stored total differs from the total recomputed from logs.
+
+    Only days that both the stored counters and the logs cover are compared
+    (per table), so days outside either source do not show up as drift.  A
+    missing key counts as 0 on its side.  Keys whose newest stored value is
+    not an 8-byte counter are left out (``not_counter_keys`` reports them).
+    The day sets are small (one row per table and calendar day), so the
+    semi-joins that restrict both sides are cheap.
+    """
+    parts = C.parse_row_key(F.col("table_name"), F.col("row_key"))
+    stored = (
+        stored_totals(cells)
+        .withColumn("day", parts.getField("day"))
+        .where(F.col("day").isNotNull())
+        .select("table_name", "row_key", "day", F.col("click_count").alias("stored_count"), "is_counter")
+    )
+    course_key = L.course_row_key(F.col("day"), F.col("course_id"))
+    search_key = L.search_row_key(F.col("day"), F.col("host"), F.col("course_id"))
+    recomputed = (
+        course_click_days_df.groupBy(F.lit(C.COURSE_TABLE).alias("table_name"), course_key.alias("row_key"), "day")
+        .agg(F.count(F.lit(1)).alias("recomputed_count"))
+        .unionByName(
+            course_click_days_df.where(F.col("host") != "")
+            .groupBy(F.lit(C.SEARCH_TABLE).alias("table_name"), search_key.alias("row_key"), "day")
+            .agg(F.count(F.lit(1)).alias("recomputed_count"))
+        )
+    )
+    both_days = stored.select("table_name", "day").distinct().join(
+        recomputed.select("table_name", "day").distinct(), ["table_name", "day"]
+    )
+    compared = stored.join(both_days, ["table_name", "day"], "left_semi").join(
+        recomputed.join(both_days, ["table_name", "day"], "left_semi").drop("day"),
+        ["table_name", "row_key"],
+        "full_outer",
+    )
+    stored_count = F.coalesce(F.col("stored_count"), F.lit(0)).cast("bigint")
+    recomputed_count = F.coalesce(F.col("recomputed_count"), F.lit(0)).cast("bigint")
+    return compared.where(F.coalesce(F.col("is_counter"), F.lit(True))).select(
+        "table_name",
+        "row_key",
+        stored_count.alias("stored_count"),
+        recomputed_count.alias("recomputed_count"),
+        (recomputed_count - stored_count).alias("difference"),
+    ).where(F.col("difference") != 0)
+

@@ -242,6 +242,13 @@ def counter_value_problems(spark: SparkSession, folder: str) -> DataFrame:
     return K.not_counter_keys(K.stored_totals(read_table(spark, folder, "counter_cells")))
 
 
+def counter_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys whose stored total differs from the total recomputed from the
+    access log, on the days both cover."""
+    lines = read_table(spark, folder, "access_log")
+    return K.counter_drift(read_table(spark, folder, "counter_cells"), M.course_click_days(lines))
+
+
 def decode_counter_cells(spark: SparkSession, folder: str) -> DataFrame:
     """The stored counters as typed totals per day, host and course."""
     return K.decode_counter_cells(read_table(spark, folder, "counter_cells"))
@@ -371,3 +378,41 @@ SELECT 'search_clicks_total', day || '_' || host || '_' || CAST(course_id AS VAR
 FROM course_clicks WHERE host <> '' GROUP BY ALL
 """
 BACKFILL_CLICK_COUNTERS_SQL = "WITH " + PARSED_LINES_SQL.strip() + "\n" + COUNTER_TABLES_SQL.strip()
+
+COUNTER_DRIFT_SQL = (
+    "WITH "
+    + PARSED_LINES_SQL.strip()
+    + ",\n"
+    + DECODE_COUNTER_CELLS_SQL.strip()[len("WITH "):].split("\nSELECT table_name, row_key,\n")[0]
+    + """,
+stored_keys AS (
+  SELECT table_name, row_key, CASE WHEN course_ok THEN c_day WHEN search_ok THEN s_day END AS day,
+         click_count AS stored_count, is_counter
+  FROM checked WHERE course_ok OR search_ok
+),
+recomputed AS (
+  SELECT 'course_clicks_total' AS table_name, day || '_' || CAST(course_id AS VARCHAR) AS row_key, day,
+         count(*) AS recomputed_count
+  FROM course_clicks GROUP BY ALL
+  UNION ALL
+  SELECT 'search_clicks_total', day || '_' || host || '_' || CAST(course_id AS VARCHAR), day, count(*)
+  FROM course_clicks WHERE host <> '' GROUP BY ALL
+),
+both_days AS (
+  SELECT DISTINCT table_name, day FROM stored_keys
+  INTERSECT
+  SELECT DISTINCT table_name, day FROM recomputed
+),
+s AS (SELECT * FROM stored_keys WHERE (table_name, day) IN (SELECT (table_name, day) FROM both_days)),
+r AS (SELECT * FROM recomputed WHERE (table_name, day) IN (SELECT (table_name, day) FROM both_days)),
+compared AS (
+  SELECT coalesce(s.table_name, r.table_name) AS table_name, coalesce(s.row_key, r.row_key) AS row_key,
+         CAST(coalesce(s.stored_count, 0) AS BIGINT) AS stored_count,
+         CAST(coalesce(r.recomputed_count, 0) AS BIGINT) AS recomputed_count, s.is_counter
+  FROM s FULL OUTER JOIN r ON s.table_name = r.table_name AND s.row_key = r.row_key
+)
+SELECT table_name, row_key, stored_count, recomputed_count, recomputed_count - stored_count AS difference
+FROM compared WHERE coalesce(is_counter, true) AND recomputed_count <> stored_count
+"""
+)
+

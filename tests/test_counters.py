@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clicktally.functions import cells as C
 from clicktally.operators import counters as K
+from clicktally.operators import metrics as M
 from clicktally.plans import counters as PC
 from clicktally.sources.tables import CELL_PUTS, COUNTER_CELLS, COUNT_PROBES
 
@@ -148,3 +149,29 @@ def test_decode_row_keys(spark):
         "20260301_5": (None, None, None, 1),
         "20260301_9": ("20260301", None, 9, None),
     }
+
+
+def test_counter_drift_compares_shared_days_only(spark):
+    cells = cells_frame(spark, [
+        (COURSE, "20190408_1", "info", "click_count", 1, counter(7)),   # day only stored
+        (COURSE, "20190409_1", "info", "click_count", 1, counter(2)),   # matches
+        (COURSE, "20190409_2", "info", "click_count", 1, counter(5)),   # no clicks: drift -5
+        (COURSE, "20190409_3", "info", "click_count", 1, b"x"),         # not a counter
+        (SEARCH, "20190409_a.example_1", "info", "click_count", 1, counter(1)),
+    ])
+    # Log lines made up for the test.
+    rows = [
+        ("f", 1, "1.1.1.1\t2019-04-09 10:00:00\t\"GET /class/1.html HTTP/1.1\"\t200\t-"),
+        ("f", 2, "1.1.1.1\t2019-04-09 10:00:00\t\"GET /class/1.html HTTP/1.1\"\t200\thttp://a.example/x"),
+        ("f", 3, "1.1.1.1\t2019-04-09 10:00:00\t\"GET /class/3.html HTTP/1.1\"\t200\t-"),
+        ("f", 4, "1.1.1.1\t2019-04-09 10:00:00\t\"GET /class/4.html HTTP/1.1\"\t200\thttp://b.example/y"),
+        ("f", 5, "1.1.1.1\t2019-04-10 10:00:00\t\"GET /class/1.html HTTP/1.1\"\t200\t-"),  # day only in logs
+    ]
+    lines = spark.createDataFrame(rows, "log_file string, line_no bigint, value string")
+    got = {(r.table_name, r.row_key): (r.stored_count, r.recomputed_count, r.difference)
+           for r in K.counter_drift(cells, M.course_click_days(lines)).collect()}
+    assert got == {
+        (COURSE, "20190409_2"): (5, 0, -5),
+        (COURSE, "20190409_4"): (0, 1, 1),
+        (SEARCH, "20190409_b.example_4"): (0, 1, 1),
+    }
