@@ -3,7 +3,11 @@ one exchange per count, and top-k limits applied before the shuffle."""
 
 from __future__ import annotations
 
+from clicktally.functions import cells as C
+from clicktally.operators import counters as K
+from clicktally.operators import metrics as M
 from clicktally.plans import clicks, counters, topics
+from clicktally.sources.tables import read_table
 from conftest import data_dir
 
 
@@ -49,3 +53,27 @@ def test_top_k_limits_before_exchange(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "WindowGroupLimit" in plan
+
+
+def static_plan(spark, df) -> str:
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return plan_of(df)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_lookup_join_reuses_the_aggregation_shuffle(spark):
+    plan = static_plan(spark, counters.lookup_course_counts(spark, data_dir("sf0.001")))
+    assert plan.count("Exchange ") == 2
+    assert "SortAggregate" not in plan
+
+
+def test_increment_join_reuses_both_shuffles(spark):
+    folder = data_dir("sf0.001")
+    deltas = K.course_deltas(M.course_click_days(read_table(spark, folder, "access_log")))
+    stored = K.stored_totals(read_table(spark, folder, "counter_cells"), C.COURSE_TABLE)
+    plan = static_plan(spark, K.incremented_cells(stored, deltas, C.COURSE_TABLE, 1))
+    assert plan.count("Exchange ") == 2
