@@ -89,9 +89,24 @@ def well_formed(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNull())
 
 
-def parse_click_log(lines: DataFrame, id_cols=("log_file", "line_no")) -> DataFrame:
-    """The typed click table: every well-formed line, non-course pages included."""
-    return well_formed(classify_lines(lines)).select(*id_cols, *CLICK_COLUMNS)
+def parse_click_log(
+    lines: DataFrame, id_cols=("log_file", "line_no"), on_error: str = "quarantine"
+) -> DataFrame:
+    """The typed click table: every well-formed line, non-course pages included.
+
+    ``on_error="quarantine"`` (the default) leaves malformed lines out; they
+    are what ``quarantine_bad_lines`` returns.  ``on_error="fail"`` stops the
+    job at the first malformed line instead, naming its reason.  The check
+    sits in the filter condition, so column pruning cannot drop it.
+    """
+    classified = classify_lines(lines)
+    if on_error == "fail":
+        message = F.concat(F.lit("malformed log line ("), F.col("reason"), F.lit("): "), F.col("value"))
+        stop = F.when(F.col("reason").isNotNull(), F.raise_error(message).cast("boolean"))
+        classified = classified.where(F.coalesce(stop, F.lit(True)))
+    elif on_error != "quarantine":
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
+    return well_formed(classified).select(*id_cols, *CLICK_COLUMNS)
 
 
 def rejected(classified: DataFrame) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from clicktally.operators import metrics as M
@@ -134,3 +136,16 @@ def test_render_then_parse_round_trip(spark, rows):
         new = after[key]
         assert (new.ip, new.time, new.course_id, new.status_code) == (old.ip, old.time, old.course_id, old.status_code)
         assert new.referer == (old.referer if old.referer != "" else "-")
+
+
+def test_fail_mode_stops_on_malformed_lines(spark):
+    good = [v for v, reason in LINES if reason is None]
+    clean = P.parse_click_log(lines_frame(spark, good), on_error="fail")
+    assert clean.count() == len(good)
+    for value, reason in LINES:
+        if reason is None:
+            continue
+        with pytest.raises(PySparkException, match=reason):
+            P.parse_click_log(lines_frame(spark, good + [value]), on_error="fail").count()
+    with pytest.raises(ValueError):
+        P.parse_click_log(lines_frame(spark, good), on_error="ignore")
