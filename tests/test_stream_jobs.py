@@ -16,6 +16,7 @@ import pytest
 
 from clicktally.plans import streams
 from clicktally.plans.clicks import PARSED_LINES_SQL
+from clicktally.plans.counters import INCREMENT_COURSE_COUNTS_SQL, INCREMENT_SEARCH_COUNTS_SQL
 from conftest import data_dir
 
 AS_OF = streams.DEFAULT_AS_OF
@@ -41,6 +42,7 @@ def duck(folder):
         "value": [bytes(v).decode("utf-8", "replace") for v in records["msg_value"]],
     })
     con.register("access_log", lines)
+    con.execute(f"CREATE VIEW counter_cells AS SELECT * FROM read_parquet('{folder}/counter_cells.parquet')")
     yield con
     con.close()
 
@@ -85,3 +87,13 @@ FROM course_clicks WHERE day = '{today}' AND landed_at <= TIMESTAMPTZ '{cutoff}+
     want_search = expected(duck, f"SELECT host, course_id, count(*) {arrived} AND host <> '' GROUP BY ALL")
     assert got(streams.course_clicks_so_far_today(spark, folder)) == want_course
     assert got(streams.search_clicks_so_far_today(spark, folder)) == want_search
+
+
+def test_click_counters_on_stored_tables(spark, folder, duck):
+    want = Counter()
+    for table, sql in (("course_clicks_total", INCREMENT_COURSE_COUNTS_SQL),
+                       ("search_clicks_total", INCREMENT_SEARCH_COUNTS_SQL)):
+        for row_key, click_count in duck.execute(sql).fetchall():
+            want[(table, row_key, click_count)] += 1
+    assert got(streams.stream_click_counters(spark, folder)) == want
+
