@@ -14,7 +14,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from clicktally.plans import streams
+from clicktally.plans import streams, topics
 from clicktally.plans.clicks import PARSED_LINES_SQL
 from clicktally.plans.counters import INCREMENT_COURSE_COUNTS_SQL, INCREMENT_SEARCH_COUNTS_SQL
 from conftest import data_dir
@@ -97,3 +97,12 @@ def test_click_counters_on_stored_tables(spark, folder, duck):
             want[(table, row_key, click_count)] += 1
     assert got(streams.stream_click_counters(spark, folder)) == want
 
+
+
+def test_message_payload_matches_python_decoding(spark, folder, duck):
+    rows = duck.execute(
+        f"SELECT topic, topic_partition, record_offset, msg_value FROM read_parquet('{folder}/topic_records.parquet') "
+        "WHERE topic IN ('edge-weblog', 'app-weblog')"
+    ).fetchall()
+    want = Counter((t, p, o, None if v is None else bytes(v).decode("utf-8", "replace")) for t, p, o, v in rows)
+    assert got(topics.message_payload(spark, folder)) == want
