@@ -125,11 +125,18 @@ def lookup_counts(probes: DataFrame, cells: DataFrame, table: str) -> DataFrame:
 
     0 when the key was never stored (or is null); null when its newest value
     is not an 8-byte counter.  Keys match whole and byte for byte.
+
+    Only the cells of probed keys are aggregated: the stored cells are first
+    semi-joined with the distinct probed keys.  When those are few, adaptive
+    execution broadcasts them (after measuring their size) and the stored
+    history is filtered in its scan tasks instead of being shuffled whole.
     """
-    stored = stored_totals(cells, table).select(
+    asked = probes.where(F.col("table_name") == table).select("probe_id", "row_key")
+    wanted = asked.where(F.col("row_key").isNotNull()).select("row_key").distinct()
+    relevant = counter_cells(cells, table).join(wanted, "row_key", "left_semi")
+    stored = stored_totals(relevant, table).select(
         "row_key", "click_count", F.lit(True).alias("_found")
     )
-    asked = probes.where(F.col("table_name") == table).select("probe_id", "row_key")
     joined = asked.join(stored, "row_key", "left")
     total = F.when(F.col("_found"), F.col("click_count")).otherwise(F.lit(0).cast("bigint"))
     return joined.select("probe_id", "row_key", total.alias("click_count"))

@@ -65,9 +65,12 @@ def static_plan(spark, df) -> str:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def test_lookup_join_reuses_the_aggregation_shuffle(spark):
+def test_lookup_aggregates_only_probed_keys(spark):
     plan = static_plan(spark, counters.lookup_course_counts(spark, data_dir("sf0.001")))
-    assert plan.count("Exchange ") == 2
+    # Distinct probed keys, the cells semi-joined with them, and the probes:
+    # the aggregated totals reuse the cells' shuffle for the final join.
+    assert plan.count("Exchange ") == 3
+    assert "LeftSemi" in plan
     assert "SortAggregate" not in plan
 
 
