@@ -178,6 +178,33 @@ def rejected_line_summary(classified: DataFrame) -> DataFrame:
     )
 
 
+def rejected_per_channel(intake: DataFrame) -> DataFrame:
+    """Rejected lines per (channel, reason) next to the channel's lines read.
+
+    ``intake`` holds ``channel, reason, records`` with a null reason for
+    accepted lines (the counting job's intake totals).  The same shape as
+    ``rejected_line_summary``: only reasons a channel hit appear.
+    """
+    counts = intake.groupBy("channel").agg(
+        F.sum("records").cast("bigint").alias("records_read"),
+        *[
+            F.coalesce(F.sum(F.when(F.col("reason") == r, F.col("records"))), F.lit(0))
+            .cast("bigint")
+            .alias(r)
+            for r in P.REASONS
+        ],
+    )
+    stacked = counts.unpivot(
+        ids=["channel", "records_read"],
+        values=list(P.REASONS),
+        variableColumnName="reason",
+        valueColumnName="rejected_records",
+    )
+    return stacked.where(F.col("rejected_records") > 0).select(
+        "channel", "reason", "rejected_records", "records_read"
+    )
+
+
 MICROS_PER_HOUR = 3_600 * 1_000_000
 
 

@@ -15,7 +15,7 @@ import pandas as pd
 import pytest
 
 from clicktally.plans import streams, topics
-from clicktally.plans.clicks import PARSED_LINES_SQL
+from clicktally.plans.clicks import PARSED_LINES_SQL, REJECTED_LINE_SUMMARY_SQL
 from clicktally.plans.counters import INCREMENT_COURSE_COUNTS_SQL, INCREMENT_SEARCH_COUNTS_SQL
 from conftest import data_dir
 
@@ -98,6 +98,11 @@ def test_click_counters_on_stored_tables(spark, folder, duck):
     assert got(streams.stream_click_counters(spark, folder)) == want
 
 
+def test_rejected_per_topic(spark, folder, duck):
+    # Each topic plays the part of a log file in the batch summary's SQL.
+    want = Counter(tuple(r) for r in duck.execute(REJECTED_LINE_SUMMARY_SQL).fetchall())
+    assert got(streams.stream_rejected_per_topic(spark, folder)) == want
+
 
 def test_message_payload_matches_python_decoding(spark, folder, duck):
     rows = duck.execute(
