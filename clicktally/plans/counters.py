@@ -64,39 +64,43 @@ def run_backfill(lines: DataFrame, warehouse: str) -> None:
 
     Writes ``quarantine`` (rejected lines and reasons), and
     ``course_clicks_total`` and ``search_clicks_total`` partitioned by day,
-    below ``warehouse``.  Each line is parsed once: a narrow projection of
-    the course clicks (day, host, course) and the rejected lines (with their
-    text) is persisted, the quarantine is written from it, and one
-    aggregation per (day, host, course) feeds both counter tables.  Cached
-    blocks lost with an executor are recomputed from the scan.  A rerun
-    replaces the days it writes instead of adding to them.
+    below ``warehouse``.  Each line is parsed once, in one aggregation whose
+    groups are the (day, host, course) click counts and, apart from them, the
+    rejected lines (identical copies of a line form one group with their
+    count).  Only this aggregate is persisted: its size follows the distinct
+    keys and the rejected lines, not the number of clicks, and map-side
+    combining keeps a hot key from reaching one task as raw rows.  The
+    quarantine and both counter tables are written from it; cached blocks
+    lost with an executor are recomputed from the scan.  A rerun replaces the
+    days it writes instead of adding to them.
     """
     classified = P.classify_lines(lines)
     bad = F.col("reason").isNotNull()
-    kept = classified.where(bad | (F.col("course_id") != 0)).select(
-        "log_file",
-        "line_no",
-        "reason",
-        F.when(bad, F.col("value")).alias("value"),
-        L.day_of(F.col("time")).alias("day"),
-        F.when(~bad, L.referer_host(F.col("referer"))).alias("host"),
-        "course_id",
+    good = ~bad
+    grouped = (
+        classified.where(bad | (F.col("course_id") != 0))
+        .groupBy(
+            F.when(bad, F.col("log_file")).alias("log_file"),
+            F.when(bad, F.col("line_no")).alias("line_no"),
+            F.when(bad, F.col("value")).alias("value"),
+            "reason",
+            F.when(good, L.day_of(F.col("time"))).alias("day"),
+            F.when(good, L.referer_host(F.col("referer"))).alias("host"),
+            F.when(good, F.col("course_id")).alias("course_id"),
+        )
+        .agg(F.count(F.lit(1)).alias("click_count"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
-    fine = None
     try:
+        copies = F.explode(F.array_repeat(F.lit(True), F.col("click_count").cast("int")))
         (
-            kept.where(bad)
-            .select("log_file", "line_no", "value", "reason")
+            grouped.where(bad)
+            .select("log_file", "line_no", "value", "reason", copies.alias("_copy"))
+            .drop("_copy")
             .write.mode("overwrite")
             .parquet(f"{warehouse}/quarantine")
         )
-        fine = (
-            kept.where(~bad)
-            .groupBy("day", "host", "course_id")
-            .agg(F.count(F.lit(1)).alias("click_count"))
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
+        fine = grouped.where(good)
         course = fine.groupBy("day", "course_id").agg(F.sum("click_count").alias("click_count"))
         _write_replacing_days(
             course.select(
@@ -107,7 +111,6 @@ def run_backfill(lines: DataFrame, warehouse: str) -> None:
             ),
             f"{warehouse}/{C.COURSE_TABLE}",
         )
-        kept.unpersist()
         search = fine.where(F.col("host") != "")
         _write_replacing_days(
             search.select(
@@ -120,9 +123,7 @@ def run_backfill(lines: DataFrame, warehouse: str) -> None:
             f"{warehouse}/{C.SEARCH_TABLE}",
         )
     finally:
-        kept.unpersist()
-        if fine is not None:
-            fine.unpersist()
+        grouped.unpersist()
 
 
 def read_counter_tables(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -175,3 +175,21 @@ def test_counter_drift_compares_shared_days_only(spark):
         (COURSE, "20190409_4"): (0, 1, 1),
         (SEARCH, "20190409_b.example_4"): (0, 1, 1),
     }
+
+
+def test_backfill_quarantine_keeps_every_copy(spark, scratch):
+    from collections import Counter
+
+    from clicktally.operators import parse as P
+    from clicktally.sources.tables import read_table
+    from conftest import data_dir
+
+    lines = read_table(spark, data_dir("odd"), "access_log")
+    PC.run_backfill(lines, scratch)
+    written = spark.read.parquet(f"{scratch}/quarantine")
+    want = P.quarantine_bad_lines(lines)
+    assert Counter(map(tuple, written.select("log_file", "line_no", "value", "reason").collect())) == Counter(
+        map(tuple, want.select("log_file", "line_no", "value", "reason").collect())
+    )
+    copies = want.groupBy("log_file", "line_no").count().where("count > 1").count()
+    assert copies > 0
