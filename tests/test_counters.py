@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import struct
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from clicktally.functions import cells as C
 from clicktally.operators import counters as K
 from clicktally.operators import metrics as M
+from clicktally.operators import parse as P
 from clicktally.plans import counters as PC
-from clicktally.sources.tables import CELL_PUTS, COUNTER_CELLS, COUNT_PROBES
+from clicktally.sources.tables import CELL_PUTS, COUNTER_CELLS, COUNT_PROBES, read_table
+from conftest import data_dir
 
 COURSE, SEARCH = C.COURSE_TABLE, C.SEARCH_TABLE
 
@@ -178,12 +181,6 @@ def test_counter_drift_compares_shared_days_only(spark):
 
 
 def test_backfill_quarantine_keeps_every_copy(spark, scratch):
-    from collections import Counter
-
-    from clicktally.operators import parse as P
-    from clicktally.sources.tables import read_table
-    from conftest import data_dir
-
     lines = read_table(spark, data_dir("odd"), "access_log")
     PC.run_backfill(lines, scratch)
     written = spark.read.parquet(f"{scratch}/quarantine")
