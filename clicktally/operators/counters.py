@@ -120,24 +120,50 @@ def search_deltas(course_click_days_df: DataFrame) -> DataFrame:
     )
 
 
-def lookup_counts(probes: DataFrame, cells: DataFrame, table: str) -> DataFrame:
+# A probed key is hot when it has at least this many probes, and at least
+# 1/HOT_KEYS_AT_MOST of all probes; so there are never more hot keys than that.
+HOT_PROBES_AT_LEAST = 100_000
+HOT_KEYS_AT_MOST = 10_000
+
+
+def lookup_counts(
+    probes: DataFrame,
+    cells: DataFrame,
+    table: str,
+    hot_probes_at_least: int = HOT_PROBES_AT_LEAST,
+    hot_keys_at_most: int = HOT_KEYS_AT_MOST,
+) -> DataFrame:
     """Answer each probe of ``table`` with the key's stored total.
 
     0 when the key was never stored (or is null); null when its newest value
     is not an 8-byte counter.  Keys match whole and byte for byte.
 
     Only the cells of probed keys are aggregated: the stored cells are first
-    semi-joined with the distinct probed keys.  When those are few, adaptive
-    execution broadcasts them (after measuring their size) and the stored
-    history is filtered in its scan tasks instead of being shuffled whole.
+    semi-joined with the probed keys (counted per key, combined map-side).
+    When those are few, adaptive execution broadcasts them (after measuring
+    their size) and the stored history is filtered in its scan tasks
+    instead of being shuffled whole.
+
+    A key may be probed very often.  Probes of hot keys (see
+    ``HOT_PROBES_AT_LEAST``; their number is bounded by
+    ``hot_keys_at_most``) are answered from a broadcast of those keys'
+    totals, so they never pile into one shuffle partition; all other probes
+    take the shuffle join.  Counting the keyed probes for the threshold is
+    one small job when this function is called.
     """
     asked = probes.where(F.col("table_name") == table).select("probe_id", "row_key")
-    wanted = asked.where(F.col("row_key").isNotNull()).select("row_key").distinct()
-    relevant = counter_cells(cells, table).join(wanted, "row_key", "left_semi")
+    keyed = asked.where(F.col("row_key").isNotNull())
+    threshold = max(hot_probes_at_least, -(-keyed.count() // hot_keys_at_most))
+    per_key = keyed.groupBy("row_key").agg(F.count(F.lit(1)).alias("_probes"))
+    relevant = counter_cells(cells, table).join(per_key.select("row_key"), "row_key", "left_semi")
     stored = stored_totals(relevant, table).select(
         "row_key", "click_count", F.lit(True).alias("_found")
     )
-    joined = asked.join(stored, "row_key", "left")
+    hot_keys = per_key.where(F.col("_probes") >= threshold).select("row_key")
+    hot_answers = hot_keys.join(stored, "row_key", "left")
+    hot = asked.join(F.broadcast(hot_answers), "row_key", "inner")
+    cold = asked.join(F.broadcast(hot_keys), "row_key", "left_anti").join(stored, "row_key", "left")
+    joined = hot.unionByName(cold)
     total = F.when(F.col("_found"), F.col("click_count")).otherwise(F.lit(0).cast("bigint"))
     return joined.select("probe_id", "row_key", total.alias("click_count"))
 
