@@ -144,28 +144,34 @@ def lookup_counts(
     their size) and the stored history is filtered in its scan tasks
     instead of being shuffled whole.
 
-    A key may be probed very often.  Probes of hot keys (see
-    ``HOT_PROBES_AT_LEAST``; their number is bounded by
-    ``hot_keys_at_most``) are answered from a broadcast of those keys'
-    totals, so they never pile into one shuffle partition; all other probes
-    take the shuffle join.  Counting the keyed probes for the threshold is
-    one small job when this function is called.
+    A key may be probed very often.  One small job counts the probes per
+    key (combined map-side) when this function is called.  When a key has
+    at least max(``hot_probes_at_least``, 1/``hot_keys_at_most`` of all
+    probes) probes, the probes of such hot keys (never more than
+    ``hot_keys_at_most`` keys) are answered from a broadcast of those keys'
+    totals, so they never pile into one shuffle partition, and only the
+    other probes take the shuffle join.  Without hot keys every probe takes
+    the shuffle join.
     """
     asked = probes.where(F.col("table_name") == table).select("probe_id", "row_key")
     keyed = asked.where(F.col("row_key").isNotNull())
-    threshold = max(hot_probes_at_least, -(-keyed.count() // hot_keys_at_most))
     per_key = keyed.groupBy("row_key").agg(F.count(F.lit(1)).alias("_probes"))
+    total, busiest = per_key.agg(F.sum("_probes"), F.max("_probes")).first()
+    threshold = max(hot_probes_at_least, -(-(total or 0) // hot_keys_at_most))
     relevant = counter_cells(cells, table).join(per_key.select("row_key"), "row_key", "left_semi")
     stored = stored_totals(relevant, table).select(
         "row_key", "click_count", F.lit(True).alias("_found")
     )
-    hot_keys = per_key.where(F.col("_probes") >= threshold).select("row_key")
-    hot_answers = hot_keys.join(stored, "row_key", "left")
-    hot = asked.join(F.broadcast(hot_answers), "row_key", "inner")
-    cold = asked.join(F.broadcast(hot_keys), "row_key", "left_anti").join(stored, "row_key", "left")
-    joined = hot.unionByName(cold)
-    total = F.when(F.col("_found"), F.col("click_count")).otherwise(F.lit(0).cast("bigint"))
-    return joined.select("probe_id", "row_key", total.alias("click_count"))
+    if (busiest or 0) < threshold:
+        joined = asked.join(stored, "row_key", "left")
+    else:
+        hot_keys = per_key.where(F.col("_probes") >= threshold).select("row_key")
+        hot_answers = hot_keys.join(stored, "row_key", "left")
+        hot = asked.join(F.broadcast(hot_answers), "row_key", "inner")
+        cold = asked.join(F.broadcast(hot_keys), "row_key", "left_anti").join(stored, "row_key", "left")
+        joined = hot.unionByName(cold)
+    total_col = F.when(F.col("_found"), F.col("click_count")).otherwise(F.lit(0).cast("bigint"))
+    return joined.select("probe_id", "row_key", total_col.alias("click_count"))
 
 
 def put_cells(cells: DataFrame, puts: DataFrame) -> DataFrame:

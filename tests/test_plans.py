@@ -67,16 +67,28 @@ def static_plan(spark, df) -> str:
 
 def test_lookup_aggregates_only_probed_keys(spark):
     plan = static_plan(spark, counters.lookup_course_counts(spark, data_dir("sf0.001")))
+    # Probed keys, the cells semi-joined with them, and the probes: the
+    # aggregated totals reuse the cells' shuffle for the final join.
+    nodes = [row.strip().lstrip(":+- ") for row in plan.splitlines()]
+    assert sum(n.startswith("Exchange hashpartitioning") for n in nodes) == 3
+    assert "LeftSemi" in plan
+    assert "SortAggregate" not in plan
+
+
+def test_lookup_answers_hot_keys_from_a_broadcast(spark):
+    folder = data_dir("sf0.001")
+    probes = read_table(spark, folder, "count_probes")
+    cells = read_table(spark, folder, "counter_cells")
+    lookup = K.lookup_counts(probes, cells, C.COURSE_TABLE, hot_probes_at_least=1)
+    plan = static_plan(spark, lookup)
     nodes = [row.strip().lstrip(":+- ") for row in plan.splitlines()]
     # Probes per key, probed keys, the cells semi-joined with them, and the
     # probes of keys that are not hot; the hot-key answers reuse the first
-    # three, and the aggregated totals reuse the cells' shuffle for the join.
+    # three.
     assert sum(n.startswith("Exchange hashpartitioning") for n in nodes) == 4
     assert sum(n.startswith("ReusedExchange") for n in nodes) == 3
-    assert "LeftSemi" in plan
     assert "LeftAnti, BuildRight" in plan  # hot keys leave the shuffle join
     assert "Inner, BuildRight" in plan  # and are answered from a broadcast
-    assert "SortAggregate" not in plan
 
 
 def test_increment_join_reuses_both_shuffles(spark):
