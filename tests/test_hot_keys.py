@@ -117,3 +117,9 @@ def test_hot_probe_key_and_hot_cell(shuffle_only):
     result = K.put_cells(cells, puts_df).where(f"row_key = '{hot_key}'").collect()
     assert len(result) == 1
     assert bytes(result[0].cell_value) == str(max(p for p, *_ in puts)).encode("ascii")
+
+
+def test_lookup_without_probes(spark):
+    cells = spark.createDataFrame([(C.COURSE_TABLE, "20190409_1", "info", "click_count", 1, counter(5))], COUNTER_CELLS)
+    probes = spark.createDataFrame([], COUNT_PROBES)
+    assert K.lookup_counts(probes, cells, C.COURSE_TABLE).collect() == []
