@@ -167,8 +167,10 @@ def cut_repeated_bytes(documents: DataFrame, length: int = 100) -> DataFrame:
     in others.  Other columns are ignored.
     """
     documents = documents.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    # Both joins with the texts ask for the same rows, so Spark shuffles them once.
     known = documents.where("doc_id IS NOT NULL")
     runs = repeated_runs(known, length).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    return documents.join(runs, "doc_id", "left").mapInArrow(
+    nameless = documents.where("doc_id IS NULL").withColumn("runs", F.lit(None).cast(runs.schema["runs"].dataType))
+    return known.join(runs, "doc_id", "left").unionByName(nameless).mapInArrow(
         _cut(length), "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"
     )
