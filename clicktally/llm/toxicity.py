@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktally.llm.staging import staged
 from clicktally.llm.words import plain_words
 
 #: Labelled rows that are learned from, chosen by a hash of their id.
@@ -33,21 +34,40 @@ MIN_DEVIATION, MIN_TEXTS = 5.0, 4
 PRIOR_VOTES = 1.0
 
 
-def choose_terms(texts: list[list[bytes]], toxic: list[int]) -> list[bytes]:
-    """Words that occur in toxic texts far more often than chance allows."""
-    share = sum(toxic) / max(1, len(toxic))
-    seen, bad = Counter(), Counter()
-    for words, label in zip(texts, toxic, strict=True):
-        seen.update(distinct := set(words))
-        if label:
-            bad.update(distinct)
-    spread = {
-        w: (n - seen[w] * share) / math.sqrt(seen[w] * share * (1 - share))
-        for w, n in bad.items()
-        if seen[w] >= MIN_TEXTS and share < 1
-    }
-    best = sorted((w for w, z in spread.items() if z >= MIN_DEVIATION), key=lambda w: (-spread[w], w))
-    return best[:MAX_TERMS]
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts, and toxic texts, each word occurs."""
+    for batch in batches:
+        seen, bad = Counter(), Counter()
+        for text, label in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("toxic").to_pylist(), strict=True):
+            seen.update(distinct := set(plain_words(text)))
+            if label:
+                bad.update(distinct)
+        columns = [pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64()), pa.array([bad[w] for w in seen], pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["term", "texts", "toxic"])
+
+
+def choose_terms(examples: DataFrame) -> list[bytes]:
+    """Words that occur in toxic texts far more often than chance allows;
+    ``examples`` holds ``text`` and ``toxic``, 0 or 1."""
+    share = examples.agg(F.avg("toxic")).first()[0] or 0.0
+    if not 0 < share < 1:
+        return []
+    counts = examples.mapInArrow(_word_counts, "term binary, texts bigint, toxic bigint")
+    counts = counts.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+    deviation = (F.col("toxic") - F.col("texts") * share) / F.sqrt(F.col("texts") * share * (1 - share))
+    chosen = counts.where(F.col("texts") >= MIN_TEXTS).withColumn("deviation", deviation).where(F.col("deviation") >= MIN_DEVIATION)
+    return [bytes(r.term) for r in chosen.orderBy(F.desc("deviation"), "term").limit(MAX_TERMS).collect()]
+
+
+def _terms_only(terms: frozenset[bytes]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [[w for w in plain_words(t) if w in terms] for t in batch.column("text").cast(pa.binary()).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("toxic"), pa.array(words, pa.list_(pa.binary()))], ["doc_id", "toxic", "words"]
+            )
+
+    return run
 
 
 class NearestExamples:
@@ -138,10 +158,17 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame) -> NearestExamples:
         .limit(MAX_EXAMPLES)
     )
     # Bounded by the limit above: two numbers for each example.
-    rows = documents.join(F.broadcast(chosen), "doc_id").dropDuplicates(["text"]).toLocalIterator()
-    examples = sorted((r.doc_id, int(r.toxic > 0), plain_words((r.text or "").encode())) for r in rows)
-    ids, toxic, texts = ([e[i] for e in examples] for i in range(3))
-    terms = choose_terms(texts, toxic)
+    examples = staged(
+        documents.join(F.broadcast(chosen), "doc_id")
+        .groupBy("text")
+        .agg(F.min(F.struct("doc_id", (F.col("toxic") > 0).cast("int").alias("toxic"))).alias("first"))
+        .select("first.*", "text"),
+        "labelled-texts",
+    )
+    terms = choose_terms(examples)
+    vectors = examples.mapInArrow(_terms_only(frozenset(terms)), "doc_id bigint, toxic int, words array<binary>")
+    rows = sorted((r.doc_id, r.toxic, [bytes(w) for w in r.words]) for r in vectors.toLocalIterator())
+    ids, toxic, texts = ([r[i] for r in rows] for i in range(3))
     counts = dict(
         (bytes(term), n)
         for term, n in documents.select("text")
