@@ -10,7 +10,7 @@ time, and splits a skewed probe partition when a key is hot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktally.functions import cells as C
@@ -120,58 +120,22 @@ def search_deltas(course_click_days_df: DataFrame) -> DataFrame:
     )
 
 
-# A probed key is hot when it has at least this many probes, and at least
-# 1/HOT_KEYS_AT_MOST of all probes; so there are never more hot keys than that.
-HOT_PROBES_AT_LEAST = 100_000
-HOT_KEYS_AT_MOST = 10_000
-
-
-def lookup_counts(
-    probes: DataFrame,
-    cells: DataFrame,
-    table: str,
-    hot_probes_at_least: int = HOT_PROBES_AT_LEAST,
-    hot_keys_at_most: int = HOT_KEYS_AT_MOST,
-) -> DataFrame:
+def lookup_counts(probes: DataFrame, cells: DataFrame, table: str) -> DataFrame:
     """Answer each probe of ``table`` with the key's stored total.
 
     0 when the key was never stored (or is null); null when its newest value
     is not an 8-byte counter.  Keys match whole and byte for byte.
 
-    Only the cells of probed keys are aggregated: the stored cells are first
-    semi-joined with the probed keys (counted per key, combined map-side).
-    When those are few, adaptive execution broadcasts them (after measuring
-    their size) and the stored history is filtered in its scan tasks
-    instead of being shuffled whole.
-
-    A key may be probed very often.  One small job counts the probes per
-    key (combined map-side) when this function is called.  When a key has
-    at least max(``hot_probes_at_least``, 1/``hot_keys_at_most`` of all
-    probes) probes, the probes of such hot keys (never more than
-    ``hot_keys_at_most`` keys) are answered from a broadcast of those keys'
-    totals, so they never pile into one shuffle partition, and only the
-    other probes take the shuffle join.  Without hot keys every probe takes
-    the shuffle join.
+    Only the cells of probed keys are aggregated.  The totals are grouped by
+    table and key, so the join with the probes shuffles both sides by itself
+    and adaptive execution can split a key that is probed very often.
     """
     asked = probes.where(F.col("table_name") == table).select("probe_id", "row_key")
-    keyed = asked.where(F.col("row_key").isNotNull())
-    per_key = keyed.groupBy("row_key").agg(F.count(F.lit(1)).alias("_probes"))
-    total, busiest = per_key.agg(F.sum("_probes"), F.max("_probes")).first()
-    threshold = max(hot_probes_at_least, -(-(total or 0) // hot_keys_at_most))
-    relevant = counter_cells(cells, table).join(per_key.select("row_key"), "row_key", "left_semi")
-    stored = stored_totals(relevant, table).select(
-        "row_key", "click_count", F.lit(True).alias("_found")
-    )
-    if (busiest or 0) < threshold:
-        joined = asked.join(stored, "row_key", "left")
-    else:
-        hot_keys = per_key.where(F.col("_probes") >= threshold).select("row_key")
-        hot_answers = hot_keys.join(stored, "row_key", "left")
-        hot = asked.join(F.broadcast(hot_answers), "row_key", "inner")
-        cold = asked.join(F.broadcast(hot_keys), "row_key", "left_anti").join(stored, "row_key", "left")
-        joined = hot.unionByName(cold)
-    total_col = F.when(F.col("_found"), F.col("click_count")).otherwise(F.lit(0).cast("bigint"))
-    return joined.select("probe_id", "row_key", total_col.alias("click_count"))
+    wanted = asked.where(F.col("row_key").isNotNull()).select("row_key").distinct()
+    relevant = counter_cells(cells, table).join(wanted, "row_key", "left_semi")
+    stored = stored_totals(relevant).select("row_key", "click_count", F.lit(True).alias("_found"))
+    total = F.when(F.col("_found"), F.col("click_count")).otherwise(F.lit(0).cast("bigint"))
+    return asked.join(stored, "row_key", "left").select("probe_id", "row_key", total.alias("click_count"))
 
 
 def put_cells(cells: DataFrame, puts: DataFrame) -> DataFrame:
@@ -253,35 +217,36 @@ def counter_drift(cells: DataFrame, course_click_days_df: DataFrame) -> DataFram
     (per table), so days outside either source do not show up as drift.  A
     missing key counts as 0 on its side.  Keys whose newest stored value is
     not an 8-byte counter are left out (``not_counter_keys`` reports them).
-    The day sets are small (one row per table and calendar day), so the
-    semi-joins that restrict both sides are cheap.
+    The logs are counted once, per day, host and course; both tables follow
+    from those counts.
     """
     parts = C.parse_row_key(F.col("table_name"), F.col("row_key"))
     stored = (
         stored_totals(cells)
         .withColumn("day", parts.getField("day"))
         .where(F.col("day").isNotNull())
-        .select("table_name", "row_key", "day", F.col("click_count").alias("stored_count"), "is_counter")
+        .select("table_name", "row_key", "day", F.coalesce("click_count", F.lit(0)).alias("stored_count"), "is_counter")
     )
     course_key = L.course_row_key(F.col("day"), F.col("course_id"))
     search_key = L.search_row_key(F.col("day"), F.col("host"), F.col("course_id"))
-    recomputed = (
-        course_click_days_df.groupBy(F.lit(C.COURSE_TABLE).alias("table_name"), course_key.alias("row_key"), "day")
-        .agg(F.count(F.lit(1)).alias("recomputed_count"))
-        .unionByName(
-            course_click_days_df.where(F.col("host") != "")
-            .groupBy(F.lit(C.SEARCH_TABLE).alias("table_name"), search_key.alias("row_key"), "day")
-            .agg(F.count(F.lit(1)).alias("recomputed_count"))
-        )
+    counted = course_click_days_df.groupBy("day", "host", "course_id").agg(F.count(F.lit(1)).alias("clicks"))
+    keys = F.array(
+        F.struct(F.lit(C.COURSE_TABLE).alias("table_name"), course_key.alias("row_key")),
+        F.struct(F.lit(C.SEARCH_TABLE).alias("table_name"), F.when(F.col("host") != "", search_key).alias("row_key")),
     )
-    both_days = stored.select("table_name", "day").distinct().join(
-        recomputed.select("table_name", "day").distinct(), ["table_name", "day"]
+    recomputed = (
+        counted.select("day", "clicks", F.inline(keys))
+        .where(F.col("row_key").isNotNull())
+        .groupBy("table_name", "row_key", F.col("day").alias("log_day"))
+        .agg(F.sum("clicks").alias("recomputed_count"))
     )
-    compared = stored.join(both_days, ["table_name", "day"], "left_semi").join(
-        recomputed.join(both_days, ["table_name", "day"], "left_semi").drop("day"),
-        ["table_name", "row_key"],
-        "full_outer",
+    joined = stored.join(recomputed, ["table_name", "row_key"], "full_outer").withColumn(
+        "day", F.coalesce("day", "log_day")
     )
+    of_day = Window.partitionBy("table_name", "day")
+    compared = joined.withColumn(
+        "_both", (F.count("stored_count").over(of_day) > 0) & (F.count("recomputed_count").over(of_day) > 0)
+    ).where("_both")
     stored_count = F.coalesce(F.col("stored_count"), F.lit(0)).cast("bigint")
     recomputed_count = F.coalesce(F.col("recomputed_count"), F.lit(0)).cast("bigint")
     return compared.where(F.coalesce(F.col("is_counter"), F.lit(True))).select(

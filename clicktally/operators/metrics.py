@@ -92,10 +92,11 @@ def approx_distinct_visitors(
     a register array of fixed size, the sketch holds small groups as exact
     coupon lists, so the many courses with a handful of visitors get exact
     answers and cost a few bytes.  The estimate is clamped to
-    [1, click_count], the range the exact answer lies in.
+    [1, click_count], the range the exact answer lies in.  Sketches leave out
+    empty strings, so every ip gets a prefix and an empty one counts too.
     """
     counts = course_click_days_df.groupBy("day", "course_id").agg(
-        F.hll_sketch_agg("ip", lg_k).alias("_sketch"),
+        F.hll_sketch_agg(F.concat(F.lit("="), "ip"), lg_k).alias("_sketch"),
         F.count(F.lit(1)).alias("click_count"),
     )
     estimate = F.hll_sketch_estimate(F.col("_sketch"))

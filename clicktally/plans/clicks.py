@@ -16,6 +16,7 @@ from clicktally.operators import metrics as M
 from clicktally.operators import parse as P
 from clicktally.sources import logs as S
 from clicktally.sources import topics as TP
+from clicktally.session import new_work_dir
 from clicktally.sources.tables import read_table
 
 
@@ -55,13 +56,22 @@ def log_time_millis(spark: SparkSession, folder: str, log_tz: str = "UTC") -> Da
 
 
 def parse_click_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed click table of every well-formed line."""
+    """The typed click table of every well-formed line; the others are written
+    to a quarantine table with their reason."""
+    _write_quarantine(spark, folder, "parse_click_log")
     return P.parse_click_log(_lines(spark, folder))
 
 
+def _write_quarantine(spark: SparkSession, folder: str, job: str) -> str:
+    path = f"{new_work_dir(spark, job)}/quarantine"
+    P.quarantine_bad_lines(_lines(spark, folder)).write.parquet(path)
+    return path
+
+
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line that cannot be parsed, with the first reason it fails."""
-    return P.quarantine_bad_lines(_lines(spark, folder))
+    """The quarantine table, as written: every line that cannot be parsed, with
+    the first reason it fails."""
+    return spark.read.parquet(_write_quarantine(spark, folder, "quarantine_bad_lines"))
 
 
 def course_clicks(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,8 +44,8 @@ SEARCH_TABLE_SCHEMA = T.StructType(
 )
 
 
-def _write_replacing_days(frame: DataFrame, path: str) -> None:
-    """Write a day-partitioned table; a rerun replaces the days it writes.
+def _write_by_day(frame: DataFrame, path: str) -> None:
+    """Write a day-partitioned table; a rerun replaces the whole table.
 
     Rows are rebalanced on ``day`` first, so each day lands in few files
     while a day too large for one task is still split across several.
@@ -53,7 +53,7 @@ def _write_replacing_days(frame: DataFrame, path: str) -> None:
     (
         frame.hint("rebalance", "day")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("day")
         .parquet(path)
     )
@@ -71,8 +71,8 @@ def run_backfill(lines: DataFrame, warehouse: str) -> None:
     keys and the rejected lines, not the number of clicks, and map-side
     combining keeps a hot key from reaching one task as raw rows.  The
     quarantine and both counter tables are written from it; cached blocks
-    lost with an executor are recomputed from the scan.  A rerun replaces the
-    days it writes instead of adding to them.
+    lost with an executor are recomputed from the scan.  A rerun replaces all
+    three tables, days that are gone from the input included.
     """
     classified = P.classify_lines(lines)
     bad = F.col("reason").isNotNull()
@@ -102,7 +102,7 @@ def run_backfill(lines: DataFrame, warehouse: str) -> None:
         )
         fine = grouped.where(good)
         course = fine.groupBy("day", "course_id").agg(F.sum("click_count").alias("click_count"))
-        _write_replacing_days(
+        _write_by_day(
             course.select(
                 L.course_row_key(F.col("day"), F.col("course_id")).alias("row_key"),
                 "course_id",
@@ -112,7 +112,7 @@ def run_backfill(lines: DataFrame, warehouse: str) -> None:
             f"{warehouse}/{C.COURSE_TABLE}",
         )
         search = fine.where(F.col("host") != "")
-        _write_replacing_days(
+        _write_by_day(
             search.select(
                 L.search_row_key(F.col("day"), F.col("host"), F.col("course_id")).alias("row_key"),
                 "host",

@@ -42,53 +42,53 @@ def test_counter_codec_round_trip(spark):
 
 def test_increment_adds_and_keeps_unknown_at_zero(spark):
     stored = K.stored_totals(cells_frame(spark, [
-        (COURSE, "20171111_8", "info", "click_count", 1, counter(5)),
-        (COURSE, "20171111_8", "info", "click_count", 2, counter(8)),
-        (COURSE, "20171111_7", "info", "click_count", 3, b"12"),
-        (COURSE, "20171111_6", "info", "note", 3, b"text"),
+        (COURSE, "20181203_8", "info", "click_count", 1, counter(5)),
+        (COURSE, "20181203_8", "info", "click_count", 2, counter(8)),
+        (COURSE, "20181203_7", "info", "click_count", 3, b"12"),
+        (COURSE, "20181203_6", "info", "note", 3, b"text"),
     ]), COURSE)
     deltas = spark.createDataFrame(
-        [("20171111_8", 8), ("20171111_9", 9), ("20171111_1", 100), ("20171111_7", 1)],
+        [("20181203_8", 8), ("20181203_9", 9), ("20181203_1", 100), ("20181203_7", 1)],
         "row_key string, click_count bigint",
     )
     once = {r.row_key: r.click_count for r in K.add_deltas(stored, deltas).collect()}
-    assert once == {"20171111_8": 16, "20171111_9": 9, "20171111_1": 100}
+    assert once == {"20181203_8": 16, "20181203_9": 9, "20181203_1": 100}
     bad = [r.row_key for r in K.not_counter_keys(stored).collect()]
-    assert bad == ["20171111_7"]
+    assert bad == ["20181203_7"]
 
 
 def test_saving_twice_adds_twice(spark, scratch):
     deltas = spark.createDataFrame(
-        [("20171111_8", 8), ("20171111_9", 9), ("20171111_1", 100)], "row_key string, click_count bigint"
+        [("20181203_8", 8), ("20181203_9", 9), ("20181203_1", 100)], "row_key string, click_count bigint"
     )
     stored = cells_frame(spark, [
-        (COURSE, "20171111_5", "info", "click_count", 50, counter(5)),
-        (COURSE, "20171111_9", "info", "click_count", 70, counter(1)),
+        (COURSE, "20181203_5", "info", "click_count", 50, counter(5)),
+        (COURSE, "20181203_9", "info", "click_count", 70, counter(1)),
     ])
     PC.run_increment(stored, deltas, COURSE, f"{scratch}/one", version=60)
     first = stored.unionByName(PC.read_new_cells(spark, f"{scratch}/one"))
     written = {r.row_key: r.version for r in PC.read_new_cells(spark, f"{scratch}/one").collect()}
-    assert written == {"20171111_8": 60, "20171111_9": 71, "20171111_1": 60}
+    assert written == {"20181203_8": 60, "20181203_9": 71, "20181203_1": 60}
     PC.run_increment(first, deltas, COURSE, f"{scratch}/two", version=61)
     both = first.unionByName(PC.read_new_cells(spark, f"{scratch}/two"))
     twice = {r.row_key: r.click_count for r in K.current_totals(both, COURSE).collect()}
-    assert twice == {"20171111_5": 5, "20171111_8": 16, "20171111_9": 19, "20171111_1": 200}
+    assert twice == {"20181203_5": 5, "20181203_8": 16, "20181203_9": 19, "20181203_1": 200}
 
 
 def test_lookup_zero_null_and_exact_keys(spark):
     cells = cells_frame(spark, [
-        (COURSE, "20171111_8", "info", "click_count", 1, counter(8)),
-        (COURSE, "20171111_5", "info", "click_count", 1, counter(3)),
-        (COURSE, "20171111_5", "info", "click_count", 2, b"7"),
-        (SEARCH, "20171111_www.baidu.com_8", "info", "click_count", 1, counter(8)),
-        (SEARCH, "20171111_a_b_8", "info", "click_count", 1, counter(2)),
-        (COURSE, "20171111_9", "meta", "click_count", 1, counter(9)),
+        (COURSE, "20181203_8", "info", "click_count", 1, counter(8)),
+        (COURSE, "20181203_5", "info", "click_count", 1, counter(3)),
+        (COURSE, "20181203_5", "info", "click_count", 2, b"7"),
+        (SEARCH, "20181203_find.lantern.example_8", "info", "click_count", 1, counter(8)),
+        (SEARCH, "20181203_a_b_8", "info", "click_count", 1, counter(2)),
+        (COURSE, "20181203_9", "meta", "click_count", 1, counter(9)),
     ])
     probes = spark.createDataFrame([
-        (1, COURSE, "20171111_8", None), (2, COURSE, "20171111_404", None), (3, COURSE, None, None),
-        (4, COURSE, "20171111_8 ", None), (5, COURSE, "20171111_5", None), (6, COURSE, "20171111_8", None),
-        (7, COURSE, "20171111_9", None), (8, SEARCH, "20171111_WWW.baidu.com_8", None),
-        (9, SEARCH, "20171111_a_b_8", None), (10, SEARCH, "20171111_www.baidu.com_8", None),
+        (1, COURSE, "20181203_8", None), (2, COURSE, "20181203_404", None), (3, COURSE, None, None),
+        (4, COURSE, "20181203_8 ", None), (5, COURSE, "20181203_5", None), (6, COURSE, "20181203_8", None),
+        (7, COURSE, "20181203_9", None), (8, SEARCH, "20181203_FIND.lantern.example_8", None),
+        (9, SEARCH, "20181203_a_b_8", None), (10, SEARCH, "20181203_find.lantern.example_8", None),
     ], COUNT_PROBES)
     course = {r.probe_id: r.click_count for r in K.lookup_counts(probes, cells, COURSE).collect()}
     search = {r.probe_id: r.click_count for r in K.lookup_counts(probes, cells, SEARCH).collect()}
@@ -98,27 +98,27 @@ def test_lookup_zero_null_and_exact_keys(spark):
 
 def test_put_cells_last_write_wins(spark):
     cells = cells_frame(spark, [
-        (COURSE, "20171111_88", "info", "click_count", 10, counter(2)),
-        (COURSE, "20171111_89", "info", "click_count", 10, counter(4)),
-        (COURSE, "20171111_90", "info", "click_count", 10, counter(6)),
-        (COURSE, "20171111_91", "info", "click_count", 10, counter(8)),
+        (COURSE, "20181203_88", "info", "click_count", 10, counter(2)),
+        (COURSE, "20181203_89", "info", "click_count", 10, counter(4)),
+        (COURSE, "20181203_90", "info", "click_count", 10, counter(6)),
+        (COURSE, "20181203_91", "info", "click_count", 10, counter(8)),
     ])
     puts = spark.createDataFrame([
-        (1, COURSE, "20171111_88", "info", "click_count", "2", 1),
-        (2, COURSE, "20171111_88", "info", "click_count", "5", 20),
-        (3, COURSE, "20171111_89", "info", "click_count", "x", 10),
-        (4, COURSE, "20171111_90", "info", "click_count", "y", 9),
-        (5, COURSE, "20171111_92", "info", "owner", "", 3),
-        (6, COURSE, "20171111_92", "info", "owner", "second", 3),
+        (1, COURSE, "20181203_88", "info", "click_count", "2", 1),
+        (2, COURSE, "20181203_88", "info", "click_count", "5", 20),
+        (3, COURSE, "20181203_89", "info", "click_count", "x", 10),
+        (4, COURSE, "20181203_90", "info", "click_count", "y", 9),
+        (5, COURSE, "20181203_92", "info", "owner", "", 3),
+        (6, COURSE, "20181203_92", "info", "owner", "second", 3),
     ], CELL_PUTS)
     got = {r.row_key + "/" + r.qualifier: (bytes(r.cell_value), r.version, r.from_put)
            for r in K.put_cells(cells, puts).collect()}
     assert got == {
-        "20171111_88/click_count": (b"5", 20, True),
-        "20171111_89/click_count": (b"x", 10, True),
-        "20171111_90/click_count": (counter(6), 10, False),
-        "20171111_91/click_count": (counter(8), 10, False),
-        "20171111_92/owner": (b"second", 3, True),
+        "20181203_88/click_count": (b"5", 20, True),
+        "20181203_89/click_count": (b"x", 10, True),
+        "20181203_90/click_count": (counter(6), 10, False),
+        "20181203_91/click_count": (counter(8), 10, False),
+        "20181203_92/owner": (b"second", 3, True),
     }
 
 

@@ -20,8 +20,8 @@ from clicktally.operators import metrics as M
 from clicktally.sources.tables import CELL_PUTS, COUNT_PROBES, COUNTER_CELLS
 
 TAB = "\t"
-HOT_COURSE, HOT_HOST = 7, "www.baidu.com"
-HOSTS = ["www.sogou.com", "cn.bing.com", "search.yahoo.com"]
+HOT_COURSE, HOT_HOST = 7, "find.lantern.example"
+HOSTS = ["ask.harbour.example", "seek.meadow.example", "look.orchard.example"]
 
 
 def line(ip, day, course, referer):
@@ -104,13 +104,11 @@ def test_hot_probe_key_and_hot_cell(shuffle_only):
     probe_df = spark.createDataFrame(probes, COUNT_PROBES).repartition(8)
     newest = {k: int.from_bytes(b, "big", signed=True) for _, k, _, _, _, b in stored}
     want = {i: newest.get(k, 0) for i, _, k, _ in probes}
-    # Default threshold (no key is hot here), then one low enough that the
-    # hot key is answered from the broadcast of hot keys.
-    for hot_at in (K.HOT_PROBES_AT_LEAST, 100):
-        answers = K.lookup_counts(probe_df, cells, table, hot_probes_at_least=hot_at)
-        rows = answers.collect()
-        assert len(rows) == len(probes)
-        assert {r.probe_id: r.click_count for r in rows} == want
+    answers = K.lookup_counts(probe_df, cells, table)
+    rows = answers.collect()
+    assert len(rows) == len(probes)
+    assert {r.probe_id: r.click_count for r in rows} == want
+    assert "skew=true" in answers._jdf.queryExecution().executedPlan().toString()
 
     puts = [(p, table, hot_key, "info", "click_count", str(p), p // 3) for p in range(0, 3000, 3)]
     puts_df = spark.createDataFrame(puts, CELL_PUTS).repartition(8)

@@ -51,12 +51,12 @@ def test_course_id(spark, path, expected):
 REFERERS = [
     ("-", ""),
     ("", ""),
-    ("http://www.baidu.com/s?wd=Hadoop基础", "www.baidu.com"),
-    ("https://www.sogou.com/web?query=Spark SQL实战", "www.sogou.com"),
-    ("https://www.baidu.com", ""),
-    ("https://www.baidu.com/", ""),
-    ("https://www.baidu.com?wd=x", ""),
-    ("https://www.baidu.com/?wd=x", "www.baidu.com"),
+    ("http://find.lantern.example/s?wd=Brot 教程", "find.lantern.example"),
+    ("https://ask.harbour.example/web?query=Käse 工具", "ask.harbour.example"),
+    ("https://find.lantern.example", ""),
+    ("https://find.lantern.example/", ""),
+    ("https://find.lantern.example?wd=x", ""),
+    ("https://find.lantern.example/?wd=x", "find.lantern.example"),
     ("https://blog.example.org/post", "blog.example.org"),
     ("http://WWW.Example.com:8080/a", "WWW.Example.com:8080"),
     ("www.example.com/a/b", "a"),

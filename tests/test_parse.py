@@ -86,22 +86,22 @@ def test_golden_day_counts(spark):
     values = [
         line("2019-04-09 20:08:01", "/class/131.html", "200", "-"),
         line("2019-04-09 20:08:01", "/class/131.html", "200", "-"),
-        line("2019-04-09 20:08:01", "/class/131.html", "404", "https://www.sogou.com/web?query=Spark SQL实战"),
-        line("2019-04-09 20:08:01", "/learn/821", "200", "http://www.baidu.com/s?wd=Hadoop基础"),
-        line("2019-04-09 23:59:59", "/class/112.html", "500", "http://www.baidu.com/s?wd=Storm实战"),
-        line("2019-04-10 00:00:00", "/class/112.html", "200", "https://www.baidu.com/"),
+        line("2019-04-09 20:08:01", "/class/131.html", "404", "https://ask.harbour.example/web?query=Käse 工具"),
+        line("2019-04-09 20:08:01", "/learn/821", "200", "http://find.lantern.example/s?wd=Brot 教程"),
+        line("2019-04-09 23:59:59", "/class/112.html", "500", "http://find.lantern.example/s?wd=Salz 工具"),
+        line("2019-04-10 00:00:00", "/class/112.html", "200", "https://find.lantern.example/"),
         line("2019-04-10 00:00:00", "/course/list", "200", "-"),
-        line("2019-04-09 08:00:00", "/class/131.html", "200", "https://www.sogou.com/web?query=大数据面试"),
-        line("2019-04-10 00:01:00", "/class/112.html", "200", "http://cn.bing.com/search?q=Spark Streaming实战"),
+        line("2019-04-09 08:00:00", "/class/131.html", "200", "https://ask.harbour.example/web?query=大数据面试"),
+        line("2019-04-10 00:01:00", "/class/112.html", "200", "http://seek.meadow.example/search?q=Öl 工具"),
     ]
     clicks = M.course_click_days(lines_frame(spark, values))
     q1 = {(r.day, r.course_id): r.click_count for r in M.daily_course_clicks(clicks).collect()}
     q2 = {(r.day, r.host, r.course_id): r.click_count for r in M.daily_search_course_clicks(clicks).collect()}
     assert q1 == {("20190409", 131): 4, ("20190409", 112): 1, ("20190410", 112): 2}
     assert q2 == {
-        ("20190409", "www.sogou.com", 131): 2,
-        ("20190409", "www.baidu.com", 112): 1,
-        ("20190410", "cn.bing.com", 112): 1,
+        ("20190409", "ask.harbour.example", 131): 2,
+        ("20190409", "find.lantern.example", 112): 1,
+        ("20190410", "seek.meadow.example", 112): 1,
     }
 
 

@@ -75,20 +75,11 @@ def test_lookup_aggregates_only_probed_keys(spark):
     assert "SortAggregate" not in plan
 
 
-def test_lookup_answers_hot_keys_from_a_broadcast(spark):
+def test_drift_reads_the_log_once(spark):
     folder = data_dir("sf0.001")
-    probes = read_table(spark, folder, "count_probes")
-    cells = read_table(spark, folder, "counter_cells")
-    lookup = K.lookup_counts(probes, cells, C.COURSE_TABLE, hot_probes_at_least=1)
-    plan = static_plan(spark, lookup)
-    nodes = [row.strip().lstrip(":+- ") for row in plan.splitlines()]
-    # Probes per key, probed keys, the cells semi-joined with them, and the
-    # probes of keys that are not hot; the hot-key answers reuse the first
-    # three.
-    assert sum(n.startswith("Exchange hashpartitioning") for n in nodes) == 4
-    assert sum(n.startswith("ReusedExchange") for n in nodes) == 3
-    assert "LeftAnti, BuildRight" in plan  # hot keys leave the shuffle join
-    assert "Inner, BuildRight" in plan  # and are answered from a broadcast
+    drift = K.counter_drift(read_table(spark, folder, "counter_cells"), M.course_click_days(read_table(spark, folder, "access_log")))
+    plan = drift._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("landed_at") + plan.count("line_no") <= 2 and plan.count("inline(") <= 2
 
 
 def test_increment_join_reuses_both_shuffles(spark):
