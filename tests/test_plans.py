@@ -78,8 +78,8 @@ def test_lookup_aggregates_only_probed_keys(spark):
 def test_drift_reads_the_log_once(spark):
     folder = data_dir("sf0.001")
     drift = K.counter_drift(read_table(spark, folder, "counter_cells"), M.course_click_days(read_table(spark, folder, "access_log")))
-    plan = drift._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("landed_at") + plan.count("line_no") <= 2 and plan.count("inline(") <= 2
+    plan = drift._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("ReadSchema: struct<value") == 1
 
 
 def test_increment_join_reuses_both_shuffles(spark):
