@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clicktally.llm.staging import staged
 
 #: Exponents tried in one pass over the sources, and the number of passes.
 TRIED, PASSES = 16, 5
+#: Slots that the blocks of each source are dealt into.
+SLOTS = 4096
 
 
 def find_exponent(shares: DataFrame, evenness: float, max_repeats: float, size: float = 1.0) -> float:
@@ -101,22 +103,32 @@ def mix_sources(
         "blocks",
     )
     # Whole blocks are counted off against the budget first; only the block in
-    # which it runs out is looked at document by document.
-    blocks = placed.groupBy("source", "block").agg(F.sum("n_tokens").alias("block_tokens"), F.first("full").alias("last"))
-    order = "source" , F.xxhash64("block", "last", F.lit(seed)), "block"
-    before = F.sum("block_tokens").over(
-        _rows_before(order[0], *order[1:])
+    # which it runs out is looked at document by document.  A large source has
+    # very many blocks, so they are dealt into slots: sums over the slots, and
+    # within each slot, give the tokens before a block.
+    place = F.xxhash64("block", F.first("full"), F.lit(seed))
+    blocks = (
+        placed.groupBy("source", "block")
+        .agg(F.sum("n_tokens").alias("block_tokens"), place.alias("place"))
+        .withColumn("slot", F.pmod("place", F.lit(SLOTS)))
     )
-    blocks = blocks.select(
-        F.col("source").alias("from"), F.col("block").alias("in_block"), F.coalesce(before, F.lit(0)).alias("before"),
-        "block_tokens",
+    slots = blocks.groupBy(F.col("source").alias("of"), F.col("slot").alias("nth")).agg(F.sum("block_tokens").alias("tokens"))
+    slots = slots.withColumn("slots_before", F.coalesce(F.sum("tokens").over(_rows_before(["of"], "nth")), F.lit(0)))
+    within = F.coalesce(F.sum("block_tokens").over(_rows_before(["source", "slot"], "place", "block")), F.lit(0))
+    blocks = (
+        blocks.withColumn("within", within)
+        .join(slots, F.col("source").eqNullSafe(F.col("of")) & (F.col("slot") == F.col("nth")))
+        .select(
+            F.col("source").alias("from"), F.col("block").alias("in_block"),
+            (F.col("slots_before") + F.col("within")).alias("before"), "block_tokens",
+        )
     )
     ended = placed.where("rest > 0").join(
         blocks, placed["source"].eqNullSafe(blocks["from"]) & (placed["block"] == blocks["in_block"])
     )
     whole = ended.where("before + block_tokens <= rest")
     cut = ended.where("before < rest AND before + block_tokens > rest").withColumn(
-        "used", F.coalesce(F.sum("n_tokens").over(_rows_before("source", F.xxhash64("doc_id", "full"), "doc_id")), F.lit(0))
+        "used", F.coalesce(F.sum("n_tokens").over(_rows_before(["source"], F.xxhash64("doc_id", "full"), "doc_id")), F.lit(0))
     )
     partial = whole.unionByName(cut.where("before + used < rest").drop("used")).select(
         "doc_id", "source", "n_tokens", "weight", "block", F.col("full").alias("epoch")
@@ -130,7 +142,5 @@ def mix_sources(
     )
 
 
-def _rows_before(group: str, *order):
-    from pyspark.sql import Window
-
-    return Window.partitionBy(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+def _rows_before(group: list[str], *order: Column | str) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
