@@ -210,6 +210,66 @@ def current_totals(cells: DataFrame, table: str) -> DataFrame:
     )
 
 
+def recounted_totals(course_click_days_df: DataFrame) -> DataFrame:
+    """Totals of both tables counted anew from clicks: ``table_name, row_key,
+    day, click_count``.  The clicks are counted once, per day, host and course;
+    both tables follow from those counts."""
+    course_key = L.course_row_key(F.col("day"), F.col("course_id"))
+    search_key = L.search_row_key(F.col("day"), F.col("host"), F.col("course_id"))
+    counted = course_click_days_df.groupBy("day", "host", "course_id").agg(F.count(F.lit(1)).alias("clicks"))
+    keys = F.array(
+        F.struct(F.lit(C.COURSE_TABLE).alias("table_name"), course_key.alias("row_key")),
+        F.struct(F.lit(C.SEARCH_TABLE).alias("table_name"), F.when(F.col("host") != "", search_key).alias("row_key")),
+    )
+    return (
+        counted.select("day", "clicks", F.inline(keys))
+        .where(F.col("row_key").isNotNull())
+        .groupBy("table_name", "row_key", "day")
+        .agg(F.sum("clicks").alias("click_count"))
+    )
+
+
+def stored_before(cells: DataFrame, from_day: str) -> DataFrame:
+    """Stored totals of both tables for days before ``from_day``, and those of
+    keys that name no day."""
+    day = C.parse_row_key(F.col("table_name"), F.col("row_key")).getField("day")
+    both = cells.where(F.col("table_name").isin(C.COURSE_TABLE, C.SEARCH_TABLE))
+    return stored_totals(both).where(day.isNull() | (day < from_day))
+
+
+def repaired_cells(older: DataFrame, cells: DataFrame, recounted: DataFrame, from_day: str, version: int) -> DataFrame:
+    """All cells after a repair: ``recounted`` totals from ``from_day`` on, the
+    ``older`` totals (``stored_before``) as they were, and the ``cells`` that
+    are no counters of the two tables.
+
+    An older key whose value is not a counter is left out, as is a stored key
+    of the recounted days that has no click.
+    """
+    counters = (
+        older.where("is_counter")
+        .select("table_name", "row_key", "version", "click_count")
+        .unionByName(
+            recounted.where(F.col("day") >= from_day).select(
+                "table_name", "row_key", F.lit(version).cast("bigint").alias("version"), "click_count"
+            )
+        )
+        .select(
+            "table_name",
+            "row_key",
+            F.lit(C.COUNTER_FAMILY).alias("family"),
+            F.lit(C.COUNTER_QUALIFIER).alias("qualifier"),
+            "version",
+            C.encode_counter(F.col("click_count")).alias("cell_value"),
+        )
+    )
+    is_counter = (
+        F.col("table_name").isin(C.COURSE_TABLE, C.SEARCH_TABLE)
+        & (F.col("family") == C.COUNTER_FAMILY)
+        & (F.col("qualifier") == C.COUNTER_QUALIFIER)
+    )
+    return counters.unionByName(cells.where(~is_counter))
+
+
 def counter_drift(cells: DataFrame, course_click_days_df: DataFrame) -> DataFrame:
     """Keys whose stored total differs from the total recomputed from logs.
 
@@ -217,8 +277,6 @@ def counter_drift(cells: DataFrame, course_click_days_df: DataFrame) -> DataFram
     (per table), so days outside either source do not show up as drift.  A
     missing key counts as 0 on its side.  Keys whose newest stored value is
     not an 8-byte counter are left out (``not_counter_keys`` reports them).
-    The logs are counted once, per day, host and course; both tables follow
-    from those counts.
     """
     parts = C.parse_row_key(F.col("table_name"), F.col("row_key"))
     stored = (
@@ -227,18 +285,8 @@ def counter_drift(cells: DataFrame, course_click_days_df: DataFrame) -> DataFram
         .where(F.col("day").isNotNull())
         .select("table_name", "row_key", "day", F.coalesce("click_count", F.lit(0)).alias("stored_count"), "is_counter")
     )
-    course_key = L.course_row_key(F.col("day"), F.col("course_id"))
-    search_key = L.search_row_key(F.col("day"), F.col("host"), F.col("course_id"))
-    counted = course_click_days_df.groupBy("day", "host", "course_id").agg(F.count(F.lit(1)).alias("clicks"))
-    keys = F.array(
-        F.struct(F.lit(C.COURSE_TABLE).alias("table_name"), course_key.alias("row_key")),
-        F.struct(F.lit(C.SEARCH_TABLE).alias("table_name"), F.when(F.col("host") != "", search_key).alias("row_key")),
-    )
-    recomputed = (
-        counted.select("day", "clicks", F.inline(keys))
-        .where(F.col("row_key").isNotNull())
-        .groupBy("table_name", "row_key", F.col("day").alias("log_day"))
-        .agg(F.sum("clicks").alias("recomputed_count"))
+    recomputed = recounted_totals(course_click_days_df).withColumnsRenamed(
+        {"day": "log_day", "click_count": "recomputed_count"}
     )
     joined = stored.join(recomputed, ["table_name", "row_key"], "full_outer").withColumn(
         "day", F.coalesce("day", "log_day")

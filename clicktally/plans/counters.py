@@ -250,6 +250,32 @@ def counter_drift(spark: SparkSession, folder: str) -> DataFrame:
     return K.counter_drift(read_table(spark, folder, "counter_cells"), M.course_click_days(lines))
 
 
+def run_repair(
+    cells: DataFrame, lines: DataFrame, out_dir: str, from_day: str = "20260301", version: int | None = None
+) -> None:
+    """Recount the days from ``from_day`` on and keep the older totals.
+
+    Writes the repaired tables to ``<out_dir>/cells``, in the layout that
+    lookups read, and the older keys left out because their value is not a
+    counter to ``<out_dir>/not_counter_keys``.  ``cells`` stays as it is, so
+    after a failed run lookups go on with the old totals.
+    """
+    if version is None:
+        version = int(time.time() * 1000)
+    older = K.stored_before(cells, from_day)
+    K.not_counter_keys(older).write.parquet(f"{out_dir}/not_counter_keys")
+    recounted = K.recounted_totals(M.course_click_days(lines))
+    K.repaired_cells(older, cells, recounted, from_day, version).write.parquet(f"{out_dir}/cells")
+
+
+def repair_counter_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Both counter tables after a repair from the access log, as written."""
+    out_dir = new_work_dir(spark, "repair_counter_tables")
+    run_repair(read_table(spark, folder, "counter_cells"), read_table(spark, folder, "access_log"), out_dir)
+    repaired = K.stored_totals(read_new_cells(spark, out_dir))
+    return repaired.select("table_name", "row_key", "click_count")
+
+
 def decode_counter_cells(spark: SparkSession, folder: str) -> DataFrame:
     """The stored counters as typed totals per day, host and course."""
     return K.decode_counter_cells(read_table(spark, folder, "counter_cells"))
@@ -417,3 +443,17 @@ FROM compared WHERE coalesce(is_counter, true) AND recomputed_count <> stored_co
 """
 )
 
+REPAIR_COUNTER_TABLES_SQL = (
+    "WITH "
+    + PARSED_LINES_SQL.strip()
+    + ",\ndecoded AS ("
+    + DECODE_COUNTER_CELLS_SQL.strip()
+    + "),\nrecounted AS ("
+    + COUNTER_TABLES_SQL.strip()
+    + """)
+SELECT table_name, row_key, click_count FROM recounted WHERE substr(row_key, 1, 8) >= '20260301'
+UNION ALL
+SELECT table_name, row_key, click_count FROM decoded
+WHERE (day IS NULL OR day < '20260301') AND click_count IS NOT NULL
+"""
+)

@@ -12,14 +12,14 @@ from collections import Counter
 import duckdb
 import pytest
 
-from clicktally.plans import clicks, counters, topics
+from clicktally.plans import clicks, counters, topics, visitors
 from conftest import data_dir
 
 TABLES = ("access_log", "topic_records", "count_probes", "counter_cells", "cell_puts")
 
 
 def jobs_with_sql():
-    for module in (clicks, counters, topics):
+    for module in (clicks, counters, topics, visitors):
         for name in dir(module):
             job = name[: -len("_SQL")].lower()
             if name.endswith("_SQL") and callable(getattr(module, job, None)):
