@@ -2,9 +2,9 @@
 
 A cover tree holds nested sets of its points, each half as far apart as the
 one before, and for every node the distance of its furthest descendant.  Two
-trees are compared level by level; a pair of nodes that stand further apart
-than the link distance and both covering distances is dropped with all pairs
-below it, so what remains at the bottom are exactly the pairs to check.
+trees are compared level by level; a node that stands further from every node
+of the other tree than the link distance and both covering distances is dropped
+with all points below it, so all links are among the points that remain.
 
 Vectors are dealt into groups of bounded size, and each pair of groups is one
 task's work.  It reports link counts and a spanning forest, never all pairs.
@@ -32,42 +32,45 @@ class CoverTree:
 
     def __init__(self, points: np.ndarray):
         self.points = points
+        apart = np.sqrt(np.maximum(0, 2 - 2 * (points @ points.T)))
         order, gaps = [0], [4.0]
-        nearest = self._apart(points, points[:1])[:, 0]
-        while len(order) < len(points) and (gap := nearest.max()) > RADII[-1]:
-            order.append(int(nearest.argmax()))
+        nearest = apart[0].copy()
+        while (gap := nearest[furthest := nearest.argmax()]) > RADII[-1]:
+            order.append(int(furthest))
             gaps.append(gap)
-            nearest = np.minimum(nearest, self._apart(points, points[order[-1:]])[:, 0])
+            np.minimum(nearest, apart[furthest], out=nearest)
+            nearest[furthest] = 0
         self.levels = []  # nodes, their parents in the level above, their covering distances
         above = np.array([0])
         for radius in RADII:
             nodes = np.array(order[: sum(g > radius for g in gaps)])
-            self.levels.append([nodes, self._apart(points[nodes], points[above]).argmin(axis=1), None])
+            self.levels.append([nodes, apart[np.ix_(nodes, above)].argmin(axis=1), None])
             above = nodes
-        self.leaf_parent = owner = self._apart(points, points[above]).argmin(axis=1)
+        self.leaf_parent = owner = apart[:, above].argmin(axis=1)
         for level in reversed(self.levels):
             nodes, parents, _ = level
-            reach = np.sqrt(np.maximum(0, 2 - 2 * np.einsum("ij,ij->i", points, points[nodes[owner]])))
             level[2] = np.zeros(len(nodes))
-            np.maximum.at(level[2], owner, reach + 1e-7)
+            np.maximum.at(level[2], owner, apart[np.arange(len(points)), nodes[owner]] + 1e-7)
             owner = parents[owner]
 
-    @staticmethod
-    def _apart(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        return np.sqrt(np.maximum(0, 2 - 2 * (x @ y.T)))
-
 
 def linked_points(a: CoverTree, b: CoverTree, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows of ``a``, rows of ``b`` and the matrix of links between them."""
     reach = math.sqrt(2 - 2 * cosine) + 1e-7
-    alive = np.ones((1, 1), bool)
+    alive_a = alive_b = np.ones(1, bool)
     for (nodes_a, parents_a, cover_a), (nodes_b, parents_b, cover_b) in zip(a.levels, b.levels, strict=True):
-        apart = a._apart(a.points[nodes_a], b.points[nodes_b])
-        alive = alive[np.ix_(parents_a, parents_b)] & (apart <= reach + cover_a[:, None] + cover_b[None, :])
-        if not alive.any():
+        rows, columns = np.flatnonzero(alive_a[parents_a]), np.flatnonzero(alive_b[parents_b])
+        # Unit vectors x and y are within p + q when x.y + (p + q)^2 / 2 >= 1;
+        # three more columns make the square part of the product.
+        p, q = reach + cover_a[rows], cover_b[columns]
+        x = np.column_stack([a.points[nodes_a[rows]], p * p / 2, p, np.ones(len(p))])
+        y = np.column_stack([b.points[nodes_b[columns]], np.ones(len(q)), q, q * q / 2])
+        near = x @ y.T >= 1
+        alive_a, alive_b = np.zeros(len(nodes_a), bool), np.zeros(len(nodes_b), bool)
+        alive_a[rows], alive_b[columns] = near.any(axis=1), near.any(axis=0)
+        if not alive_a.any():
             return np.zeros(0, int), np.zeros(0, int), np.zeros((0, 0), bool)
-    rows = np.flatnonzero(alive.any(axis=1)[a.leaf_parent])
-    columns = np.flatnonzero(alive.any(axis=0)[b.leaf_parent])
+    rows, columns = np.flatnonzero(alive_a[a.leaf_parent]), np.flatnonzero(alive_b[b.leaf_parent])
     return rows, columns, a.points[rows] @ b.points[columns].T >= cosine
 
 
