@@ -56,7 +56,8 @@ class _Page(HTMLParser):
         self.open = [("html", 0)]
         self.texts: list[tuple[int, str]] = []
         self.piece: list[str] = []
-        self.unseen = self.links = 0
+        self.unseen: list[str] = []
+        self.links = 0
         self.feed(html)
         self.close()
         self._end_text()
@@ -69,12 +70,14 @@ class _Page(HTMLParser):
             self.piece = []
 
     def handle_starttag(self, tag, attributes):
+        if tag == "body" or self.unseen == ["head"] and tag not in _UNSEEN | _VOID:
+            self.unseen = []  # the end tag of the head may be left out
         if tag in _UNSEEN:
             if tag == "head" or tag == "title":
                 self._end_text()
-            self.unseen += 1
+            self.unseen.append(tag)
         elif tag == "body":
-            self.unseen = 0
+            pass
         elif tag == "a":
             self.links += 1
         elif tag == "br":
@@ -100,7 +103,9 @@ class _Page(HTMLParser):
 
     def handle_endtag(self, tag):
         if tag in _UNSEEN:
-            self.unseen = 0 if tag == "head" else max(0, self.unseen - 1)
+            while tag in self.unseen:
+                if self.unseen.pop() == tag:
+                    break
         elif tag == "a":
             self.links = max(0, self.links - 1)
         elif tag not in _INLINE and any(tag == name for name, _ in self.open[1:]):

@@ -111,10 +111,11 @@ def test_main_text(spark):
         (2, "u", "<body><div class='menu'><ul><li><a>m</a></ul></div><div class='post-content'><p>Real text, and quite some of it.<p>More</div>"
                  "<div id='comments'><p>A reader's view</p></div><script>var t='</p>';</script></body>"),
         (3, "u", None), (4, "u", ""),
+        (5, "u", "<head><title>t</title><nav><form><select><option>a<option>b</select></form></nav><article><p>After open options.</article>"),
     ]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
     got = {r.page_id: r.text for r in main_texts(frame, ArticleModel(labelled_pages())).collect()}
-    assert got == {1: "T & t One two! x", 2: "Real text, and quite some of it. More", 3: "", 4: ""}
+    assert got == {1: "T & t One two! x", 2: "Real text, and quite some of it. More", 3: "", 4: "", 5: "After open options."}
 
 
 def test_toxicity(spark):
