@@ -170,14 +170,13 @@ def put_cells(cells: DataFrame, puts: DataFrame) -> DataFrame:
 
 
 def incremented_cells(stored: DataFrame, deltas: DataFrame, table: str, version: int) -> DataFrame:
-    """New cell versions for the keys of ``deltas``: stored total (0 if none)
-    plus the delta, as 8-byte counters of ``table``.
-
-    Only keys that received clicks get a new version; every other key keeps
-    its stored cell, so the write grows with the new clicks, not with the
-    table's history.  A key whose stored value is not a counter gets none.
-    Each new version is ``version`` or, if the stored one is not older,
-    one above it, so the new cell is always the newest.
+    """The ``stored`` counters of ``table`` with the ``deltas`` added, one cell
+    for each key of either side.
+
+    A key with a delta gets a new version: ``version`` or, if the stored one
+    is not older, one above it, so the new cell is always the newest.  Other
+    keys keep their total and version.  A key whose stored value is not a
+    counter is left out.
     """
     base = stored.select(
         "row_key",
@@ -185,9 +184,12 @@ def incremented_cells(stored: DataFrame, deltas: DataFrame, table: str, version:
         F.col("version").alias("_version"),
         "is_counter",
     )
-    joined = deltas.join(base, "row_key", "left").where(F.coalesce(F.col("is_counter"), F.lit(True)))
-    total = (F.coalesce(F.col("_stored"), F.lit(0)) + F.col("click_count")).cast("bigint")
-    new_version = F.greatest(F.lit(version).cast("bigint"), F.coalesce(F.col("_version") + 1, F.lit(version)))
+    delta = deltas.select("row_key", F.col("click_count").alias("_delta"))
+    joined = base.join(delta, "row_key", "full_outer").where(F.coalesce(F.col("is_counter"), F.lit(True)))
+    total = (F.coalesce(F.col("_stored"), F.lit(0)) + F.coalesce(F.col("_delta"), F.lit(0))).cast("bigint")
+    new_version = F.when(F.col("_delta").isNull(), F.col("_version")).otherwise(
+        F.greatest(F.lit(version).cast("bigint"), F.col("_version") + 1)
+    )
     return joined.select(
         F.lit(table).alias("table_name"),
         "row_key",
@@ -198,15 +200,10 @@ def incremented_cells(stored: DataFrame, deltas: DataFrame, table: str, version:
     )
 
 
-def current_totals(cells: DataFrame, table: str) -> DataFrame:
-    """What a reader of the store sees: each counter key's newest total.
-
-    Keys whose newest value is not an 8-byte counter are left out.
-    """
-    return (
-        stored_totals(cells, table)
-        .where(F.col("is_counter"))
-        .select("row_key", "click_count")
+def newest_cells(cells: DataFrame) -> DataFrame:
+    """Only the newest version of each cell."""
+    return cells.groupBy(*CELL_KEY).agg(
+        F.max("version").alias("version"), F.max_by("cell_value", "version").alias("cell_value")
     )
 
 

@@ -149,18 +149,18 @@ def run_increment(
 ) -> None:
     """Add ``deltas`` onto the stored totals of ``table``.
 
-    Appends one new cell version per key that received clicks to
-    ``<out_dir>/cells`` (the store's layout; older versions stay where they
-    are), and writes the keys whose stored value is not an 8-byte counter to
-    ``<out_dir>/not_counter_keys``.  The deltas and the stored totals are
-    both grouped by ``row_key``, so their join needs no further shuffle.
+    Writes the whole new counter table to ``<out_dir>/cells``, in the layout
+    that lookups read, and the keys whose stored value is not an 8-byte
+    counter to ``<out_dir>/not_counter_keys``.  The deltas and the stored
+    totals are both grouped by ``row_key``, so their join needs no further
+    shuffle.
     """
     if version is None:
         version = int(time.time() * 1000)
     stored = K.stored_totals(cells, table).persist()
     try:
         K.not_counter_keys(stored).write.mode("overwrite").parquet(f"{out_dir}/not_counter_keys")
-        K.incremented_cells(stored, deltas, table, version).write.mode("append").parquet(
+        K.incremented_cells(stored, deltas, table, version).write.mode("overwrite").parquet(
             f"{out_dir}/cells"
         )
     finally:
@@ -172,10 +172,10 @@ def read_new_cells(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def _increment(spark: SparkSession, folder: str, deltas: DataFrame, table: str, name: str) -> DataFrame:
-    cells = read_table(spark, folder, "counter_cells")
     out_dir = new_work_dir(spark, name)
-    run_increment(cells, deltas, table, out_dir)
-    return K.current_totals(cells.unionByName(read_new_cells(spark, out_dir)), table)
+    run_increment(read_table(spark, folder, "counter_cells"), deltas, table, out_dir)
+    total = C.decode_counter(F.col("cell_value"))
+    return read_new_cells(spark, out_dir).select("row_key", total.alias("click_count"))
 
 
 def increment_course_counts(spark: SparkSession, folder: str) -> DataFrame:

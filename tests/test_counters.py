@@ -66,12 +66,12 @@ def test_saving_twice_adds_twice(spark, scratch):
         (COURSE, "20181203_9", "info", "click_count", 70, counter(1)),
     ])
     PC.run_increment(stored, deltas, COURSE, f"{scratch}/one", version=60)
-    first = stored.unionByName(PC.read_new_cells(spark, f"{scratch}/one"))
-    written = {r.row_key: r.version for r in PC.read_new_cells(spark, f"{scratch}/one").collect()}
-    assert written == {"20181203_8": 60, "20181203_9": 71, "20181203_1": 60}
+    first = PC.read_new_cells(spark, f"{scratch}/one")
+    written = {r.row_key: r.version for r in first.collect()}
+    assert written == {"20181203_5": 50, "20181203_8": 60, "20181203_9": 71, "20181203_1": 60}
     PC.run_increment(first, deltas, COURSE, f"{scratch}/two", version=61)
-    both = first.unionByName(PC.read_new_cells(spark, f"{scratch}/two"))
-    twice = {r.row_key: r.click_count for r in K.current_totals(both, COURSE).collect()}
+    second = K.stored_totals(PC.read_new_cells(spark, f"{scratch}/two"), COURSE)
+    twice = {r.row_key: r.click_count for r in second.collect()}
     assert twice == {"20181203_5": 5, "20181203_8": 16, "20181203_9": 19, "20181203_1": 200}
 
 
