@@ -8,7 +8,6 @@ failure repeats one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clicktally.llm.decontamination import without_benchmark
 from clicktally.llm.line_runs import without_repeated_lines
@@ -30,7 +29,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates, with its repeated rows;
+    rows without a doc_id belong to no group and stay."""
     extra = near_duplicates(docs).where("NOT kept").select("doc_id")
     return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
 
@@ -41,9 +41,13 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def draw_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training mix: a row with its text for each use of a document."""
-    texts = docs.select("doc_id", F.col("text"), F.col("lang"))
-    return mix_sources(docs).join(texts, "doc_id")
+    """The training mix: a row with its text for each use of a document.
+
+    Each of several equal rows is used as often as a single one would be.  A
+    row without a doc_id can't be found again and takes no part.
+    """
+    docs = docs.where("doc_id IS NOT NULL")
+    return mix_sources(docs).distinct().join(docs.select("doc_id", "text", "lang"), "doc_id")
 
 
 STAGES = [
