@@ -103,9 +103,17 @@ def mark_repeated_lines(documents: DataFrame, min_chars: int = 60) -> DataFrame:
         "line-runs",
     )
     place = F.struct("doc", "version", "first")
-    firsts = runs.groupBy("name").agg(F.min(place).alias("original"), F.max(place).alias("latest"))
+    # A table of its own, so that the join below gets its own shuffle: there Spark
+    # can split the rows of a very common line, after an aggregation it can't.
+    firsts = staged(
+        runs.groupBy("name")
+        .agg(F.min(place).alias("original"), F.max(place).alias("latest"))
+        .where("original < latest")
+        .select("name", "original"),
+        "repeated-runs",
+    )
     later = (
-        runs.join(firsts.where("original < latest").select("name", "original"), "name")
+        runs.join(firsts, "name")
         .where(~place.eqNullSafe(F.col("original")))
         .select("doc", "version", F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)).alias("line"))
         .groupBy("doc", "version")
