@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 
 from clicktally.llm.staging import staged
 
+#: Characters of a run, with line ends, from which on it counts: two or three
+#: short words.  Blank lines and closing brackets repeat without being copies.
+MIN_CHARS = 10
+
 
 def _run_names(lines: Column, min_chars: int) -> Column:
     """For each line the name of the shortest run from it that is long enough,
@@ -67,7 +71,7 @@ def _lifted(level: Column, k: int, min_chars: int) -> Column:
     return F.transform(above, extend)
 
 
-def mark_repeated_lines(documents: DataFrame, min_chars: int = 60) -> DataFrame:
+def mark_repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """All rows of ``documents`` as the struct ``row``, with their ``lines``
     and ``repeated``, the numbers of the lines to delete.
 
@@ -96,6 +100,8 @@ def mark_repeated_lines(documents: DataFrame, min_chars: int = 60) -> DataFrame:
             (size - i - r["lines"]).alias("first"), r["lines"].alias("n"),
         ),
     )
+    # A line that is long enough alone is the same run from either end.
+    back = F.filter(back, lambda r: r["n"] > 1)
     runs = staged(
         rows.select("doc", "version", F.explode(F.concat(ahead, back)).alias("run"))
         .where("run.chars IS NOT NULL")
@@ -132,7 +138,7 @@ def kept_text() -> Column:
     return F.when(F.size("repeated") == 0, F.col("row.text")).otherwise(F.array_join(kept, "\n"))
 
 
-def without_repeated_lines(documents: DataFrame, min_chars: int = 60) -> DataFrame:
+def without_repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """``documents``, all columns kept, without repeated lines; a document that
     is left without text because of that goes."""
     marked = mark_repeated_lines(documents, min_chars)

@@ -105,6 +105,14 @@ def test_repeated_lines(spark):
     assert got[3] == got[4] == "a\nb" and got[5] is None and got[6] == ""
 
 
+def test_short_lines_that_many_documents_share(spark):
+    pick = random.Random(11)
+    own = [words(pick, 12) for _ in range(30)]
+    rows = [f"{text}\nAll rights reserved.\n{text[::-1]}\n\n}}" for text in own]
+    got = {r.doc_id: r.text for r in without_repeated_lines(table(spark, rows)).collect()}
+    assert got == {0: rows[0]} | {i: f"{own[i]}\n{own[i][::-1]}\n\n}}" for i in range(1, 30)}
+
+
 def test_main_text(spark):
     pages = [
         (1, "u", "<nav><a href=x>Home</a></nav><article><h1>T &amp; t</h1><p>One\n two<b>!</b></p><p>x</p></article><footer>f</footer>"),
