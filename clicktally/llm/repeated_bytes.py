@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clicktally.llm.hashing import running_hash, slice_hash
@@ -32,6 +32,8 @@ from clicktally.llm.staging import staged
 GRAM = 32
 #: Bits of a position within a text; the others hold the hash that chooses.
 _PLACE = np.uint64(30)
+#: What tells texts apart: a doc_id may come with several texts.
+_TEXT = ("doc_id", "version")
 
 
 def _runs(text: bytes, length: int) -> tuple[np.ndarray, ...]:
@@ -61,14 +63,14 @@ def _runs(text: bytes, length: int) -> tuple[np.ndarray, ...]:
 def _sample(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            found = [_runs(t or b"", length) for t in batch.column(1).cast(pa.binary()).to_pylist()]
+            found = [_runs(t or b"", length) for t in batch.column("text").cast(pa.binary()).to_pylist()]
             first, last, gram, whole = (np.concatenate(c) for c in zip(*found, strict=True))
+            rows = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(gram.view(np.int64)), pa.array(whole.view(np.int64)),
-                 pa.array(np.repeat(ids, [len(f[0]) for f in found])),
+                 *(pa.array(batch.column(c).to_numpy()[rows]) for c in _TEXT),
                  pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))],
-                ["gram", "whole", "doc_id", "first", "last"],
+                ["gram", "whole", *_TEXT, "first", "last"],
             )
 
     return run
@@ -77,16 +79,17 @@ def _sample(length: int):
 def _single(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text, runs in zip(
-                batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist(),
+            for doc, version, text, runs in zip(
+                *(batch.column(c).to_pylist() for c in _TEXT), batch.column("text").cast(pa.binary()).to_pylist(),
                 batch.column("runs").to_pylist(), strict=True,
             ):
                 running = running_hash(np.frombuffer(text, np.uint8))
                 starts = np.unique(np.concatenate([np.arange(r["first"], r["last"] + 1) for r in runs]))
                 names = slice_hash(running, starts, starts + length)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(names.view(np.int64)), pa.array(np.full(len(starts), doc)), pa.array(starts.astype(np.int32))],
-                    ["name", "doc_id", "first"],
+                    [pa.array(names.view(np.int64)), *(pa.array(np.full(len(starts), x)) for x in (doc, version)),
+                     pa.array(starts.astype(np.int32))],
+                    ["name", *_TEXT, "first"],
                 )
 
     return run
@@ -118,16 +121,24 @@ def _cut(length: int):
     return run
 
 
+def _once(places: DataFrame, order: WindowSpec) -> DataFrame:
+    """One of each group of equal places, which are neighbours in ``order``: a
+    text that was delivered again doesn't repeat itself."""
+    place = F.struct(*_TEXT, "first")
+    return places.withColumn("same", F.lag(place).over(order)).where(~F.col("same").eqNullSafe(place)).drop("same")
+
+
 def repeated_runs(documents: DataFrame, length: int) -> DataFrame:
     """Runs of starts, ``first`` to ``last``, of strings of ``length`` bytes
-    that also start earlier, for each ``doc_id`` that has any."""
+    that also start earlier, for each ``doc_id`` and ``version`` that has any."""
     sampled = documents.mapInArrow(
-        _sample(length), "gram bigint, whole bigint, doc_id bigint, first int, last int"
+        _sample(length), "gram bigint, whole bigint, doc_id bigint, version bigint, first int, last int"
     )
-    order = Window.partitionBy("gram").orderBy("whole", "doc_id", "first")
-    place = F.struct("doc_id", "first", "last")
+    order = Window.partitionBy("gram").orderBy("whole", *_TEXT, "first")
+    place = F.struct(*_TEXT, "first", "last")
     compared = (
-        sampled.withColumn("previous", F.lag("whole").over(order))
+        _once(sampled, order)
+        .withColumn("previous", F.lag("whole").over(order))
         .withColumn("top", F.first(place).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         .where("previous IS NOT NULL")
     )
@@ -146,12 +157,14 @@ def repeated_runs(documents: DataFrame, length: int) -> DataFrame:
         "sampled-runs",
     )
     run = F.struct("first", "last")
-    unsure = marks.where("NOT repeated").groupBy("doc_id").agg(F.collect_set(run).alias("runs"))
-    single = documents.join(unsure, "doc_id").mapInArrow(_single(length), "name bigint, doc_id bigint, first int")
-    by_name = Window.partitionBy("name").orderBy("doc_id", "first")
-    later = single.withColumn("before", F.lag("first").over(by_name)).where("before IS NOT NULL")
-    return marks.where("repeated").select("doc_id", "first", "last").unionByName(
-        later.select("doc_id", "first", F.col("first").alias("last"))
+    unsure = marks.where("NOT repeated").groupBy(*_TEXT).agg(F.collect_set(run).alias("runs"))
+    single = documents.join(unsure, [*_TEXT]).mapInArrow(
+        _single(length), "name bigint, doc_id bigint, version bigint, first int"
+    )
+    by_name = Window.partitionBy("name").orderBy(*_TEXT, "first")
+    later = _once(single, by_name).withColumn("before", F.lag("first").over(by_name)).where("before IS NOT NULL")
+    return marks.where("repeated").select(*_TEXT, "first", "last").unionByName(
+        later.select(*_TEXT, "first", F.col("first").alias("last"))
     )
 
 
@@ -162,15 +175,17 @@ def cut_repeated_bytes(documents: DataFrame, length: int = 100) -> DataFrame:
 
     One row per input row: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``
     (unbroken removed runs), ``kept_sha256`` and ``kept``, the remaining UTF-8
-    bytes.  A null text is empty.  Rows that repeat a doc_id count as one
-    document, and rows without a doc_id are left as they are and hide nothing
-    in others.  Other columns are ignored.
+    bytes.  A null text is empty.  Rows that are equal in doc_id
+    and text are one document delivered again and keep the same bytes; different
+    texts of one doc_id come one after the other.  Rows without a doc_id are
+    left as they are and hide nothing in others.  Other columns are ignored.
     """
-    documents = documents.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    documents = documents.select(F.col("doc_id").cast("bigint"), F.xxhash64(text).alias("version"), text.alias("text"))
     # Both joins with the texts ask for the same rows, so Spark shuffles them once.
     known = documents.where("doc_id IS NOT NULL")
-    runs = repeated_runs(known, length).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    runs = repeated_runs(known, length).groupBy(*_TEXT).agg(F.collect_list(F.struct("first", "last")).alias("runs"))
     nameless = documents.where("doc_id IS NULL").withColumn("runs", F.lit(None).cast(runs.schema["runs"].dataType))
-    return known.join(runs, "doc_id", "left").unionByName(nameless).mapInArrow(
+    return known.join(runs, [*_TEXT], "left").unionByName(nameless).mapInArrow(
         _cut(length), "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"
     )

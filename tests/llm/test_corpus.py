@@ -97,6 +97,17 @@ def test_repeated_bytes_match_brute_force(spark, texts):
     assert {r.doc_id: bytes(r.kept) for r in cut_repeated_bytes(table(spark, texts)).collect()} == want
 
 
+def test_repeated_bytes_of_rows_delivered_again(spark):
+    pick = random.Random(12)
+    one, two, three = (words(pick, 60) for _ in range(3))
+    rows = [(1, one), (1, one), (2, two), (2, f"{two} {three}"), (2, two), (3, one), (3, one), (4, three), (4, three)]
+    got = cut_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    kept = sorted((r.doc_id, bytes(r.kept).decode()) for r in got)
+    assert [k for k in kept if k[0] != 2] == [(1, one), (1, one), (3, ""), (3, ""), (4, ""), (4, "")]
+    # The two texts of document 2 share their first part, which one of them keeps.
+    assert [t for i, t in kept if i == 2] in (sorted([two, two, f" {three}"]), ["", "", f"{two} {three}"])
+
+
 def test_repeated_lines(spark):
     line = "a line that is long enough to count as a run all by itself, surely"
     rows = [f"{line}\nfirst", f"short\n{line}\nsecond", line, "a\nb", "a\nb", None, "", "\n".join("ab cd ef gh ij kl mn".split() * 4)]
