@@ -8,6 +8,7 @@ failure repeats one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicktally.llm.decontamination import without_benchmark
 from clicktally.llm.line_runs import without_repeated_lines
@@ -29,10 +30,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, with its repeated rows;
-    rows without a doc_id belong to no group and stay."""
+    """One document of each group of near-duplicates, and one row of those that
+    are equal in doc_id and text; rows without a doc_id belong to no group and
+    stay."""
     extra = near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    once = (
+        docs.where("doc_id IS NOT NULL")
+        .groupBy("doc_id", F.xxhash64("text"))
+        .agg(F.min(F.struct(*docs.columns)).alias("row"))
+        .select("row.*")
+    )
+    return once.join(extra, "doc_id", "left_anti").select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

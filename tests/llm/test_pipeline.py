@@ -64,7 +64,9 @@ def ids(frame):
 def test_filters_drop_what_they_look_for_and_nothing_else(spark, folder, name, gone):
     docs, kept = stage(spark, folder, name)
     assert kept.columns == docs.columns
-    assert ids(kept) == [i for i in ids(docs) if i not in gone]
+    left = [i for i in ids(docs) if i not in gone]
+    # Of document 106, which was delivered twice, one row is a duplicate.
+    assert ids(kept) == (list(dict.fromkeys(left)) if name == "near duplicates" else left)
 
 
 def test_repeated_lines_leave_the_later_document_only(spark, folder):
