@@ -149,9 +149,11 @@ def _clean(items: list[tuple[str, list[bytes]]], window: int):
     return run
 
 
-def without_benchmark(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+def without_benchmark(documents: DataFrame, benchmark: DataFrame, window: int = 10, shortest: int = 1) -> DataFrame:
     """The documents, all columns kept, that hold no benchmark passage as
-    :func:`benchmark_passages` defines it."""
+    :func:`benchmark_passages` defines it.  An item of fewer than ``shortest``
+    words drops no document by itself."""
     for block in _blocks(benchmark):
+        block = [(item, words) for item, words in block if len(words) >= shortest]
         documents = documents.mapInArrow(_clean(block, window), documents.schema)
     return documents

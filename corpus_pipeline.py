@@ -44,8 +44,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
-    return without_benchmark(docs, read_table(spark, sf_dir, "benchmark"))
+    """Documents that hold no passage of a benchmark item.  Items of one to four
+    words, such as short answers, stand in many clean documents; they count only
+    next to a longer passage, which drops the document anyway."""
+    return without_benchmark(docs, read_table(spark, sf_dir, "benchmark"), shortest=5)
 
 
 def draw_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def folder(spark, tmp_path_factory):
     spark.createDataFrame(plain + odd, DOCUMENTS).write.parquet(f"{path}/documents.parquet")
     labels = [(i, None, int(i % 4 == 0)) for i in range(1, 61)] + [(61, None, None)]
     spark.createDataFrame(labels, "doc_id long, quality double, toxic int").write.parquet(f"{path}/labels.parquet")
-    items = [("a", words(900, 12)), (None, None), ("b", "")]
+    items = [("a", words(900, 12)), (None, None), ("b", ""), ("short answer", words(1).split()[0])]
     spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{path}/benchmark.parquet")
     return path
 
