@@ -57,17 +57,34 @@ class _Page(HTMLParser):
         self.texts: list[tuple[int, str]] = []
         self.piece: list[str] = []
         self.unseen: list[str] = []
-        self.links = 0
+        self.links = self.piece_linked = 0
+        #: The node of all text outside block elements, and its label.
+        self.bare, self.bare_label = 0, None
         self.feed(html)
         self.close()
         self._end_text()
+        if self.bare and 2 * self.size[self.bare] >= sum(self.size):
+            self.hint[self.bare] = "most"  # of the page's text
+
+    def _add(self, tag: str, hint: str, parent: int, label: str | None) -> int:
+        self.tag.append(tag)
+        self.hint.append(hint)
+        self.parent.append(parent)
+        self.label.append(label)
+        self.size.append(0)
+        self.linked.append(0)
+        return len(self.tag) - 1
 
     def _end_text(self) -> None:
         if self.piece:
+            at = self.open[-1][1]
             if text := " ".join("".join(self.piece).split()):
-                self.texts.append((self.open[-1][1], text))
-                self.size[self.open[-1][1]] += len(text)
-            self.piece = []
+                if not at:
+                    at = self.bare = self.bare or self._add("#text", "", 0, self.bare_label)
+                self.texts.append((at, text))
+                self.size[at] += len(text)
+            self.linked[at] += self.piece_linked
+            self.piece, self.piece_linked = [], 0
 
     def handle_starttag(self, tag, attributes):
         if tag == "body" or self.unseen == ["head"] and tag not in _UNSEEN | _VOID:
@@ -76,8 +93,10 @@ class _Page(HTMLParser):
             if tag == "head" or tag == "title":
                 self._end_text()
             self.unseen.append(tag)
-        elif tag == "body":
+        elif tag == "html":
             pass
+        elif tag == "body":
+            self.bare_label = dict(attributes).get("data-main")
         elif tag == "a":
             self.links += 1
         elif tag == "br":
@@ -89,13 +108,8 @@ class _Page(HTMLParser):
                 self.open.pop()
             names = " ".join(v for k, v in attributes if v and k in ("class", "id", "role")).lower()
             kinds = {_HINT[w] for w in re.split(r"[^a-z]+", names) if w in _HINT}
-            self.tag.append(tag)
-            self.hint.append(next((k for k in _HINT_ORDER if k in kinds), ""))
-            self.parent.append(self.open[-1][1])
-            self.label.append(dict(attributes).get("data-main"))
-            self.size.append(0)
-            self.linked.append(0)
-            self.open.append((tag, len(self.tag) - 1))
+            hint = next((k for k in _HINT_ORDER if k in kinds), "")
+            self.open.append((tag, self._add(tag, hint, self.open[-1][1], dict(attributes).get("data-main"))))
 
     def handle_startendtag(self, tag, attributes):
         if tag == "br":
@@ -117,7 +131,7 @@ class _Page(HTMLParser):
         if not self.unseen:
             self.piece.append(data)
             if self.links:
-                self.linked[self.open[-1][1]] += len(data)
+                self.piece_linked += len(data)
 
     def signs(self) -> list[tuple[str, str]]:
         """What each element shows: tag with hint, and size with link share."""
@@ -142,7 +156,8 @@ class ArticleModel:
             for i, parent in enumerate(page.parent[1:], 1):
                 labels.append(labels[parent] if page.label[i] is None else int(page.label[i]))
                 moves[labels[parent]][labels[i]] += 1
-            for signs, label in zip(page.signs(), labels, strict=True):
+            # The page itself is never an article, so its signs tell nothing.
+            for signs, label in zip(page.signs()[1:], labels[1:], strict=True):
                 total[label] += 1
                 tag, hint = signs[0].split(" ")
                 seen[label].update([*signs, f"{tag} *", f"* {hint}"])
@@ -189,7 +204,8 @@ class ArticleModel:
 
 def labelled_pages(count: int = 600, seed: int = 7) -> Iterator[str]:
     """Pages of common layouts with made-up text; the attribute ``data-main``
-    tells for an element and all below it whether it is article."""
+    tells for an element and all below it whether it is article, and for the
+    body only whether the text outside its block elements is."""
     pick = random.Random(seed)
     words = lambda low, high: " ".join("x" * pick.randint(1, 9) for _ in range(pick.randint(low, high)))
     links = lambda: "".join(f'<li><a href="#">{words(1, 3)}</a></li>' for _ in range(pick.randint(2, 9)))
@@ -219,13 +235,27 @@ def labelled_pages(count: int = 600, seed: int = 7) -> Iterator[str]:
         title = f"<h1>{words(2, 12)}</h1>"
         return pick.choice([title, f"<header>{title}</header>", ""]) + "".join(parts)
 
-    for _ in range(count):
+    def page(stray: str = "") -> str:
         tag = pick.choice(["article", "article", "main", "div", "div", "section"])
         named = f' class="{name("article")}"' if tag in ("div", "section") or pick.random() < 0.3 else ""
         main = f'<{tag}{named} data-main="1">{article()}</{tag}>'
         before = [f"<{t}>{b}</{t}>" for t, b in (("header", f"<p>{words(1, 6)}</p>"), ("nav", f"<ul>{links()}</ul>")) if pick.random() < 0.7]
         after = [aside(False) for _ in range(pick.randint(0, 3))] + [f"<footer>{words(2, 20)}</footer>"] * (pick.random() < 0.8)
-        yield f"<html><body>{''.join(before)}{aside(False) * (pick.random() < 0.5)}{main}{''.join(after)}</body></html>"
+        return f"<html><body>{stray}{''.join(before)}{aside(False) * (pick.random() < 0.5)}{main}{''.join(after)}</body></html>"
+
+    def bare_page() -> str:
+        text = "<br><br>".join(words(10, 150) for _ in range(pick.randint(1, 12)))
+        if pick.random() < 0.5:
+            return f'<body data-main="1">{text}</body>'
+        menu, foot = f"<ul>{links()}</ul>", f"<footer>{words(2, 20)}</footer>"
+        title = f'<h1 data-main="1">{words(2, 12)}</h1>' * (pick.random() < 0.5)
+        return f'<body data-main="1">{menu * (pick.random() < 0.5)}{title}{text}{foot * (pick.random() < 0.5)}</body>'
+
+    for _ in range(count):
+        yield page()
+    for _ in range(count // 10):
+        yield bare_page()
+        yield page(stray=pick.choice([words(1, 8), f'<a href="#">{words(1, 4)}</a>']))
 
 
 def _extract(model: ArticleModel):

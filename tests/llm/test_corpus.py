@@ -137,6 +137,17 @@ def test_main_text(spark):
     assert got == {1: "T & t One two! x", 2: "Real text, and quite some of it. More", 3: "", 4: "", 5: "After open options."}
 
 
+def test_main_text_outside_block_elements():
+    model = ArticleModel(labelled_pages())
+    story = "Some plain words that tell a story, one after the other. " * 8
+    told = story.strip()
+    assert model.main_text("Just a line.") == "Just a line."
+    assert model.main_text(f"<html><body>{story}<br><br>{story}</body></html>") == f"{told} {told}"
+    menu = "<ul class=menu><li><a href=x>Home</a><li><a href=y>News</a></ul>"
+    assert model.main_text(f"<body>{menu}{story}<br>{story}<footer>Imprint</footer>") == f"{told} {told}"
+    assert model.main_text(f"<body><a href=#m>Skip</a><article><p>{story}</p></article></body>") == told
+
+
 def test_toxicity(spark):
     pick = random.Random(5)
     rows = [words(pick, 60) + (" Nastyword" if i % 5 == 0 else "") for i in range(300)] + [None, ""]
