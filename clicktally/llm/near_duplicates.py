@@ -5,7 +5,7 @@ shingles each.  Two signatures that differ in at most 15 symbols must have a
 chunk, among 8 chunks of 4 symbols, with at most one difference (pigeonhole);
 so each chunk is filed four times, with one symbol left out each time, and
 every such pair meets under a shared key.  A pair of texts at the default
-similarity differs in more than 15 symbols about twice in a million times.
+similarity differs in more than 15 symbols about 1.4 times in 10,000.
 Pairs that meet are confirmed on their full shingle sets.
 
 Texts with equal shingle sets are one class and take part once.  Within a key
