@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from clicktally.llm.cover_tree import near_vectors
 from clicktally.llm.decontamination import benchmark_passages
+from clicktally.llm.fill_in_middle import fill_in_middle, with_restored_text
+from clicktally.llm.licenses import find_licenses
 from clicktally.llm.line_runs import kept_text, mark_repeated_lines
 from clicktally.llm.main_text import ArticleModel, labelled_pages, main_texts
 from clicktally.llm.mixing import mix_sources
@@ -17,6 +19,7 @@ from clicktally.llm.repeated_bytes import cut_repeated_bytes
 from clicktally.llm.secrets import find_secrets, spans_text
 from clicktally.llm.token_counts import read_pieces, token_counts
 from clicktally.llm.toxicity import learn_toxicity, toxicity
+from clicktally.llm.whitening import whiten
 from clicktally.sources.tables import read_table
 
 
@@ -97,3 +100,34 @@ def group_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the bytes that repeat 100 earlier ones."""
     return cut_repeated_bytes(read_table(spark, folder, "documents")).drop("kept")
+
+
+def write_fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-the-middle forms of half of the documents: digests of each
+    output and of the text restored from it."""
+    examples = with_restored_text(fill_in_middle(read_table(spark, folder, "documents")))
+    return examples.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("text", 256).alias("restored_sha256"),
+    )
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The four leading components of every embedding, each of variance 1."""
+    whitened = whiten(read_table(spark, folder, "embeddings"))
+    # Above 64 bits, which takes tens of millions of vectors, the sum is null.
+    return whitened.withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses in every document.  The score is 1 for exact license wording,
+    0.5 where a license is only named, else 0."""
+    found = find_licenses(read_table(spark, folder, "documents"))
+    labels = lambda *columns: F.array_join(F.array_sort(F.array_distinct(F.concat(*columns))), ",")
+    return found.select(
+        "doc_id", "n_words", F.size("mentions").cast("bigint").alias("n_base"),
+        F.array_min("mentions.word").alias("first_word"), F.array_max("mentions.word").alias("last_word"),
+        labels("mentions.label").alias("base_labels"), labels("mentions.label", "licenses.label").alias("labels"),
+        F.when(F.size("licenses") > 0, 1.0).when(F.size("mentions") > 0, 0.5).otherwise(0.0).alias("score"),
+        "licenses",
+    )
