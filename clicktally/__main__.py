@@ -16,14 +16,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktally.plans import clicks, counters, streams, topics
+from clicktally.plans import clicks, counters, streams, topics, visitors
 from clicktally.session import configure
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public job of the plans modules: functions of (spark, folder)."""
     found = {}
-    for module in (clicks, topics, counters, streams):
+    for module in (clicks, topics, counters, streams, visitors):
         for name, func in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or func.__module__ != module.__name__:
                 continue

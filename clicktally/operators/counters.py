@@ -10,7 +10,7 @@ time, and splits a skewed probe partition when a key is hot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktally.functions import cells as C
@@ -78,44 +78,20 @@ def not_counter_keys(stored: DataFrame) -> DataFrame:
     )
 
 
-def add_deltas(stored: DataFrame, deltas: DataFrame) -> DataFrame:
-    """New totals: stored total (0 if none) plus the key's delta (0 if none).
-
-    ``stored`` has ``row_key, click_count, is_counter`` for one table;
-    ``deltas`` has ``row_key, click_count``, one row per key.  Keys whose
-    stored value is not a counter are left out.  Plain addition: the same
-    deltas added twice count twice.
-    """
-    base = stored.select("row_key", F.col("click_count").alias("_stored"), "is_counter")
-    delta = deltas.select("row_key", F.col("click_count").alias("_delta"))
-    joined = base.join(delta, "row_key", "full_outer")
-    return joined.where(F.coalesce(F.col("is_counter"), F.lit(True))).select(
-        "row_key",
-        (F.coalesce(F.col("_stored"), F.lit(0)) + F.coalesce(F.col("_delta"), F.lit(0)))
-        .cast("bigint")
-        .alias("click_count"),
-    )
-
-
 def course_deltas(course_click_days_df: DataFrame) -> DataFrame:
-    """Course-table deltas: course clicks counted per row key ``day_course``.
-
-    Counting by the key itself (rather than by day and course, then
-    building the key) leaves the result partitioned by ``row_key``, which
-    the join with the stored totals reuses.
-    """
+    """Course clicks per row key ``day_course``: ``table_name, row_key, click_count``."""
     key = L.course_row_key(F.col("day"), F.col("course_id"))
-    return course_click_days_df.groupBy(key.alias("row_key")).agg(
+    return course_click_days_df.groupBy(F.lit(C.COURSE_TABLE).alias("table_name"), key.alias("row_key")).agg(
         F.count(F.lit(1)).alias("click_count")
     )
 
 
 def search_deltas(course_click_days_df: DataFrame) -> DataFrame:
-    """Search-table deltas: referred clicks per row key ``day_host_course``."""
+    """Referred clicks per row key ``day_host_course``: ``table_name, row_key, click_count``."""
     key = L.search_row_key(F.col("day"), F.col("host"), F.col("course_id"))
     return (
         course_click_days_df.where(F.col("host") != "")
-        .groupBy(key.alias("row_key"))
+        .groupBy(F.lit(C.SEARCH_TABLE).alias("table_name"), key.alias("row_key"))
         .agg(F.count(F.lit(1)).alias("click_count"))
     )
 
@@ -169,37 +145,6 @@ def put_cells(cells: DataFrame, puts: DataFrame) -> DataFrame:
     )
 
 
-def incremented_cells(stored: DataFrame, deltas: DataFrame, table: str, version: int) -> DataFrame:
-    """The ``stored`` counters of ``table`` with the ``deltas`` added, one cell
-    for each key of either side.
-
-    A key with a delta gets a new version: ``version`` or, if the stored one
-    is not older, one above it, so the new cell is always the newest.  Other
-    keys keep their total and version.  A key whose stored value is not a
-    counter is left out.
-    """
-    base = stored.select(
-        "row_key",
-        F.col("click_count").alias("_stored"),
-        F.col("version").alias("_version"),
-        "is_counter",
-    )
-    delta = deltas.select("row_key", F.col("click_count").alias("_delta"))
-    joined = base.join(delta, "row_key", "full_outer").where(F.coalesce(F.col("is_counter"), F.lit(True)))
-    total = (F.coalesce(F.col("_stored"), F.lit(0)) + F.coalesce(F.col("_delta"), F.lit(0))).cast("bigint")
-    new_version = F.when(F.col("_delta").isNull(), F.col("_version")).otherwise(
-        F.greatest(F.lit(version).cast("bigint"), F.col("_version") + 1)
-    )
-    return joined.select(
-        F.lit(table).alias("table_name"),
-        "row_key",
-        F.lit(C.COUNTER_FAMILY).alias("family"),
-        F.lit(C.COUNTER_QUALIFIER).alias("qualifier"),
-        new_version.cast("bigint").alias("version"),
-        C.encode_counter(total).alias("cell_value"),
-    )
-
-
 def newest_cells(cells: DataFrame) -> DataFrame:
     """Only the newest version of each cell."""
     return cells.groupBy(*CELL_KEY).agg(
@@ -226,79 +171,78 @@ def recounted_totals(course_click_days_df: DataFrame) -> DataFrame:
     )
 
 
-def stored_before(cells: DataFrame, from_day: str) -> DataFrame:
-    """Stored totals of both tables for days before ``from_day``, and those of
-    keys that name no day."""
-    day = C.parse_row_key(F.col("table_name"), F.col("row_key")).getField("day")
-    both = cells.where(F.col("table_name").isin(C.COURSE_TABLE, C.SEARCH_TABLE))
-    return stored_totals(both).where(day.isNull() | (day < from_day))
+def clicks_added(cells: DataFrame, clicks: DataFrame, version: int) -> DataFrame:
+    """``cells``, one version of each, with the ``clicks`` (``table_name,
+    row_key, click_count``, one row per key) added to their counters.
+
+    A counter that gets clicks gets a new version: ``version`` or, if the
+    stored one is not older, one above it.  All other cells stay as they are,
+    as do counters whose value is not 8 bytes, clicked or not.
+    """
+    more = clicks.select(
+        "table_name", "row_key", F.lit(C.COUNTER_FAMILY).alias("family"), F.lit(C.COUNTER_QUALIFIER).alias("qualifier"),
+        F.col("click_count").alias("_more"),
+    )
+    adds = F.col("_more").isNotNull() & (F.coalesce(F.octet_length("cell_value"), F.lit(8)) == 8)
+    total = F.coalesce(C.decode_counter(F.col("cell_value")), F.lit(0)) + F.col("_more")
+    newer = F.greatest(F.lit(version).cast("bigint"), F.col("version") + 1)
+    return cells.join(more, list(CELL_KEY), "full_outer").select(
+        *CELL_KEY,
+        F.when(adds, newer).otherwise(F.col("version")).alias("version"),
+        F.when(adds, C.encode_counter(total)).otherwise(F.col("cell_value")).alias("cell_value"),
+    )
 
 
-def repaired_cells(older: DataFrame, cells: DataFrame, recounted: DataFrame, from_day: str, version: int) -> DataFrame:
-    """All cells after a repair: ``recounted`` totals from ``from_day`` on, the
-    ``older`` totals (``stored_before``) as they were, and the ``cells`` that
-    are no counters of the two tables.
+def recounted_cells(cells: DataFrame, recounted: DataFrame, version: int) -> DataFrame:
+    """``cells`` with their counters replaced by the ``recounted`` totals.
 
-    An older key whose value is not a counter is left out, as is a stored key
-    of the recounted days that has no click.
+    A stored counter that has no recounted total disappears.  Cells that are no
+    counters stay, and so do counters whose row key names no real day.
     """
-    counters = (
-        older.where("is_counter")
-        .select("table_name", "row_key", "version", "click_count")
-        .unionByName(
-            recounted.where(F.col("day") >= from_day).select(
-                "table_name", "row_key", F.lit(version).cast("bigint").alias("version"), "click_count"
-            )
-        )
-        .select(
-            "table_name",
-            "row_key",
-            F.lit(C.COUNTER_FAMILY).alias("family"),
-            F.lit(C.COUNTER_QUALIFIER).alias("qualifier"),
-            "version",
-            C.encode_counter(F.col("click_count")).alias("cell_value"),
-        )
+    counters = recounted.select(
+        "table_name", "row_key", F.lit(C.COUNTER_FAMILY).alias("family"), F.lit(C.COUNTER_QUALIFIER).alias("qualifier"),
+        F.lit(version).cast("bigint").alias("version"), C.encode_counter(F.col("click_count")).alias("cell_value"),
     )
-    is_counter = (
-        F.col("table_name").isin(C.COURSE_TABLE, C.SEARCH_TABLE)
-        & (F.col("family") == C.COUNTER_FAMILY)
-        & (F.col("qualifier") == C.COUNTER_QUALIFIER)
+    is_counter = (F.col("family") == C.COUNTER_FAMILY) & (F.col("qualifier") == C.COUNTER_QUALIFIER)
+    day = C.parse_row_key(F.col("table_name"), F.col("row_key")).getField("day")
+    return counters.unionByName(cells.where(~is_counter | day.isNull()).select(counters.columns))
+
+
+def compared_totals(cells: DataFrame, course_click_days_df: DataFrame) -> DataFrame:
+    """Stored totals next to the totals recomputed from logs, for each key of
+    either side that names a day: ``table_name, row_key, day, stored_count,
+    recomputed_count, is_counter``, null where a side lacks the key."""
+    parts = C.parse_row_key(F.col("table_name"), F.col("row_key"))
+    stored = (
+        stored_totals(cells)
+        .withColumn("stored_day", parts.getField("day"))
+        .where(F.col("stored_day").isNotNull())
+        .select("table_name", "row_key", "stored_day", F.coalesce("click_count", F.lit(0)).alias("stored_count"), "is_counter")
     )
-    return counters.unionByName(cells.where(~is_counter))
+    recomputed = recounted_totals(course_click_days_df).withColumnRenamed("click_count", "recomputed_count")
+    joined = stored.join(recomputed, ["table_name", "row_key"], "full_outer")
+    return joined.withColumn("day", F.coalesce("day", "stored_day")).drop("stored_day")
 
 
-def counter_drift(cells: DataFrame, course_click_days_df: DataFrame) -> DataFrame:
-    """Keys whose stored total differs from the total recomputed from logs.
+def counter_drift(compared: DataFrame) -> DataFrame:
+    """Keys of :func:`compared_totals` whose two totals differ.
 
     Only days that both the stored counters and the logs cover are compared
     (per table), so days outside either source do not show up as drift.  A
     missing key counts as 0 on its side.  Keys whose newest stored value is
     not an 8-byte counter are left out (``not_counter_keys`` reports them).
     """
-    parts = C.parse_row_key(F.col("table_name"), F.col("row_key"))
-    stored = (
-        stored_totals(cells)
-        .withColumn("day", parts.getField("day"))
-        .where(F.col("day").isNotNull())
-        .select("table_name", "row_key", "day", F.coalesce("click_count", F.lit(0)).alias("stored_count"), "is_counter")
-    )
-    recomputed = recounted_totals(course_click_days_df).withColumnsRenamed(
-        {"day": "log_day", "click_count": "recomputed_count"}
+    covered = (
+        compared.groupBy("table_name", "day")
+        .agg(F.count("stored_count").alias("stored"), F.count("recomputed_count").alias("recomputed"))
+        .where("stored > 0 AND recomputed > 0")
     )
-    joined = stored.join(recomputed, ["table_name", "row_key"], "full_outer").withColumn(
-        "day", F.coalesce("day", "log_day")
-    )
-    of_day = Window.partitionBy("table_name", "day")
-    compared = joined.withColumn(
-        "_both", (F.count("stored_count").over(of_day) > 0) & (F.count("recomputed_count").over(of_day) > 0)
-    ).where("_both")
     stored_count = F.coalesce(F.col("stored_count"), F.lit(0)).cast("bigint")
     recomputed_count = F.coalesce(F.col("recomputed_count"), F.lit(0)).cast("bigint")
-    return compared.where(F.coalesce(F.col("is_counter"), F.lit(True))).select(
+    return compared.join(covered, ["table_name", "day"], "left_semi").where(F.coalesce(F.col("is_counter"), F.lit(True))).select(
         "table_name",
         "row_key",
         stored_count.alias("stored_count"),
         recomputed_count.alias("recomputed_count"),
         (recomputed_count - stored_count).alias("difference"),
     ).where(F.col("difference") != 0)
-

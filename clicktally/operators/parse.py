@@ -109,6 +109,13 @@ def parse_click_log(
     return well_formed(classified).select(*id_cols, *CLICK_COLUMNS)
 
 
+def clicks_and_rejects(lines: DataFrame, id_cols=("log_file", "line_no")) -> DataFrame:
+    """Both outcomes of one parse: the columns of the click table, and ``value``
+    and ``reason``, which are null for well-formed lines."""
+    value = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    return classify_lines(lines).select(*id_cols, *CLICK_COLUMNS, value, "reason")
+
+
 def rejected(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull())
 

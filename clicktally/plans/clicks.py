@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicktally.operators import metrics as M
 from clicktally.operators import parse as P
@@ -55,23 +56,32 @@ def log_time_millis(spark: SparkSession, folder: str, log_tz: str = "UTC") -> Da
     return P.log_time_millis_table(_lines(spark, folder), log_tz)
 
 
-def parse_click_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed click table of every well-formed line; the others are written
-    to a quarantine table with their reason."""
-    _write_quarantine(spark, folder, "parse_click_log")
-    return P.parse_click_log(_lines(spark, folder))
+def run_parse(lines: DataFrame, out_dir: str) -> None:
+    """Parse the log once and write both outcomes: well-formed lines below
+    ``<out_dir>/rejected=false``, the others below ``rejected=true``."""
+    both = P.clicks_and_rejects(lines).withColumn("rejected", F.col("reason").isNotNull())
+    both.write.partitionBy("rejected").parquet(out_dir)
 
 
-def _write_quarantine(spark: SparkSession, folder: str, job: str) -> str:
-    path = f"{new_work_dir(spark, job)}/quarantine"
-    P.quarantine_bad_lines(_lines(spark, folder)).write.parquet(path)
-    return path
+def _parsed(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    path = new_work_dir(spark, job)
+    run_parse(_lines(spark, folder), path)
+    schema = P.clicks_and_rejects(_lines(spark, folder)).schema.add("rejected", "boolean")
+    return spark.read.schema(schema).parquet(path)
+
+
+def parse_click_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed click table of every well-formed line; the others stand in the
+    quarantine that the same pass writes, with their reason."""
+    return _parsed(spark, folder, "parse_click_log").where("NOT rejected").select("log_file", "line_no", *P.CLICK_COLUMNS)
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The quarantine table, as written: every line that cannot be parsed, with
-    the first reason it fails."""
-    return spark.read.parquet(_write_quarantine(spark, folder, "quarantine_bad_lines"))
+    """The quarantine, as written: every line that cannot be parsed, with the
+    first reason it fails."""
+    path = f"{new_work_dir(spark, 'quarantine_bad_lines')}/quarantine"
+    P.quarantine_bad_lines(_lines(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def course_clicks(spark: SparkSession, folder: str) -> DataFrame:

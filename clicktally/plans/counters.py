@@ -23,7 +23,8 @@ from clicktally.operators import metrics as M
 from clicktally.operators import parse as P
 from clicktally.plans.clicks import PARSED_LINES_SQL
 from clicktally.session import new_work_dir
-from clicktally.sources.tables import COUNTER_CELLS, read_table
+from clicktally.sources import counter_store as CS
+from clicktally.sources.tables import read_table
 
 COURSE_TABLE_SCHEMA = T.StructType(
     [
@@ -144,52 +145,49 @@ def backfill_click_counters(spark: SparkSession, folder: str) -> DataFrame:
     return read_counter_tables(spark, warehouse)
 
 
-def run_increment(
-    cells: DataFrame, deltas: DataFrame, table: str, out_dir: str, version: int | None = None
-) -> None:
-    """Add ``deltas`` onto the stored totals of ``table``.
+def run_increment(spark: SparkSession, store: str, clicks: DataFrame, version: int | None = None) -> None:
+    """Add ``clicks`` (``table_name, row_key, click_count``) onto the counter
+    tables in ``store``; lookups see the new totals from then on.
 
-    Writes the whole new counter table to ``<out_dir>/cells``, in the layout
-    that lookups read, and the keys whose stored value is not an 8-byte
-    counter to ``<out_dir>/not_counter_keys``.  The deltas and the stored
-    totals are both grouped by ``row_key``, so their join needs no further
-    shuffle.
+    Only the days with new clicks are read and written.  Adding the same clicks
+    again counts them again.
     """
-    if version is None:
-        version = int(time.time() * 1000)
-    stored = K.stored_totals(cells, table).persist()
+    clicks = clicks.persist()
     try:
-        K.not_counter_keys(stored).write.mode("overwrite").parquet(f"{out_dir}/not_counter_keys")
-        K.incremented_cells(stored, deltas, table, version).write.mode("overwrite").parquet(
-            f"{out_dir}/cells"
-        )
+        days = {r.day for r in clicks.select(F.substring("row_key", 1, 8).alias("day")).distinct().collect()}
+        now = version or int(time.time() * 1000)
+        CS.update(spark, store, lambda cells: K.clicks_added(cells, clicks, now), days.__contains__)
     finally:
-        stored.unpersist()
+        clicks.unpersist()
 
 
-def read_new_cells(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(COUNTER_CELLS).parquet(f"{out_dir}/cells")
+def _store(spark: SparkSession, folder: str, name: str) -> str:
+    """A new store with the exported counters, and next to it the report of
+    keys whose value is not an 8-byte counter."""
+    work_dir = new_work_dir(spark, name)
+    CS.fill(spark, f"{work_dir}/store", read_table(spark, folder, "counter_cells"))
+    stored = K.stored_totals(CS.read_cells(spark, f"{work_dir}/store"))
+    K.not_counter_keys(stored).write.parquet(f"{work_dir}/not_counter_keys")
+    return f"{work_dir}/store"
 
 
-def _increment(spark: SparkSession, folder: str, deltas: DataFrame, table: str, name: str) -> DataFrame:
-    out_dir = new_work_dir(spark, name)
-    run_increment(read_table(spark, folder, "counter_cells"), deltas, table, out_dir)
-    total = C.decode_counter(F.col("cell_value"))
-    return read_new_cells(spark, out_dir).select("row_key", total.alias("click_count"))
+def _totals(spark: SparkSession, store: str) -> DataFrame:
+    totals = K.stored_totals(CS.read_cells(spark, store)).where("is_counter")
+    return totals.select("table_name", "row_key", "click_count")
 
 
 def increment_course_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stored course totals plus the day-course clicks of the access log."""
-    lines = read_table(spark, folder, "access_log")
-    deltas = K.course_deltas(M.course_click_days(lines))
-    return _increment(spark, folder, deltas, C.COURSE_TABLE, "increment_course_counts")
+    store = _store(spark, folder, "increment_course_counts")
+    run_increment(spark, store, K.course_deltas(M.course_click_days(read_table(spark, folder, "access_log"))))
+    return _totals(spark, store).where(F.col("table_name") == C.COURSE_TABLE).drop("table_name")
 
 
 def increment_search_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stored search totals plus the day-host-course referred clicks."""
-    lines = read_table(spark, folder, "access_log")
-    deltas = K.search_deltas(M.course_click_days(lines))
-    return _increment(spark, folder, deltas, C.SEARCH_TABLE, "increment_search_counts")
+    store = _store(spark, folder, "increment_search_counts")
+    run_increment(spark, store, K.search_deltas(M.course_click_days(read_table(spark, folder, "access_log"))))
+    return _totals(spark, store).where(F.col("table_name") == C.SEARCH_TABLE).drop("table_name")
 
 
 def lookup_course_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,34 +244,33 @@ def counter_value_problems(spark: SparkSession, folder: str) -> DataFrame:
 def counter_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Keys whose stored total differs from the total recomputed from the
     access log, on the days both cover."""
-    lines = read_table(spark, folder, "access_log")
-    return K.counter_drift(read_table(spark, folder, "counter_cells"), M.course_click_days(lines))
+    clicks = M.course_click_days(read_table(spark, folder, "access_log"))
+    compared = K.compared_totals(read_table(spark, folder, "counter_cells"), clicks)
+    # Read twice below, so the log is not parsed twice.
+    path = new_work_dir(spark, "counter_drift")
+    compared.write.parquet(path)
+    return K.counter_drift(spark.read.schema(compared.schema).parquet(path))
 
 
 def run_repair(
-    cells: DataFrame, lines: DataFrame, out_dir: str, from_day: str = "20260301", version: int | None = None
+    spark: SparkSession, store: str, lines: DataFrame, from_day: str = "20260301", version: int | None = None
 ) -> None:
-    """Recount the days from ``from_day`` on and keep the older totals.
+    """Recount the days from ``from_day`` on in the counter tables of ``store``
+    and keep the older totals, whose files are neither read nor written.
 
-    Writes the repaired tables to ``<out_dir>/cells``, in the layout that
-    lookups read, and the older keys left out because their value is not a
-    counter to ``<out_dir>/not_counter_keys``.  ``cells`` stays as it is, so
-    after a failed run lookups go on with the old totals.
+    Lookups see the repaired totals from then on, or the old ones if it fails.
     """
-    if version is None:
-        version = int(time.time() * 1000)
-    older = K.stored_before(cells, from_day)
-    K.not_counter_keys(older).write.parquet(f"{out_dir}/not_counter_keys")
-    recounted = K.recounted_totals(M.course_click_days(lines))
-    K.repaired_cells(older, cells, recounted, from_day, version).write.parquet(f"{out_dir}/cells")
+    recounted = K.recounted_totals(M.course_click_days(lines)).where(F.col("day") >= from_day)
+    now = version or int(time.time() * 1000)
+    CS.update(spark, store, lambda cells: K.recounted_cells(cells, recounted, now), lambda day: day >= from_day)
 
 
 def repair_counter_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Both counter tables after a repair from the access log, as written."""
-    out_dir = new_work_dir(spark, "repair_counter_tables")
-    run_repair(read_table(spark, folder, "counter_cells"), read_table(spark, folder, "access_log"), out_dir)
-    repaired = K.stored_totals(read_new_cells(spark, out_dir))
-    return repaired.select("table_name", "row_key", "click_count")
+    """Both counter tables after a repair from the access log, as lookups see
+    them; keys whose value is not a counter are left out and reported."""
+    store = _store(spark, folder, "repair_counter_tables")
+    run_repair(spark, store, read_table(spark, folder, "access_log"))
+    return _totals(spark, store)
 
 
 def decode_counter_cells(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,55 +40,45 @@ def test_counter_codec_round_trip(spark):
     assert [r[0] for r in odd.select(C.decode_counter(F.col("b"))).collect()] == [None, None, None]
 
 
-def test_increment_adds_and_keeps_unknown_at_zero(spark):
-    stored = K.stored_totals(cells_frame(spark, [
-        (COURSE, "20181203_8", "info", "click_count", 1, counter(5)),
-        (COURSE, "20181203_8", "info", "click_count", 2, counter(8)),
-        (COURSE, "20181203_7", "info", "click_count", 3, b"12"),
-        (COURSE, "20181203_6", "info", "note", 3, b"text"),
-    ]), COURSE)
-    deltas = spark.createDataFrame(
-        [("20181203_8", 8), ("20181203_9", 9), ("20181203_1", 100), ("20181203_7", 1)],
-        "row_key string, click_count bigint",
-    )
-    once = {r.row_key: r.click_count for r in K.add_deltas(stored, deltas).collect()}
-    assert once == {"20181203_8": 16, "20181203_9": 9, "20181203_1": 100}
-    bad = [r.row_key for r in K.not_counter_keys(stored).collect()]
-    assert bad == ["20181203_7"]
-
-
-def test_saving_twice_adds_twice(spark, scratch):
-    deltas = spark.createDataFrame(
-        [("20181203_8", 8), ("20181203_9", 9), ("20181203_1", 100)], "row_key string, click_count bigint"
-    )
-    stored = cells_frame(spark, [
-        (COURSE, "20181203_5", "info", "click_count", 50, counter(5)),
-        (COURSE, "20181203_9", "info", "click_count", 70, counter(1)),
+def test_increment_adds_and_keeps_what_is_no_counter(spark):
+    cells = cells_frame(spark, [
+        (COURSE, "20310711_8", "info", "click_count", 70, counter(8)),
+        (COURSE, "20310711_7", "info", "click_count", 3, b"12"),
+        (COURSE, "20310711_6", "info", "note", 3, b"text"),
+        (COURSE, "20310711_5", "info", "click_count", 50, counter(5)),
+        (SEARCH, "20310711_8", "info", "click_count", 50, counter(1)),
     ])
-    PC.run_increment(stored, deltas, COURSE, f"{scratch}/one", version=60)
-    first = PC.read_new_cells(spark, f"{scratch}/one")
-    written = {r.row_key: r.version for r in first.collect()}
-    assert written == {"20181203_5": 50, "20181203_8": 60, "20181203_9": 71, "20181203_1": 60}
-    PC.run_increment(first, deltas, COURSE, f"{scratch}/two", version=61)
-    second = K.stored_totals(PC.read_new_cells(spark, f"{scratch}/two"), COURSE)
-    twice = {r.row_key: r.click_count for r in second.collect()}
-    assert twice == {"20181203_5": 5, "20181203_8": 16, "20181203_9": 19, "20181203_1": 200}
+    clicks = spark.createDataFrame(
+        [(COURSE, "20310711_8", 8), (COURSE, "20310711_9", 9), (COURSE, "20310711_6", 1), (COURSE, "20310711_7", 1)],
+        "table_name string, row_key string, click_count bigint",
+    )
+    got = {(r.table_name, r.row_key, r.qualifier): (r.version, bytes(r.cell_value)) for r in K.clicks_added(cells, clicks, 60).collect()}
+    assert got == {
+        (COURSE, "20310711_8", "click_count"): (71, counter(16)),
+        (COURSE, "20310711_7", "click_count"): (3, b"12"),
+        (COURSE, "20310711_6", "note"): (3, b"text"),
+        (COURSE, "20310711_6", "click_count"): (60, counter(1)),
+        (COURSE, "20310711_5", "click_count"): (50, counter(5)),
+        (COURSE, "20310711_9", "click_count"): (60, counter(9)),
+        (SEARCH, "20310711_8", "click_count"): (50, counter(1)),
+    }
+    assert [r.row_key for r in K.not_counter_keys(K.stored_totals(cells)).collect()] == ["20310711_7"]
 
 
 def test_lookup_zero_null_and_exact_keys(spark):
     cells = cells_frame(spark, [
-        (COURSE, "20181203_8", "info", "click_count", 1, counter(8)),
-        (COURSE, "20181203_5", "info", "click_count", 1, counter(3)),
-        (COURSE, "20181203_5", "info", "click_count", 2, b"7"),
-        (SEARCH, "20181203_find.lantern.example_8", "info", "click_count", 1, counter(8)),
-        (SEARCH, "20181203_a_b_8", "info", "click_count", 1, counter(2)),
-        (COURSE, "20181203_9", "meta", "click_count", 1, counter(9)),
+        (COURSE, "20310711_8", "info", "click_count", 1, counter(8)),
+        (COURSE, "20310711_5", "info", "click_count", 1, counter(3)),
+        (COURSE, "20310711_5", "info", "click_count", 2, b"7"),
+        (SEARCH, "20310711_beans.roastery.example:81_8", "info", "click_count", 1, counter(8)),
+        (SEARCH, "20310711_a_b_8", "info", "click_count", 1, counter(2)),
+        (COURSE, "20310711_9", "meta", "click_count", 1, counter(9)),
     ])
     probes = spark.createDataFrame([
-        (1, COURSE, "20181203_8", None), (2, COURSE, "20181203_404", None), (3, COURSE, None, None),
-        (4, COURSE, "20181203_8 ", None), (5, COURSE, "20181203_5", None), (6, COURSE, "20181203_8", None),
-        (7, COURSE, "20181203_9", None), (8, SEARCH, "20181203_FIND.lantern.example_8", None),
-        (9, SEARCH, "20181203_a_b_8", None), (10, SEARCH, "20181203_find.lantern.example_8", None),
+        (1, COURSE, "20310711_8", None), (2, COURSE, "20310711_404", None), (3, COURSE, None, None),
+        (4, COURSE, "20310711_8 ", None), (5, COURSE, "20310711_5", None), (6, COURSE, "20310711_8", None),
+        (7, COURSE, "20310711_9", None), (8, SEARCH, "20310711_BEANS.roastery.example:81_8", None),
+        (9, SEARCH, "20310711_a_b_8", None), (10, SEARCH, "20310711_beans.roastery.example:81_8", None),
     ], COUNT_PROBES)
     course = {r.probe_id: r.click_count for r in K.lookup_counts(probes, cells, COURSE).collect()}
     search = {r.probe_id: r.click_count for r in K.lookup_counts(probes, cells, SEARCH).collect()}
@@ -98,27 +88,27 @@ def test_lookup_zero_null_and_exact_keys(spark):
 
 def test_put_cells_last_write_wins(spark):
     cells = cells_frame(spark, [
-        (COURSE, "20181203_88", "info", "click_count", 10, counter(2)),
-        (COURSE, "20181203_89", "info", "click_count", 10, counter(4)),
-        (COURSE, "20181203_90", "info", "click_count", 10, counter(6)),
-        (COURSE, "20181203_91", "info", "click_count", 10, counter(8)),
+        (COURSE, "20310711_88", "info", "click_count", 10, counter(2)),
+        (COURSE, "20310711_89", "info", "click_count", 10, counter(4)),
+        (COURSE, "20310711_90", "info", "click_count", 10, counter(6)),
+        (COURSE, "20310711_91", "info", "click_count", 10, counter(8)),
     ])
     puts = spark.createDataFrame([
-        (1, COURSE, "20181203_88", "info", "click_count", "2", 1),
-        (2, COURSE, "20181203_88", "info", "click_count", "5", 20),
-        (3, COURSE, "20181203_89", "info", "click_count", "x", 10),
-        (4, COURSE, "20181203_90", "info", "click_count", "y", 9),
-        (5, COURSE, "20181203_92", "info", "owner", "", 3),
-        (6, COURSE, "20181203_92", "info", "owner", "second", 3),
+        (1, COURSE, "20310711_88", "info", "click_count", "2", 1),
+        (2, COURSE, "20310711_88", "info", "click_count", "5", 20),
+        (3, COURSE, "20310711_89", "info", "click_count", "x", 10),
+        (4, COURSE, "20310711_90", "info", "click_count", "y", 9),
+        (5, COURSE, "20310711_92", "info", "owner", "", 3),
+        (6, COURSE, "20310711_92", "info", "owner", "second", 3),
     ], CELL_PUTS)
     got = {r.row_key + "/" + r.qualifier: (bytes(r.cell_value), r.version, r.from_put)
            for r in K.put_cells(cells, puts).collect()}
     assert got == {
-        "20181203_88/click_count": (b"5", 20, True),
-        "20181203_89/click_count": (b"x", 10, True),
-        "20181203_90/click_count": (counter(6), 10, False),
-        "20181203_91/click_count": (counter(8), 10, False),
-        "20181203_92/owner": (b"second", 3, True),
+        "20310711_88/click_count": (b"5", 20, True),
+        "20310711_89/click_count": (b"x", 10, True),
+        "20310711_90/click_count": (counter(6), 10, False),
+        "20310711_91/click_count": (counter(8), 10, False),
+        "20310711_92/owner": (b"second", 3, True),
     }
 
 
@@ -156,27 +146,27 @@ def test_decode_row_keys(spark):
 
 def test_counter_drift_compares_shared_days_only(spark):
     cells = cells_frame(spark, [
-        (COURSE, "20190408_1", "info", "click_count", 1, counter(7)),   # day only stored
-        (COURSE, "20190409_1", "info", "click_count", 1, counter(2)),   # matches
-        (COURSE, "20190409_2", "info", "click_count", 1, counter(5)),   # no clicks: drift -5
-        (COURSE, "20190409_3", "info", "click_count", 1, b"x"),         # not a counter
-        (SEARCH, "20190409_a.example_1", "info", "click_count", 1, counter(1)),
+        (COURSE, "20340808_1", "info", "click_count", 1, counter(7)),   # day only stored
+        (COURSE, "20340809_1", "info", "click_count", 1, counter(2)),   # matches
+        (COURSE, "20340809_2", "info", "click_count", 1, counter(5)),   # no clicks: drift -5
+        (COURSE, "20340809_3", "info", "click_count", 1, b"x"),         # not a counter
+        (SEARCH, "20340809_a.example_1", "info", "click_count", 1, counter(1)),
     ])
     # Log lines made up for the test.
     rows = [
-        ("f", 1, "1.1.1.1\t2019-04-09 10:00:00\t\"GET /class/1.html HTTP/1.1\"\t200\t-"),
-        ("f", 2, "1.1.1.1\t2019-04-09 10:00:00\t\"GET /class/1.html HTTP/1.1\"\t200\thttp://a.example/x"),
-        ("f", 3, "1.1.1.1\t2019-04-09 10:00:00\t\"GET /class/3.html HTTP/1.1\"\t200\t-"),
-        ("f", 4, "1.1.1.1\t2019-04-09 10:00:00\t\"GET /class/4.html HTTP/1.1\"\t200\thttp://b.example/y"),
-        ("f", 5, "1.1.1.1\t2019-04-10 10:00:00\t\"GET /class/1.html HTTP/1.1\"\t200\t-"),  # day only in logs
+        ("f", 1, "1.1.1.1\t2034-08-09 10:00:00\t\"GET /class/1.html HTTP/1.1\"\t200\t-"),
+        ("f", 2, "1.1.1.1\t2034-08-09 10:00:00\t\"GET /class/1.html HTTP/1.1\"\t200\thttp://a.example/x"),
+        ("f", 3, "1.1.1.1\t2034-08-09 10:00:00\t\"GET /class/3.html HTTP/1.1\"\t200\t-"),
+        ("f", 4, "1.1.1.1\t2034-08-09 10:00:00\t\"GET /class/4.html HTTP/1.1\"\t200\thttp://b.example/y"),
+        ("f", 5, "1.1.1.1\t2034-08-10 10:00:00\t\"GET /class/1.html HTTP/1.1\"\t200\t-"),  # day only in logs
     ]
     lines = spark.createDataFrame(rows, "log_file string, line_no bigint, value string")
     got = {(r.table_name, r.row_key): (r.stored_count, r.recomputed_count, r.difference)
-           for r in K.counter_drift(cells, M.course_click_days(lines)).collect()}
+           for r in K.counter_drift(K.compared_totals(cells, M.course_click_days(lines))).collect()}
     assert got == {
-        (COURSE, "20190409_2"): (5, 0, -5),
-        (COURSE, "20190409_4"): (0, 1, 1),
-        (SEARCH, "20190409_b.example_4"): (0, 1, 1),
+        (COURSE, "20340809_2"): (5, 0, -5),
+        (COURSE, "20340809_4"): (0, 1, 1),
+        (SEARCH, "20340809_b.example_4"): (0, 1, 1),
     }
 
 

@@ -20,12 +20,12 @@ from clicktally.operators import metrics as M
 from clicktally.sources.tables import CELL_PUTS, COUNT_PROBES, COUNTER_CELLS
 
 TAB = "\t"
-HOT_COURSE, HOT_HOST = 7, "find.lantern.example"
-HOSTS = ["ask.harbour.example", "seek.meadow.example", "look.orchard.example"]
+HOT_COURSE, HOT_HOST = 7, "tides.example"
+HOSTS = ["moss.example", "fern.example:444", "a_b.example"]
 
 
 def line(ip, day, course, referer):
-    return TAB.join([ip, f"2019-04-{day:02d} 10:00:00", f'"GET /class/{course}.html HTTP/1.1"', "200", referer])
+    return TAB.join([ip, f"2034-05-{day:02d} 10:00:00", f'"GET /class/{course}.html HTTP/1.1"', "200", referer])
 
 
 def made_up_lines(n=3000):
@@ -33,7 +33,7 @@ def made_up_lines(n=3000):
     for i in range(n):
         day = 9 + i % 2
         if i % 3 == 0:
-            day, course, referer = 9, HOT_COURSE, f"https://{HOT_HOST}/s?wd=spark"
+            day, course, referer = 9, HOT_COURSE, f"https://{HOT_HOST}/tables/7"
         else:
             course = 1 + i % 40
             referer = "-" if i % 5 == 0 else f"http://{HOSTS[i % 3]}/q?x={i}"
@@ -96,11 +96,11 @@ def counter(n):
 def test_hot_probe_key_and_hot_cell(shuffle_only):
     spark = shuffle_only
     table = C.COURSE_TABLE
-    stored = [(table, f"20190409_{k}", "info", "click_count", v, counter(k * 10 + v))
+    stored = [(table, f"20340509_{k}", "info", "click_count", v, counter(k * 10 + v))
               for k in range(1, 200) for v in (1, 2)]
     cells = spark.createDataFrame(stored, COUNTER_CELLS).repartition(8)
-    hot_key = "20190409_7"
-    probes = [(i, table, hot_key if i % 3 == 0 else f"20190409_{i % 250}", None) for i in range(3000)]
+    hot_key = "20340509_7"
+    probes = [(i, table, hot_key if i % 3 == 0 else f"20340509_{i % 250}", None) for i in range(3000)]
     probe_df = spark.createDataFrame(probes, COUNT_PROBES).repartition(8)
     newest = {k: int.from_bytes(b, "big", signed=True) for _, k, _, _, _, b in stored}
     want = {i: newest.get(k, 0) for i, _, k, _ in probes}
@@ -118,6 +118,6 @@ def test_hot_probe_key_and_hot_cell(shuffle_only):
 
 
 def test_lookup_without_probes(spark):
-    cells = spark.createDataFrame([(C.COURSE_TABLE, "20190409_1", "info", "click_count", 1, counter(5))], COUNTER_CELLS)
+    cells = spark.createDataFrame([(C.COURSE_TABLE, "20340509_1", "info", "click_count", 1, counter(5))], COUNTER_CELLS)
     probes = spark.createDataFrame([], COUNT_PROBES)
     assert K.lookup_counts(probes, cells, C.COURSE_TABLE).collect() == []

@@ -15,9 +15,9 @@ def one_column(spark, values, expr):
 
 # Paths, referers, times, statuses and requests below are made up for the test.
 PATHS = [
-    ("/class/131.html", 131),
-    ("/learn/821", 0),
-    ("/course/list", 0),
+    ("/class/60417.html", 60417),
+    ("/", 0),
+    ("/imprint.html", 0),
     ("/Class/1.html", 0),
     ("/class/0.html", 0),
     ("/class/007.html", 7),
@@ -28,7 +28,7 @@ PATHS = [
     ("/class/12.5.html", 12),
     ("/class/77.html/", 77),
     ("/class/-2147483648.html", -2147483648),
-    ("/class/131", None),
+    ("/class/60417", None),
     ("/class", None),
     ("/class/", None),
     ("/class//5.html", None),
@@ -51,12 +51,11 @@ def test_course_id(spark, path, expected):
 REFERERS = [
     ("-", ""),
     ("", ""),
-    ("http://find.lantern.example/s?wd=Brot 教程", "find.lantern.example"),
-    ("https://ask.harbour.example/web?query=Käse 工具", "ask.harbour.example"),
-    ("https://find.lantern.example", ""),
-    ("https://find.lantern.example/", ""),
-    ("https://find.lantern.example?wd=x", ""),
-    ("https://find.lantern.example/?wd=x", "find.lantern.example"),
+    ("https://owls.example/nests/2?sort=size&view=ä ö", "owls.example"),
+    ("https://owls.example", ""),
+    ("https://owls.example/", ""),
+    ("https://owls.example#nests", ""),
+    ("https://owls.example/#nests", "owls.example"),
     ("https://blog.example.org/post", "blog.example.org"),
     ("http://WWW.Example.com:8080/a", "WWW.Example.com:8080"),
     ("www.example.com/a/b", "a"),
@@ -77,7 +76,7 @@ def test_referer_host(spark, referer, host):
 
 
 TIMES = [
-    ("2019-04-09 20:08:01", "20190409200801"),
+    ("1987-10-11 06:05:04", "19871011060504"),
     ("2026-03-05 07:40:09", "20260305074009"),
     ("2024-02-29 23:59:59", "20240229235959"),
     ("2000-02-29 00:00:00", "20000229000000"),
@@ -108,11 +107,11 @@ def test_log_time_compact(spark, raw, compact):
 
 
 def test_log_time_millis_zones(spark):
-    df = spark.createDataFrame([("2026-03-05 07:40:09",), ("2019-04-09 20:08:01",), ("2026-02-30 00:00:00",)], "x string")
+    df = spark.createDataFrame([("2026-03-05 07:40:09",), ("1987-10-11 06:05:04",), ("2026-02-30 00:00:00",)], "x string")
     utc = [r[0] for r in df.select(L.log_time_millis(F.col("x"))).collect()]
-    shanghai = [r[0] for r in df.select(L.log_time_millis(F.col("x"), "Asia/Shanghai")).collect()]
-    assert utc == [1772696409000, 1554840481000, None]
-    assert shanghai == [1772696409000 - 28_800_000, 1554811681000, None]
+    tokyo = [r[0] for r in df.select(L.log_time_millis(F.col("x"), "Asia/Tokyo")).collect()]
+    assert utc == [1772696409000, 560930704000, None]
+    assert tokyo == [1772696409000 - 32_400_000, 560898304000, None]
 
 
 STATUSES = [("200", 200), ("+200", 200), ("-1", -1), ("007", 7), (" 200", None), ("200 ", None),

@@ -70,11 +70,11 @@ def test_rejected_never_exceed_file_lines(spark):
 def test_late_landing_boundaries(spark):
     utc = dt.timezone.utc
     # Log lines made up for the test: the same click landing at different times.
-    line = "1.1.1.1\t2019-04-09 23:00:00\t\"GET /class/5.html HTTP/1.1\"\t200\t-"
-    landed = [dt.datetime(2019, 4, 9, 23, 59, 59, tzinfo=utc), dt.datetime(2019, 4, 10, 0, 0, tzinfo=utc),
-              dt.datetime(2019, 4, 12, 5, 30, tzinfo=utc)]
+    line = "1.1.1.1\t2034-05-09 23:00:00\t\"GET /class/5.html HTTP/1.1\"\t200\t-"
+    landed = [dt.datetime(2034, 5, 9, 23, 59, 59, tzinfo=utc), dt.datetime(2034, 5, 10, 0, 0, tzinfo=utc),
+              dt.datetime(2034, 5, 12, 5, 30, tzinfo=utc)]
     rows = [("f", i, t, line) for i, t in enumerate(landed)]
     lines = spark.createDataFrame(rows, "log_file string, line_no bigint, landed_at timestamp, value string")
     clicks = P.with_day_and_host(P.course_clicks(P.parse_click_log(lines, ("log_file", "line_no", "landed_at"))))
     got = [tuple(r) for r in M.late_landing_per_day(clicks).collect()]
-    assert got == [("20190409", 3, 2, 53)]
+    assert got == [("20340509", 3, 2, 53)]

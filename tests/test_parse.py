@@ -19,20 +19,20 @@ T = "\t"
 
 # Log lines made up for the test, each with the outcome it must get.
 LINES = [
-    ("1.1.1.1\t2019-04-09 20:08:01\t\"POST /class/1.html HTTP/1.1\"\t200\t-\textra", None),
-    ("not-an-ip\t2019-04-09 20:08:01\t\"GET /class/1.html HTTP/1.1\"\t200\t\textra", None),
-    ("1.1.1.1\t2019-04-09 20:08:01\t\"GET /class/1.html HTTP/1.1\"\t200\t-\r", None),
-    ("1.1.1.1\t2019-04-09 20:08:01\t\"GET /class/1.html HTTP/1.1\"\t200\t\r", None),
+    ("1.1.1.1\t2032-11-30 04:51:36\t\"POST /class/1.html HTTP/1.1\"\t200\t-\textra", None),
+    ("not-an-ip\t2032-11-30 04:51:36\t\"GET /class/1.html HTTP/1.1\"\t200\t\textra", None),
+    ("1.1.1.1\t2032-11-30 04:51:36\t\"GET /class/1.html HTTP/1.1\"\t200\t-\r", None),
+    ("1.1.1.1\t2032-11-30 04:51:36\t\"GET /class/1.html HTTP/1.1\"\t200\t\r", None),
     ("", "too_few_fields"),
     ("\t\t\t\t", "too_few_fields"),
-    ("1.1.1.1\t2019-04-09 20:08:01\t\"GET /class/1.html HTTP/1.1\"\t200\t", "too_few_fields"),
-    ("1.1.1.1\t2019-04-09 20:08:01\t\"GET \t200\t-", "bad_request"),
-    ("1.1.1.1\t2019-04-09 20:08:01\t\"GET /class/131 HTTP/1.1\"\t200\t-", "bad_course_id"),
+    ("1.1.1.1\t2032-11-30 04:51:36\t\"GET /class/1.html HTTP/1.1\"\t200\t", "too_few_fields"),
+    ("1.1.1.1\t2032-11-30 04:51:36\t\"GET \t200\t-", "bad_request"),
+    ("1.1.1.1\t2032-11-30 04:51:36\t\"GET /class/77 HTTP/1.1\"\t200\t-", "bad_course_id"),
     ("1.1.1.1\tyesterday\t\"GET /class/1.html HTTP/1.1\"\t200\t-", "bad_time"),
     ("1.1.1.1\tyesterday\t\"GET /class/x.html HTTP/1.1\"\tOK\t-", "bad_course_id"),
-    ("1.1.1.1\t2019-04-09 20:08:01\t\"GET /learn/821 HTTP/1.1\"\tOK\t-", "bad_status"),
-    ("1.1.1.1\t2019-04-09 20:08:01\t\"GET /class/1.html HTTP/1.1\"\t 200\t-", "bad_status"),
-    ("1.1.1.1 2019-04-09 20:08:01 \"GET /class/1.html HTTP/1.1\" 200 -", "too_few_fields"),
+    ("1.1.1.1\t2032-11-30 04:51:36\t\"GET /pages/help HTTP/1.1\"\tOK\t-", "bad_status"),
+    ("1.1.1.1\t2032-11-30 04:51:36\t\"GET /class/1.html HTTP/1.1\"\t 200\t-", "bad_status"),
+    ("1.1.1.1 2032-11-30 04:51:36 \"GET /class/1.html HTTP/1.1\" 200 -", "too_few_fields"),
 ]
 
 
@@ -51,9 +51,9 @@ def test_click_columns(spark):
     df = lines_frame(spark, [LINES[0][0], LINES[2][0], LINES[3][0]])
     rows = P.parse_click_log(df).orderBy("line_no").collect()
     assert [(r.ip, r.time, r.course_id, r.status_code, r.referer) for r in rows] == [
-        ("1.1.1.1", "20190409200801", 1, 200, "-"),
-        ("1.1.1.1", "20190409200801", 1, 200, "-\r"),
-        ("1.1.1.1", "20190409200801", 1, 200, "\r"),
+        ("1.1.1.1", "20321130045136", 1, 200, "-"),
+        ("1.1.1.1", "20321130045136", 1, 200, "-\r"),
+        ("1.1.1.1", "20321130045136", 1, 200, "\r"),
     ]
 
 
@@ -79,30 +79,22 @@ def test_every_line_lands_once(spark):
 
 
 def test_golden_day_counts(spark):
-    # Lines made up for the test, rendered with one ip and GET requests.
-    def line(time, path, status, referer):
-        return T.join(["156.72.187.10", time, f'"GET {path} HTTP/1.1"', status, referer])
-
-    values = [
-        line("2019-04-09 20:08:01", "/class/131.html", "200", "-"),
-        line("2019-04-09 20:08:01", "/class/131.html", "200", "-"),
-        line("2019-04-09 20:08:01", "/class/131.html", "404", "https://ask.harbour.example/web?query=Käse 工具"),
-        line("2019-04-09 20:08:01", "/learn/821", "200", "http://find.lantern.example/s?wd=Brot 教程"),
-        line("2019-04-09 23:59:59", "/class/112.html", "500", "http://find.lantern.example/s?wd=Salz 工具"),
-        line("2019-04-10 00:00:00", "/class/112.html", "200", "https://find.lantern.example/"),
-        line("2019-04-10 00:00:00", "/course/list", "200", "-"),
-        line("2019-04-09 08:00:00", "/class/131.html", "200", "https://ask.harbour.example/web?query=大数据面试"),
-        line("2019-04-10 00:01:00", "/class/112.html", "200", "http://seek.meadow.example/search?q=Öl 工具"),
+    # Lines made up for the test: time of day, course page and referer.
+    clicks = [
+        ("2032-11-30 00:00:00", "/class/9.html", "-"),
+        ("2032-11-30 13:00:05", "/class/9.html?page=2", "https://Baking.example/rye/sourdough"),
+        ("2032-11-30 23:59:59", "/class/09.5.html", "https://Baking.example/rye/"),
+        ("2032-12-01 00:00:00", "/class/9.html", "https://baking.example/rye/"),
+        ("2032-12-01 08:30:00", "/class/0.html", "https://baking.example/rye/"),
+        ("2032-12-01 08:31:00", "/class/700.html", "android-app://org.example.mail/"),
+        ("2032-12-01 08:32:00", "/classes", "https://baking.example/rye/"),
     ]
-    clicks = M.course_click_days(lines_frame(spark, values))
-    q1 = {(r.day, r.course_id): r.click_count for r in M.daily_course_clicks(clicks).collect()}
-    q2 = {(r.day, r.host, r.course_id): r.click_count for r in M.daily_search_course_clicks(clicks).collect()}
-    assert q1 == {("20190409", 131): 4, ("20190409", 112): 1, ("20190410", 112): 2}
-    assert q2 == {
-        ("20190409", "ask.harbour.example", 131): 2,
-        ("20190409", "find.lantern.example", 112): 1,
-        ("20190410", "seek.meadow.example", 112): 1,
-    }
+    values = [f'192.0.2.{i}\t{time}\t"HEAD {path} HTTP/1.0"\t304\t{referer}' for i, (time, path, referer) in enumerate(clicks)]
+    counted = M.course_click_days(lines_frame(spark, values))
+    q1 = {(r.day, r.course_id): r.click_count for r in M.daily_course_clicks(counted).collect()}
+    q2 = {(r.day, r.host, r.course_id): r.click_count for r in M.daily_search_course_clicks(counted).collect()}
+    assert q1 == {("20321130", 9): 3, ("20321201", 9): 1, ("20321201", 700): 1}
+    assert q2 == {("20321130", "Baking.example", 9): 2, ("20321201", "baking.example", 9): 1}
 
 
 field_text = st.text(alphabet=st.characters(blacklist_characters="\t\n\r", blacklist_categories=("Cs",)), max_size=12)

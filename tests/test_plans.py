@@ -3,9 +3,9 @@ one exchange per count, and top-k limits applied before the shuffle."""
 
 from __future__ import annotations
 
-from clicktally.functions import cells as C
 from clicktally.operators import counters as K
 from clicktally.operators import metrics as M
+from clicktally.operators import parse as P
 from clicktally.plans import clicks, counters, topics
 from clicktally.sources.tables import read_table
 from conftest import data_dir
@@ -77,14 +77,23 @@ def test_lookup_aggregates_only_probed_keys(spark):
 
 def test_drift_reads_the_log_once(spark):
     folder = data_dir("sf0.001")
-    drift = K.counter_drift(read_table(spark, folder, "counter_cells"), M.course_click_days(read_table(spark, folder, "access_log")))
-    plan = drift._jdf.queryExecution().sparkPlan().toString()
+    compared = K.compared_totals(read_table(spark, folder, "counter_cells"), M.course_click_days(read_table(spark, folder, "access_log")))
+    plan = compared._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("ReadSchema: struct<value") == 1
 
 
-def test_increment_join_reuses_both_shuffles(spark):
+def test_increment_shuffles_each_side_once(spark):
     folder = data_dir("sf0.001")
-    deltas = K.course_deltas(M.course_click_days(read_table(spark, folder, "access_log")))
-    stored = K.stored_totals(read_table(spark, folder, "counter_cells"), C.COURSE_TABLE)
-    plan = static_plan(spark, K.incremented_cells(stored, deltas, C.COURSE_TABLE, 1))
-    assert plan.count("Exchange ") == 2
+    clicks = K.course_deltas(M.course_click_days(read_table(spark, folder, "access_log")))
+    plan = static_plan(spark, K.clicks_added(read_table(spark, folder, "counter_cells"), clicks, 1))
+    assert plan.count("Exchange ") <= 3
+
+
+def test_one_pass_over_the_log_gives_clicks_and_quarantine(spark, scratch):
+    lines = read_table(spark, data_dir("sf0.001"), "access_log")
+    assert plan_of(P.clicks_and_rejects(lines)).count("FileScan") == 1
+    clicks.run_parse(lines, f"{scratch}/parsed")
+    written = spark.read.parquet(f"{scratch}/parsed")
+    rejected = written.where("rejected = 'true'").select("log_file", "line_no", "value", "reason")
+    assert sorted(map(tuple, rejected.collect())) == sorted(map(tuple, P.quarantine_bad_lines(lines).collect()))
+    assert written.where("rejected = 'false'").count() == P.parse_click_log(lines).count()

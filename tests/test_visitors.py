@@ -10,7 +10,8 @@ from clicktally.operators import counters as K
 from clicktally.operators import metrics as M
 from clicktally.operators import parse as P
 from clicktally.operators import visitors as V
-from clicktally.plans.counters import read_new_cells, run_repair
+from clicktally.plans.counters import run_repair
+from clicktally.sources import counter_store as CS
 
 
 def log(spark, *requests):
@@ -76,13 +77,14 @@ def test_repair_keeps_older_totals_and_recounts_the_rest(spark, tmp_path):
         ("a", "2024-03-01 10:00:00", "/class/6.html", "-"),
     )
     want = {"20240229_5": 4, "odd key": 9, "20240301_5": 1, "20240301_6": 1, "20240301_s_1.example_5": 1}
-    for run in ("first", "again"):
-        out = str(tmp_path / run)
-        run_repair(cells, lines, out, from_day="20240301")
-        cells = read_new_cells(spark, out)
-        assert {r.row_key: r.click_count for r in K.stored_totals(cells).collect()} == want
+    store = str(tmp_path / "store")
+    CS.fill(spark, store, cells)
+    for _ in range(2):
+        run_repair(spark, store, lines, from_day="20240301")
+        cells = CS.read_cells(spark, store)
+        totals = K.stored_totals(cells)
+        assert {r.row_key: r.click_count for r in totals.where("is_counter").collect()} == want
         assert [bytes(r.cell_value) for r in cells.where("qualifier = 'note'").collect()] == [b"kept"]
-        left_out = [r.row_key for r in spark.read.parquet(f"{out}/not_counter_keys").collect()]
-        assert left_out == (["20240229_6"] if run == "first" else [])
+        assert [r.row_key for r in K.not_counter_keys(totals).collect()] == ["20240229_6"]
     probes = spark.createDataFrame([(1, C.COURSE_TABLE, "20240301_5"), (2, C.COURSE_TABLE, "20240302_8")], "probe_id bigint, table_name string, row_key string")
     assert {r.probe_id: r.click_count for r in K.lookup_counts(probes, cells, C.COURSE_TABLE).collect()} == {1: 1, 2: 0}
