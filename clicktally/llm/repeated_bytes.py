@@ -13,6 +13,10 @@ are sorted by these names and compared with their neighbours in that order: a
 stretch seen before is repeated as a whole; where stretches only share the 32
 bytes, the remaining suffixes, one for each string of the run, are named and
 sorted in the same way.
+
+Each task compares its own positions first.  What they settle goes on under a
+name of its own, and only the first position of a name meets those of other
+tasks, so text that very many documents share doesn't pile up in one task.
 """
 
 from __future__ import annotations
@@ -22,10 +26,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktally.llm.hashing import running_hash, slice_hash
+from clicktally.llm.hashing import mix, running_hash, slice_hash
 from clicktally.llm.staging import staged
 
 #: Bytes that sampled positions are chosen and first compared by.
@@ -60,53 +64,94 @@ def _runs(text: bytes, length: int) -> tuple[np.ndarray, ...]:
     return first, last, names[sampled], whole
 
 
-def _sample(length: int):
+#: What a task knows of a position: nothing yet; it repeats an earlier one; its
+#: strings must be compared singly; the same, and so must all of its name.
+_OPEN, _REPEATED, _SINGLY, _ALL_SINGLY = range(4)
+
+
+def _settle(name: np.ndarray, whole: np.ndarray, doc: np.ndarray, version: np.ndarray, place: np.ndarray):
+    """Compare the positions of one task: which rows to pass on, their names
+    (settled ones get one of their own), and what is known of them."""
+    order = np.lexsort((place, version, doc, whole, name))
+    new = lambda *columns: np.concatenate([[True], np.any([np.diff(c[order].view(np.int64)) != 0 for c in columns], axis=0)])
+    if not len(order):
+        return order, name, np.zeros(0, np.int8)
+    starts_name, starts_whole = new(name), new(name, whole)
+    # A text that was delivered again doesn't repeat itself.
+    distinct = new(name, whole, doc, version, place)
+    group = np.cumsum(starts_name) - 1
+    several = np.bincount(group, starts_whole)[group] > 1
+    known = np.where(starts_whole, np.where(several, np.where(starts_name, _ALL_SINGLY, _SINGLY), _OPEN), _REPEATED)
+    order, known = order[distinct], known[distinct].astype(np.int8)
+    own = mix(doc[order].astype(np.uint64) * np.uint64(1_000_003) + place[order].astype(np.uint64))
+    return order, np.where((known == _REPEATED) | (known == _SINGLY), own, name[order]), known
+
+
+#: Positions that a task compares at a time.
+_AT_ONCE = 2_000_000
+
+
+def _rows(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """Settled rows of (name, whole, doc_id, version, place) arrays."""
+    name, whole, doc, version, place = (np.concatenate(c) for c in zip(*found, strict=True))
+    order, name, known = _settle(name, whole, doc, version, place)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c) for c in (name.view(np.int64), whole[order].view(np.int64), doc[order], version[order], place[order], known)],
+        ["name", "whole", *_TEXT, "place", "known"],
+    )
+
+
+def _positions(describe):
+    """A task of texts: ``describe`` gives the names, wholes and places of one."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
         for batch in batches:
-            found = [_runs(t or b"", length) for t in batch.column("text").cast(pa.binary()).to_pylist()]
-            first, last, gram, whole = (np.concatenate(c) for c in zip(*found, strict=True))
-            rows = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(gram.view(np.int64)), pa.array(whole.view(np.int64)),
-                 *(pa.array(batch.column(c).to_numpy()[rows]) for c in _TEXT),
-                 pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))],
-                ["gram", "whole", *_TEXT, "first", "last"],
-            )
+            texts, runs = batch.column("text").cast(pa.binary()), batch.column("runs") if "runs" in batch.schema.names else None
+            docs, versions = (batch.column(c).to_numpy() for c in _TEXT)
+            for i in range(batch.num_rows):
+                name, whole, place = describe(texts[i].as_py(), runs and runs[i].values.to_numpy())
+                found.append((name, whole, np.full(len(name), docs[i]), np.full(len(name), versions[i]), place))
+                size += len(name)
+                if size >= _AT_ONCE:
+                    yield _rows(found)
+                    found, size = [], 0
+        if found:
+            yield _rows(found)
 
     return run
 
 
+def _sample(length: int):
+    def describe(text: bytes, _) -> tuple[np.ndarray, ...]:
+        first, last, gram, whole = _runs(text, length)
+        return gram, whole, first * length + last - first
+
+    return _positions(describe)
+
+
 def _single(length: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc, version, text, runs in zip(
-                *(batch.column(c).to_pylist() for c in _TEXT), batch.column("text").cast(pa.binary()).to_pylist(),
-                batch.column("runs").to_pylist(), strict=True,
-            ):
-                running = running_hash(np.frombuffer(text, np.uint8))
-                starts = np.unique(np.concatenate([np.arange(r["first"], r["last"] + 1) for r in runs]))
-                names = slice_hash(running, starts, starts + length)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(names.view(np.int64)), *(pa.array(np.full(len(starts), x)) for x in (doc, version)),
-                     pa.array(starts.astype(np.int32))],
-                    ["name", *_TEXT, "first"],
-                )
+    def describe(text: bytes, runs: np.ndarray) -> tuple[np.ndarray, ...]:
+        inside = np.zeros(len(text) + 1, np.int64)
+        np.add.at(inside, runs // length, 1)
+        np.add.at(inside, runs // length + runs % length + 1, -1)
+        starts = np.flatnonzero(np.cumsum(inside))
+        names = slice_hash(running_hash(np.frombuffer(text, np.uint8)), starts, starts + length)
+        return names, np.zeros(len(names), np.uint64), starts * length
 
-    return run
+    return _positions(describe)
 
 
 def _cut(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[tuple] = []
-            for text, runs in zip(
-                batch.column("text").cast(pa.binary()).to_pylist(), batch.column("runs").to_pylist(), strict=True
-            ):
-                text = text or b""
+            for text, found in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("runs"), strict=True):
+                runs = found.values and found.values.to_numpy()
                 edges = np.zeros(len(text) + 1, np.int64)
-                if runs:
-                    np.add.at(edges, [r["first"] for r in runs], 1)
-                    np.add.at(edges, [r["last"] + length for r in runs], -1)
+                if runs is not None:
+                    np.add.at(edges, runs // length, 1)
+                    np.add.at(edges, runs // length + runs % length + length, -1)
                 gone = np.cumsum(edges[:-1]) > 0
                 kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
                 spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
@@ -121,51 +166,36 @@ def _cut(length: int):
     return run
 
 
-def _once(places: DataFrame, order: WindowSpec) -> DataFrame:
-    """One of each group of equal places, which are neighbours in ``order``: a
-    text that was delivered again doesn't repeat itself."""
-    place = F.struct(*_TEXT, "first")
-    return places.withColumn("same", F.lag(place).over(order)).where(~F.col("same").eqNullSafe(place)).drop("same")
+_POSITIONS = "name bigint, whole bigint, doc_id bigint, version bigint, place bigint, known tinyint"
 
 
-def repeated_runs(documents: DataFrame, length: int) -> DataFrame:
-    """Runs of starts, ``first`` to ``last``, of strings of ``length`` bytes
-    that also start earlier, for each ``doc_id`` and ``version`` that has any."""
-    sampled = documents.mapInArrow(
-        _sample(length), "gram bigint, whole bigint, doc_id bigint, version bigint, first int, last int"
-    )
-    order = Window.partitionBy("gram").orderBy("whole", *_TEXT, "first")
-    place = F.struct(*_TEXT, "first", "last")
-    compared = (
-        _once(sampled, order)
-        .withColumn("previous", F.lag("whole").over(order))
-        .withColumn("top", F.first(place).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .where("previous IS NOT NULL")
-    )
-    same = F.col("previous") == F.col("whole")
-    marks = staged(
-        compared.select(
-            F.explode(
-                F.when(same, F.array(F.struct(place.alias("run"), F.lit(True).alias("repeated")))).otherwise(
-                    F.array(
-                        F.struct(place.alias("run"), F.lit(False).alias("repeated")),
-                        F.struct(F.col("top").alias("run"), F.lit(False).alias("repeated")),
-                    )
-                )
-            ).alias("mark")
-        ).select("mark.run.*", "mark.repeated"),
-        "sampled-runs",
-    )
-    run = F.struct("first", "last")
-    unsure = marks.where("NOT repeated").groupBy(*_TEXT).agg(F.collect_set(run).alias("runs"))
-    single = documents.join(unsure, [*_TEXT]).mapInArrow(
-        _single(length), "name bigint, doc_id bigint, version bigint, first int"
+def _compared(positions: DataFrame) -> DataFrame:
+    """What is known of each position after comparing those of equal name."""
+    # Names that are to be compared singly come first, so that all others see one.
+    order = Window.partitionBy("name").orderBy(F.col("known") != _ALL_SINGLY, "whole", *_TEXT, "place")
+    here = F.struct(*_TEXT, "place")
+    once = positions.withColumn("before", F.lag(here).over(order)).where(~F.col("before").eqNullSafe(here))
+    followed = once.withColumn("last", F.lag(F.struct("whole", "known")).over(order)).withColumn(
+        "top", F.first(here).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    by_name = Window.partitionBy("name").orderBy(*_TEXT, "first")
-    later = _once(single, by_name).withColumn("before", F.lag("first").over(by_name)).where("before IS NOT NULL")
-    return marks.where("repeated").select(*_TEXT, "first", "last").unionByName(
-        later.select(*_TEXT, "first", F.col("first").alias("last"))
+    repeated = (F.col("last.whole") == F.col("whole")) & (F.col("last.known") != _ALL_SINGLY)
+    mark = lambda place, repeated: F.struct(place.alias("at"), F.lit(repeated).alias("repeated"))
+    marks = (
+        F.when((F.col("known") == _REPEATED) | (F.col("known") == _OPEN) & repeated, F.array(mark(here, True)))
+        .when(F.col("known").isin(_SINGLY, _ALL_SINGLY), F.array(mark(here, False)))
+        .when(F.col("last").isNotNull(), F.array(mark(here, False), mark(F.col("top"), False)))
     )
+    return followed.select(F.explode(marks).alias("mark")).select("mark.at.*", "mark.repeated")
+
+
+def repeated_runs(documents: DataFrame, length: int) -> DataFrame:
+    """Runs of starts of strings of ``length`` bytes that also start earlier, for
+    each ``doc_id`` and ``version`` that has any.  ``place`` holds both the first
+    start, times ``length``, and the number of starts that follow it."""
+    marks = staged(_compared(documents.mapInArrow(_sample(length), _POSITIONS)), "sampled-runs")
+    unsure = marks.where("NOT repeated").groupBy(*_TEXT).agg(F.collect_set("place").alias("runs"))
+    single = documents.join(unsure, [*_TEXT]).mapInArrow(_single(length), _POSITIONS)
+    return marks.unionByName(_compared(single)).where("repeated").drop("repeated")
 
 
 def cut_repeated_bytes(documents: DataFrame, length: int = 100) -> DataFrame:
@@ -181,11 +211,21 @@ def cut_repeated_bytes(documents: DataFrame, length: int = 100) -> DataFrame:
     left as they are and hide nothing in others.  Other columns are ignored.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    documents = documents.select(F.col("doc_id").cast("bigint"), F.xxhash64(text).alias("version"), text.alias("text"))
+    documents = documents.select(F.col("doc_id").cast("bigint"), text.alias("text"))
+    # Only texts that share their doc_id with another one need a number of their own.
+    digest = F.xxhash64("text")
+    several = staged(
+        documents.groupBy("doc_id").agg(F.min(digest).alias("low"), F.max(digest).alias("high")).where("low < high").select("doc_id", "low"),
+        "ids-of-several-texts",
+    )
+    known = documents.where("doc_id IS NOT NULL").join(several, "doc_id", "left").select(
+        "doc_id", F.when(F.col("low").isNotNull(), digest).otherwise(F.lit(0)).cast("bigint").alias("version"), "text"
+    )
     # Both joins with the texts ask for the same rows, so Spark shuffles them once.
-    known = documents.where("doc_id IS NOT NULL")
-    runs = repeated_runs(known, length).groupBy(*_TEXT).agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    nameless = documents.where("doc_id IS NULL").withColumn("runs", F.lit(None).cast(runs.schema["runs"].dataType))
+    runs = repeated_runs(known, length).groupBy(*_TEXT).agg(F.collect_list("place").alias("runs"))
+    nameless = documents.where("doc_id IS NULL").select(
+        "doc_id", F.lit(0).cast("bigint").alias("version"), "text", F.lit(None).cast("array<bigint>").alias("runs")
+    )
     return known.join(runs, [*_TEXT], "left").unionByName(nameless).mapInArrow(
         _cut(length), "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"
     )
