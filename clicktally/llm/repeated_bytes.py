@@ -3,14 +3,14 @@
 Comparing every suffix of a corpus with every other means sorting them all.  A
 difference cover needs only a sample: positions chosen so that any two equal
 strings have a sampled position at the same offset in both.  Here the text
-itself chooses: of each 100-byte string, the position whose 32 following bytes
+itself chooses: of each 100-byte string, the position whose 48 following bytes
 hash lowest.  Equal strings choose alike, and neighbouring strings mostly share
-their choice, so about one position in 35 is sampled.
+their choice, so about one position in 27 is sampled.
 
 The strings that share a sampled position form a run.  Each sampled position
-is named by its 32 bytes and by the whole stretch its run covers.  Positions
+is named by its 48 bytes and by the whole stretch its run covers.  Positions
 are sorted by these names and compared with their neighbours in that order: a
-stretch seen before is repeated as a whole; where stretches only share the 32
+stretch seen before is repeated as a whole; where stretches only share the 48
 bytes, the remaining suffixes, one for each string of the run, are named and
 sorted in the same way.
 
@@ -33,7 +33,7 @@ from clicktally.llm.hashing import mix, running_hash, slice_hash
 from clicktally.llm.staging import staged
 
 #: Bytes that sampled positions are chosen and first compared by.
-GRAM = 32
+GRAM = 48
 #: Bits of a position within a text; the others hold the hash that chooses.
 _PLACE = np.uint64(30)
 #: What tells texts apart: a doc_id may come with several texts.
@@ -171,21 +171,22 @@ _POSITIONS = "name bigint, whole bigint, doc_id bigint, version bigint, place bi
 
 def _compared(positions: DataFrame) -> DataFrame:
     """What is known of each position after comparing those of equal name."""
+    # Plain columns only: whatever a window derives would be shuffled as well.
     # Names that are to be compared singly come first, so that all others see one.
-    order = Window.partitionBy("name").orderBy(F.col("known") != _ALL_SINGLY, "whole", *_TEXT, "place")
-    here = F.struct(*_TEXT, "place")
-    once = positions.withColumn("before", F.lag(here).over(order)).where(~F.col("before").eqNullSafe(here))
-    followed = once.withColumn("last", F.lag(F.struct("whole", "known")).over(order)).withColumn(
-        "top", F.first(here).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    repeated = (F.col("last.whole") == F.col("whole")) & (F.col("last.known") != _ALL_SINGLY)
-    mark = lambda place, repeated: F.struct(place.alias("at"), F.lit(repeated).alias("repeated"))
+    order = Window.partitionBy("name").orderBy(F.desc("known"), "whole", *_TEXT, "place")
+    same = lambda c: F.lag(c).over(order).eqNullSafe(F.col(c))
+    once = positions.withColumn("again", same("doc_id") & same("version") & same("place")).where("NOT again")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    columns = {f"last_{c}": F.lag(c).over(order) for c in ("whole", "known")}
+    columns |= {f"top_{c}": F.first(c).over(so_far) for c in (*_TEXT, "place")}
+    repeated = (F.col("last_whole") == F.col("whole")) & (F.col("last_known") != _ALL_SINGLY)
+    mark = lambda prefix, repeated: F.struct(*(F.col(prefix + c).alias(c) for c in (*_TEXT, "place")), F.lit(repeated).alias("repeated"))
     marks = (
-        F.when((F.col("known") == _REPEATED) | (F.col("known") == _OPEN) & repeated, F.array(mark(here, True)))
-        .when(F.col("known").isin(_SINGLY, _ALL_SINGLY), F.array(mark(here, False)))
-        .when(F.col("last").isNotNull(), F.array(mark(here, False), mark(F.col("top"), False)))
+        F.when((F.col("known") == _REPEATED) | (F.col("known") == _OPEN) & repeated, F.array(mark("", True)))
+        .when(F.col("known") != _OPEN, F.array(mark("", False)))
+        .when(F.col("last_known").isNotNull(), F.array(mark("", False), mark("top_", False)))
     )
-    return followed.select(F.explode(marks).alias("mark")).select("mark.at.*", "mark.repeated")
+    return once.withColumns(columns).select(F.explode(marks).alias("mark")).select("mark.*")
 
 
 def repeated_runs(documents: DataFrame, length: int) -> DataFrame:
@@ -218,9 +219,10 @@ def cut_repeated_bytes(documents: DataFrame, length: int = 100) -> DataFrame:
         documents.groupBy("doc_id").agg(F.min(digest).alias("low"), F.max(digest).alias("high")).where("low < high").select("doc_id", "low"),
         "ids-of-several-texts",
     )
-    known = documents.where("doc_id IS NOT NULL").join(several, "doc_id", "left").select(
-        "doc_id", F.when(F.col("low").isNotNull(), digest).otherwise(F.lit(0)).cast("bigint").alias("version"), "text"
-    )
+    known, number = documents.where("doc_id IS NOT NULL"), F.lit(0)
+    if not several.isEmpty():
+        known, number = known.join(several, "doc_id", "left"), F.when(F.col("low").isNotNull(), digest).otherwise(0)
+    known = known.select("doc_id", number.cast("bigint").alias("version"), "text")
     # Both joins with the texts ask for the same rows, so Spark shuffles them once.
     runs = repeated_runs(known, length).groupBy(*_TEXT).agg(F.collect_list("place").alias("runs"))
     nameless = documents.where("doc_id IS NULL").select(
