@@ -37,7 +37,7 @@ GRAM = 48
 #: Bits of a position within a text; the others hold the hash that chooses.
 _PLACE = np.uint64(30)
 #: What tells texts apart: a doc_id may come with several texts.
-_TEXT = ("doc_id", "version")
+_TEXT = ("document", "version")
 
 
 def _runs(text: bytes, length: int) -> tuple[np.ndarray, ...]:
@@ -159,14 +159,14 @@ def _cut(length: int):
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
             columns = [pa.array([r[i] for r in out], kind) for i, kind in enumerate(kinds)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *columns],
+                [batch.column("document"), *columns],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"],
             )
 
     return run
 
 
-_POSITIONS = "name bigint, whole bigint, doc_id bigint, version bigint, place bigint, known tinyint"
+_POSITIONS = "name bigint, whole bigint, document bigint, version bigint, place bigint, known tinyint"
 
 
 def _compared(positions: DataFrame) -> DataFrame:
@@ -175,7 +175,7 @@ def _compared(positions: DataFrame) -> DataFrame:
     # Names that are to be compared singly come first, so that all others see one.
     order = Window.partitionBy("name").orderBy(F.desc("known"), "whole", *_TEXT, "place")
     same = lambda c: F.lag(c).over(order).eqNullSafe(F.col(c))
-    once = positions.withColumn("again", same("doc_id") & same("version") & same("place")).where("NOT again")
+    once = positions.withColumn("again", same("document") & same("version") & same("place")).where("NOT again")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     columns = {f"last_{c}": F.lag(c).over(order) for c in ("whole", "known")}
     columns |= {f"top_{c}": F.first(c).over(so_far) for c in (*_TEXT, "place")}
@@ -212,21 +212,22 @@ def cut_repeated_bytes(documents: DataFrame, length: int = 100) -> DataFrame:
     left as they are and hide nothing in others.  Other columns are ignored.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    documents = documents.select(F.col("doc_id").cast("bigint"), text.alias("text"))
+    documents = documents.select(F.col("doc_id").cast("bigint").alias("document"), text.alias("text"))
     # Only texts that share their doc_id with another one need a number of their own.
     digest = F.xxhash64("text")
     several = staged(
-        documents.groupBy("doc_id").agg(F.min(digest).alias("low"), F.max(digest).alias("high")).where("low < high").select("doc_id", "low"),
+        documents.groupBy("document").agg(F.min(digest).alias("low"), F.max(digest).alias("high")).where("low < high").select("document", "low"),
         "ids-of-several-texts",
     )
-    known, number = documents.where("doc_id IS NOT NULL"), F.lit(0)
+    # The usual 0 is computed: a constant would give the joins below different keys.
+    known, number = documents.where("document IS NOT NULL"), F.least(F.octet_length("text"), F.lit(0))
     if not several.isEmpty():
-        known, number = known.join(several, "doc_id", "left"), F.when(F.col("low").isNotNull(), digest).otherwise(0)
-    known = known.select("doc_id", number.cast("bigint").alias("version"), "text")
+        known, number = known.join(several, "document", "left"), F.when(F.col("low").isNotNull(), digest).otherwise(0)
+    known = known.select("document", number.cast("bigint").alias("version"), "text")
     # Both joins with the texts ask for the same rows, so Spark shuffles them once.
     runs = repeated_runs(known, length).groupBy(*_TEXT).agg(F.collect_list("place").alias("runs"))
-    nameless = documents.where("doc_id IS NULL").select(
-        "doc_id", F.lit(0).cast("bigint").alias("version"), "text", F.lit(None).cast("array<bigint>").alias("runs")
+    nameless = documents.where("document IS NULL").select(
+        "document", F.lit(0).cast("bigint").alias("version"), "text", F.lit(None).cast("array<bigint>").alias("runs")
     )
     return known.join(runs, [*_TEXT], "left").unionByName(nameless).mapInArrow(
         _cut(length), "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"
