@@ -8,7 +8,7 @@ for a name or address and the other way round, stands within the same scope.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktally.llm.staging import staged
@@ -28,23 +28,35 @@ KINDS = [
 SCOPE = 300
 
 
-def _finds(text: Column, kind: str, pattern: str, least: int) -> Column:
-    """Where the pattern matches, leftmost first and without overlaps: the
-    texts between the matches and the matches themselves add up to places."""
-    between, whole = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+def _matches(text: Column, kind: str, pattern: str) -> Column:
+    """Matches of the pattern, leftmost first and without overlaps: the lengths
+    of the text before each one, of the match, and of its first group."""
+    before, match = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(1))
-    nothing = F.expr("cast(array() as array<struct<start: int, kind: string, end: int>>)")
-    parts = F.arrays_zip(between.alias("between"), whole.alias("whole"), value.alias("value"))
+    lengths = [F.transform(c, F.length).alias(n) for c, n in ((before, "before"), (match, "match"), (value, "value"))]
+    return F.struct(F.lit(kind).alias("kind"), F.when(text.rlike(pattern), F.arrays_zip(*lengths)).alias("parts"))
 
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["between"])
-        end = start + F.length(part["whole"])
-        found = F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end")))
-        kept = F.when(F.length(part["value"]) >= least, F.concat(state["found"], found)).otherwise(state["found"])
-        return F.struct(end.alias("at"), kept.alias("found"))
 
-    start = F.struct(F.lit(0).alias("at"), nothing.alias("found"))
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, add, lambda s: s["found"])).otherwise(nothing)
+def _spans(matched: DataFrame) -> DataFrame:
+    """One row per find: ``doc``, ``v``, ``span`` and ``role``.  A find stands
+    where the lengths before it add up to, so the work follows their number."""
+    parts = (
+        matched.where(F.exists("matches", lambda m: m["parts"].isNotNull()))
+        .select(F.col("doc_id").alias("doc"), F.col("version").alias("v"), "matches")
+        .dropDuplicates(["doc", "v"])
+        .select("doc", "v", F.inline("matches"))
+        .select("doc", "v", "kind", F.posexplode("parts").alias("nth", "part"))
+        .select("doc", "v", "kind", "nth", "part.*")
+        .where("match IS NOT NULL")
+    )
+    so_far = Window.partitionBy("doc", "v", "kind").orderBy("nth")
+    end = F.sum(F.col("before") + F.col("match")).over(so_far).cast("int")
+    constant = lambda i: F.create_map(*(F.lit(x) for kind in KINDS for x in (kind[0], kind[i])))[F.col("kind")]
+    return (
+        parts.withColumn("end", end)
+        .where(F.col("value") >= constant(2))
+        .select("doc", "v", F.struct((F.col("end") - F.col("match")).alias("start"), "kind", "end").alias("span"), constant(3).alias("role"))
+    )
 
 
 def find_secrets(documents: DataFrame) -> DataFrame:
@@ -57,49 +69,44 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     null doc_id is like any other, and other columns are ignored.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    found = staged(
+    matched = staged(
         documents.select(
             F.col("doc_id").cast("bigint").alias("doc_id"),
             F.xxhash64(text).alias("version"),
-            F.concat(*(_finds(text, k, p, n) for k, p, n, _, weak in KINDS if not weak)).alias("base"),
-            F.concat(*(_finds(text, k, p, n) for k, p, n, _, weak in KINDS if weak)).alias("weak"),
+            F.array(*(_matches(text, kind, pattern) for kind, pattern, *_ in KINDS)).alias("matches"),
         ),
-        "credential-parts",
-    )
-    role = F.create_map(*(F.lit(x) for k, _, _, r, _ in KINDS for x in (k, r)))
-    parts = (
-        found.where("size(weak) > 0")
-        .select("doc_id", "version", F.explode(F.concat("base", "weak")).alias("part"))
-        .distinct()
-        .select("doc_id", "version", "part", role[F.col("part.kind")].alias("role"))
+        "credential-matches",
     )
+    spans = staged(_spans(matched), "credential-parts")
+    weak = F.col("span.kind").isin([k for k, *_, weak in KINDS if weak])
     # Parts meet in the stretches of the text that their scopes touch.
-    here = parts.select(
-        F.col("doc_id").alias("doc"), F.col("version").alias("v"), F.col("part").alias("other"),
-        F.col("role").alias("other_role"),
-        F.explode(F.sequence(F.expr(f"part.start div {SCOPE}"), F.expr(f"part.end div {SCOPE}"))).alias("stretch"),
+    here = spans.select(
+        F.col("doc").alias("other_doc"), F.col("v").alias("other_v"), F.col("span").alias("other"), F.col("role").alias("other_role"),
+        F.explode(F.sequence(F.expr(f"span.start div {SCOPE}"), F.expr(f"span.end div {SCOPE}"))).alias("stretch"),
     )
-    wanted = parts.where(F.col("part.kind").isin([k for k, *_, weak in KINDS if weak])).withColumn(
+    wanted = spans.where(weak).withColumn(
         "near",
-        F.explode(F.sequence(F.expr(f"(part.start - {SCOPE}) div {SCOPE} - 1"), F.expr(f"(part.end + {SCOPE}) div {SCOPE}"))),
+        F.explode(F.sequence(F.expr(f"(span.start - {SCOPE}) div {SCOPE} - 1"), F.expr(f"(span.end + {SCOPE}) div {SCOPE}"))),
     )
-    linked = (
-        wanted.join(
-            here,
-            wanted["doc_id"].eqNullSafe(here["doc"])
-            & (wanted["version"] == here["v"])
-            & (F.col("near") == F.col("stretch"))
-            & ((F.col("role") == "secret") != (F.col("other_role") == "secret"))
-            & (F.col("other.start") <= F.col("part.end") + SCOPE)
-            & (F.col("other.end") >= F.col("part.start") - SCOPE),
-            "left_semi",
-        )
-        .groupBy(F.col("doc_id").alias("doc"), F.col("version").alias("v"))
-        .agg(F.array_sort(F.collect_set("part")).alias("linked"))
+    linked = wanted.join(
+        here,
+        F.col("doc").eqNullSafe(F.col("other_doc"))
+        & (F.col("v") == F.col("other_v"))
+        & (F.col("near") == F.col("stretch"))
+        & ((F.col("role") == "secret") != (F.col("other_role") == "secret"))
+        & (F.col("other.start") <= F.col("span.end") + SCOPE)
+        & (F.col("other.end") >= F.col("span.start") - SCOPE),
+        "left_semi",
     )
-    same = found["doc_id"].eqNullSafe(linked["doc"]) & (found["version"] == linked["v"])
-    return found.join(linked, same, "left").select(
-        "doc_id", "base", F.coalesce("linked", F.slice("weak", 1, 0)).alias("linked")
+    reported = (
+        spans.where(~weak).unionByName(linked.select(spans.columns))
+        .groupBy("doc", "v")
+        .agg(*(F.array_sort(F.collect_set(F.when(c, F.col("span")))).alias(n) for c, n in ((~weak, "base"), (weak, "linked"))))
+    )
+    same = matched["doc_id"].eqNullSafe(reported["doc"]) & (matched["version"] == reported["v"])
+    nothing = F.expr("cast(array() as array<struct<start: int, kind: string, end: int>>)")
+    return matched.join(reported, same, "left").select(
+        "doc_id", F.coalesce("base", nothing).alias("base"), F.coalesce("linked", nothing).alias("linked")
     )
 
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -84,6 +85,25 @@ def test_secrets_and_their_company(spark):
     assert got[2] == got[3] == got[4] == ("", "")
 
 
+def test_sure_secrets_match_a_plain_search(spark):
+    pick = random.Random(8)
+    parts = ["password", "Api_Key", "token", "=", ": ", '"', "'", " ", "é", "AKIA", "A1B2C3D4E5F6G7H8J9", "0a1b2c3d4e5f", "xy", "\n", "secret"]
+    texts = ["".join(pick.choices(parts, k=pick.randint(1, 60))) for _ in range(150)] + ["token=abcdef " * 20_000]
+    patterns = {
+        "assign": (r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I, 2, 6),
+        "access": (r"()(AKIA[A-Z0-9]+)", 0, 2, 20), "hex": (r"()([0-9a-f]+)", 0, 2, 24),
+    }
+    want = {}
+    for i, text in enumerate(texts):
+        found = [(m.start(), n, kind, m.end()) for n, (kind, (pattern, flags, group, least)) in enumerate(patterns.items())
+                 for m in re.finditer(pattern, text, flags) if len(m[group]) >= least]
+        want[i] = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in sorted(found))
+    started = time.monotonic()
+    got = dict(tuple(r) for r in find_secrets(table(spark, texts)).select("doc_id", spans_text("base")).collect())
+    assert got == want
+    assert time.monotonic() - started < 60  # 20,000 finds in one text
+
+
 def test_repeated_bytes_match_brute_force(spark, texts):
     seen, want = set(), {}
     for i, text in enumerate(texts):
