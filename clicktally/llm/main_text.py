@@ -33,6 +33,8 @@ _UNSEEN = frozenset("head title script style noscript template textarea select o
 _CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
 }
+#: Elements that belong together when they stand directly in the page.
+_PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figure dl hr".split())
 #: Words in class names, ids and roles that hint at an element's purpose.
 _HINTS = {
     "comment": "comment comments reply replies discussion disqus respond",
@@ -51,20 +53,22 @@ class _Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.tag, self.hint, self.parent, self.label = ["html"], [""], [0], [None]
-        self.size, self.linked = [0], [0]
+        # The page itself, and the text and paragraphs that stand directly in it.
+        self.tag, self.hint, self.parent, self.label = ["html", "#text"], ["", ""], [0, 0], [None, None]
+        self.size, self.linked = [0, 0], [0, 0]
         self.open = [("html", 0)]
         self.texts: list[tuple[int, str]] = []
         self.piece: list[str] = []
         self.unseen: list[str] = []
         self.links = self.piece_linked = 0
-        #: The node of all text outside block elements, and its label.
-        self.bare, self.bare_label = 0, None
         self.feed(html)
         self.close()
         self._end_text()
-        if self.bare and 2 * self.size[self.bare] >= sum(self.size):
-            self.hint[self.bare] = "most"  # of the page's text
+        loose, total = [False, True], sum(self.size)
+        for parent in self.parent[2:]:
+            loose.append(loose[parent])
+        if 2 * sum(size for size, inside in zip(self.size, loose, strict=True) if inside) >= total:
+            self.hint[1] = "most"  # of the page's text
 
     def _add(self, tag: str, hint: str, parent: int, label: str | None) -> int:
         self.tag.append(tag)
@@ -77,10 +81,8 @@ class _Page(HTMLParser):
 
     def _end_text(self) -> None:
         if self.piece:
-            at = self.open[-1][1]
+            at = self.open[-1][1] or 1
             if text := " ".join("".join(self.piece).split()):
-                if not at:
-                    at = self.bare = self.bare or self._add("#text", "", 0, self.bare_label)
                 self.texts.append((at, text))
                 self.size[at] += len(text)
             self.linked[at] += self.piece_linked
@@ -96,7 +98,7 @@ class _Page(HTMLParser):
         elif tag == "html":
             pass
         elif tag == "body":
-            self.bare_label = dict(attributes).get("data-main")
+            self.label[1] = dict(attributes).get("data-main")
         elif tag == "a":
             self.links += 1
         elif tag == "br":
@@ -109,7 +111,8 @@ class _Page(HTMLParser):
             names = " ".join(v for k, v in attributes if v and k in ("class", "id", "role")).lower()
             kinds = {_HINT[w] for w in re.split(r"[^a-z]+", names) if w in _HINT}
             hint = next((k for k in _HINT_ORDER if k in kinds), "")
-            self.open.append((tag, self._add(tag, hint, self.open[-1][1], dict(attributes).get("data-main"))))
+            parent = self.open[-1][1] or int(tag in _PARAGRAPHS)
+            self.open.append((tag, self._add(tag, hint, parent, dict(attributes).get("data-main"))))
 
     def handle_startendtag(self, tag, attributes):
         if tag == "br":
@@ -150,13 +153,12 @@ class ArticleModel:
 
     def __init__(self, pages: Iterable[str]):
         seen: tuple[Counter, Counter] = (Counter(), Counter())
-        total, moves = [1.0, 1.0], [[1.0, 1.0], [1.0, 1.0]]
+        total, moves = [1.0, 1.0], [[1.0, 1.0], [1.0, 1.0], [1.0, 1.0]]
         for html in pages:
-            page, labels = _Page(html), [0]
+            page, labels = _Page(html), [2]  # the page itself is neither in nor out
             for i, parent in enumerate(page.parent[1:], 1):
-                labels.append(labels[parent] if page.label[i] is None else int(page.label[i]))
+                labels.append(labels[parent] % 2 if page.label[i] is None else int(page.label[i]))
                 moves[labels[parent]][labels[i]] += 1
-            # The page itself is never an article, so its signs tell nothing.
             for signs, label in zip(page.signs()[1:], labels[1:], strict=True):
                 total[label] += 1
                 tag, hint = signs[0].split(" ")
@@ -178,28 +180,32 @@ class ArticleModel:
         return self.known[sign]
 
     def marginals(self, page: _Page) -> list[float]:
-        """The probability of each element to belong to the article."""
-        (stay_out, enter), (leave, stay_in) = self.moves
-        own = [self._odds(a) * math.sqrt(self._odds(b)) for a, b in page.signs()]
-        own[0] = 1e-9  # the page itself is no article
-        up = own[:]  # odds from an element and all below it
-        message = [1.0] * len(own)
+        """The log-odds of each element to belong to the article."""
+        (stay_out, enter), (leave, stay_in), (page_out, page_in) = self.moves
+        own = [math.log(self._odds(a)) + math.log(self._odds(b)) / 2 for a, b in page.signs()]
+        # Sums of logarithms stay exact however many elements a page has.
+        odds = lambda x: math.exp(min(60.0, max(-60.0, x)))
+        up = own[:]  # from an element and all below it
+        message = [0.0] * len(own)
         for i in range(len(own) - 1, 0, -1):
-            up[i] = min(1e12, max(1e-12, up[i]))
-            message[i] = (leave + stay_in * up[i]) / (stay_out + enter * up[i])
-            up[page.parent[i]] *= message[i]
+            below = odds(up[i])
+            message[i] = math.log((leave + stay_in * below) / (stay_out + enter * below))
+            up[page.parent[i]] += message[i]
         full = up[:]
         for i in range(1, len(own)):
-            rest = full[page.parent[i]] / message[i]
-            full[i] = min(1e12, max(1e-12, up[i] * (enter + stay_in * rest) / (stay_out + leave * rest)))
-        return [x / (1 + x) for x in full]
+            if page.parent[i]:
+                rest = odds(full[page.parent[i]] - message[i])
+                full[i] += math.log((enter + stay_in * rest) / (stay_out + leave * rest))
+            else:
+                full[i] += math.log(page_in / page_out)
+        return full
 
     def main_text(self, html: str | None) -> str:
         if not html:
             return ""
         page = _Page(html)
         inside = self.marginals(page)
-        return " ".join(text for at, text in page.texts if inside[at] >= 0.5)
+        return " ".join(text for at, text in page.texts if inside[at] >= 0)
 
 
 def labelled_pages(count: int = 600, seed: int = 7) -> Iterator[str]:
@@ -251,11 +257,17 @@ def labelled_pages(count: int = 600, seed: int = 7) -> Iterator[str]:
         title = f'<h1 data-main="1">{words(2, 12)}</h1>' * (pick.random() < 0.5)
         return f'<body data-main="1">{menu * (pick.random() < 0.5)}{title}{text}{foot * (pick.random() < 0.5)}</body>'
 
+    def loose_page() -> str:
+        before = f'<div class="{name("menu")}"><ul>{links()}</ul></div>' * (pick.random() < 0.4)
+        after = (aside(False) if pick.random() < 0.4 else "") + f"<footer>{words(2, 20)}</footer>" * (pick.random() < 0.4)
+        return f'<body data-main="1">{before}{article()}{after}</body>'
+
     for _ in range(count):
         yield page()
     for _ in range(count // 10):
         yield bare_page()
-        yield page(stray=pick.choice([words(1, 8), f'<a href="#">{words(1, 4)}</a>']))
+        yield loose_page()
+        yield page(stray=pick.choice([words(1, 8), f'<a href="#">{words(1, 4)}</a>', f"<p>{words(1, 20)}</p>"]))
 
 
 def _extract(model: ArticleModel):

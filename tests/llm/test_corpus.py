@@ -168,6 +168,22 @@ def test_main_text_outside_block_elements():
     assert model.main_text(f"<body><a href=#m>Skip</a><article><p>{story}</p></article></body>") == told
 
 
+def test_main_text_of_paragraphs_directly_in_the_body():
+    model, pick = ArticleModel(labelled_pages()), random.Random(9)
+    for count in (1, 2, 5, 14, 15, 600, 5_000):
+        told = [words(pick, 40) for _ in range(count)]
+        story = "".join(f"<p>{t}</p>" for t in told)
+        menu = "<div class=menu><ul><li><a href=x>Home</a><li><a href=y>News</a></ul></div>"
+        assert model.main_text(f"<html><body>{story}</body></html>") == " ".join(told), count
+        assert model.main_text(f"<body>{menu}<h1>A title</h1>{story}<footer>Imprint</footer>") == " ".join(["A title", *told]), count
+        assert model.main_text(f"<body>{menu}<article>{story}</article>") == " ".join(told), count
+    assert main_texts_of([None, "", "<p></p>"], model) == ["", "", ""]
+
+
+def main_texts_of(pages, model):
+    return [model.main_text(page) for page in pages]
+
+
 def test_toxicity(spark):
     pick = random.Random(5)
     rows = [words(pick, 60) + (" Nastyword" if i % 5 == 0 else "") for i in range(300)] + [None, ""]
