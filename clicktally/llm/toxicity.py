@@ -1,11 +1,11 @@
 """Toxicity by the nearest labelled examples under exact TF-IDF cosine.
 
-Labelled examples are few and short as vectors: only words that the labels tie
-to toxic texts are terms.  Their inverted index is cut into blocks that store
-each term's largest weight, so whole blocks that can't reach the current
-nearest examples are passed over and the result is still exact.  The nearest
-examples vote by their similarity.  A text without any term is as far from
-every example as can be and gets the toxic share of the examples like it.
+All words of the labelled examples are indexed.  A word weighs the more, the
+rarer it is in all documents and the more clearly the labels tie it to toxic
+texts; words without such a tie keep a small weight.  The inverted index is cut
+into blocks of like examples and stores each word's largest weight in a block,
+so blocks that can't reach the current nearest examples are passed over and the
+result is still exact.  The nearest examples vote by their similarity.
 """
 
 from __future__ import annotations
@@ -23,110 +23,114 @@ from clicktally.llm.staging import staged
 from clicktally.llm.words import plain_words
 
 #: Labelled rows that are learned from, chosen by a hash of their id.
-MAX_EXAMPLES = 20_000
-MAX_TERMS = 1_000
-NEIGHBOURS = 40
-BLOCK = 32
-#: How far above chance a word's share of toxic texts must be, in standard
-#: deviations, and in how many texts it must occur, to be a term.
-MIN_DEVIATION, MIN_TEXTS = 5.0, 4
+MAX_EXAMPLES = 2_000
+NEIGHBOURS = 10
+BLOCKS = 8
+#: Words of more than this share of the examples are stored as whole rows; there
+#: are at most as many as 1 / FREQUENT examples have different words.
+FREQUENT = 1 / 8
+#: Weight of words that the labels don't tie to toxic texts, next to the square
+#: of the others' distance from chance in standard deviations.
+PLAIN_WEIGHT = 0.1
 #: Weight of the overall toxic share among the votes.
-PRIOR_VOTES = 1.0
+PRIOR_VOTES = 0.2
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts, and toxic texts, each word occurs."""
-    for batch in batches:
-        seen, bad = Counter(), Counter()
-        for text, label in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("toxic").to_pylist(), strict=True):
-            seen.update(distinct := set(plain_words(text)))
-            if label:
-                bad.update(distinct)
-        columns = [pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64()), pa.array([bad[w] for w in seen], pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, ["term", "texts", "toxic"])
-
-
-def choose_terms(examples: DataFrame) -> list[bytes]:
-    """Words that occur in toxic texts far more often than chance allows;
-    ``examples`` holds ``text`` and ``toxic``, 0 or 1."""
-    share = examples.agg(F.avg("toxic")).first()[0] or 0.0
-    if not 0 < share < 1:
-        return []
-    counts = examples.mapInArrow(_word_counts, "term binary, texts bigint, toxic bigint")
-    counts = counts.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    deviation = (F.col("toxic") - F.col("texts") * share) / F.sqrt(F.col("texts") * share * (1 - share))
-    chosen = counts.where(F.col("texts") >= MIN_TEXTS).withColumn("deviation", deviation).where(F.col("deviation") >= MIN_DEVIATION)
-    return [bytes(r.term) for r in chosen.orderBy(F.desc("deviation"), "term").limit(MAX_TERMS).collect()]
-
-
-def _terms_only(terms: frozenset[bytes]):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = [[w for w in plain_words(t) if w in terms] for t in batch.column("text").cast(pa.binary()).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("toxic"), pa.array(words, pa.list_(pa.binary()))], ["doc_id", "toxic", "words"]
-            )
-
-    return run
+def word_weights(texts: list[Counter], toxic: np.ndarray, idf: dict[bytes, float]) -> dict[bytes, float]:
+    """The weight of each word of the labelled ``texts``."""
+    share = toxic.mean() if len(toxic) else 0.0
+    seen, bad = Counter(), Counter()
+    for words, label in zip(texts, toxic, strict=True):
+        seen.update(words.keys())
+        if label:
+            bad.update(words.keys())
+    tie = lambda w: max(0.0, (bad[w] - seen[w] * share) / math.sqrt(1 + seen[w] * share * (1 - share)))
+    return {w: idf.get(w, 1.0) * (PLAIN_WEIGHT + tie(w) ** 2) for w in seen}
 
 
 class NearestExamples:
     """Exact cosine search over labelled examples, with block-wise bounds."""
 
-    def __init__(self, idf: dict[bytes, float], texts: list[list[bytes]], toxic: list[int], ids: list[int]):
-        self.idf = idf
-        rows = [(self.vector(t), y, i) for t, y, i in zip(texts, toxic, ids, strict=True)]
-        plain = [y for v, y, _ in rows if not v]
-        self.share = (sum(toxic) + 0.5) / (len(toxic) + 1) if toxic else 0.0
-        self.without_terms = (sum(plain) + self.share) / (len(plain) + 1)
+    def __init__(self, idf: dict[bytes, float], texts: list[Counter], toxic: list[int], ids: list[int]):
+        toxic, ids = np.array(toxic, float), np.array(ids, np.int64)
+        weights = word_weights(texts, toxic, idf)
+        self.share = float(toxic.mean()) if len(toxic) else 0.0
+        self.number = {w: i for i, w in enumerate(weights)}
+        self.weights = np.array(list(weights.values()))
+        vectors = [self.vector(t) for t in texts]
         # Like examples stand together, which keeps the bounds of most blocks low.
-        rows = sorted((r for r in rows if r[0]), key=lambda r: (max(r[0], key=lambda w: (r[0][w], w)), r[2]))
-        self.toxic = np.array([y for _, y, _ in rows], float)
-        self.ids = [i for _, _, i in rows]
-        self.bounds: dict[bytes, np.ndarray] = {}
-        self.postings: dict[tuple[bytes, int], list[tuple[int, float]]] = {}
-        n_blocks = -(-len(rows) // BLOCK)
-        for at, (vector, _, _) in enumerate(rows):
-            for word, weight in vector.items():
-                bound = self.bounds.setdefault(word, np.zeros(n_blocks))
-                bound[at // BLOCK] = max(bound[at // BLOCK], weight)
-                self.postings.setdefault((word, at // BLOCK), []).append((at, weight))
-        self.known: dict[tuple, tuple[float, int | None]] = {}
-
-    def vector(self, words: list[bytes]) -> dict[bytes, float]:
-        counts = Counter(w for w in words if w in self.idf)
-        weights = {w: (1 + math.log(n)) * self.idf[w] for w, n in counts.items()}
-        length = math.sqrt(sum(x * x for x in weights.values()))
-        return {w: x / length for w, x in weights.items()}
-
-    def nearest(self, vector: dict[bytes, float]) -> list[tuple[float, int]]:
-        """(similarity, example) of the nearest examples, nearest first."""
-        bound = sum((x * self.bounds[w] for w, x in vector.items() if w in self.bounds), np.zeros(1))
-        best: list[tuple[float, int]] = []
+        order = sorted(range(len(texts)), key=lambda i: (vectors[i][0][vectors[i][1].argmax()] if len(vectors[i][0]) else -1, ids[i]))
+        self.toxic, self.ids = toxic[order], ids[order]
+        vectors = [vectors[i] for i in order]
+        words = np.concatenate([np.zeros(0, int), *(v[0] for v in vectors)])
+        at = np.repeat(np.arange(len(vectors)), [len(v[0]) for v in vectors])
+        weight = np.concatenate([np.zeros(0), *(v[1] for v in vectors)]).astype(np.float32)
+        self.size = -(-len(vectors) // BLOCKS) or 1
+        slot = words * BLOCKS + at // self.size
+        self.bounds = np.zeros(len(weights) * BLOCKS, np.float32)
+        np.maximum.at(self.bounds, slot, weight)
+        self.bounds = self.bounds.reshape(-1, BLOCKS)
+        frequent = np.bincount(words, minlength=len(weights)) > FREQUENT * len(vectors)
+        #: The row of each frequent word in ``rows``, -1 for the others.
+        self.row = np.where(frequent, np.cumsum(frequent) - 1, -1)
+        self.rows = np.zeros((BLOCKS, frequent.sum(), self.size), np.float32)
+        whole = frequent[words]
+        self.rows[at[whole] // self.size, self.row[words[whole]], at[whole] % self.size] = weight[whole]
+        sorting = np.argsort(slot[~whole], kind="stable")
+        self.at, self.weight = at[~whole][sorting] % self.size, weight[~whole][sorting]
+        #: Where the entries of each other word and block begin.
+        self.begin = np.searchsorted(slot[~whole][sorting], np.arange(len(weights) * BLOCKS + 1))
+
+    def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
+        """Known words and their weights, as a unit vector."""
+        known = [(i, n) for w, n in counts.items() if (i := self.number.get(w)) is not None]
+        words = np.array([i for i, _ in known], int)
+        weights = self.weights[words] * (1 + np.log([n for _, n in known]))
+        return words, weights / (np.linalg.norm(weights) or 1.0)
+
+    def nearest(self, words: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Similarities and places of the nearest examples, nearest first."""
+        weights = weights.astype(np.float32)
+        bound = weights @ self.bounds[words]
+        row = self.row[words]
+        whole = row >= 0
+        row, row_weights, words, weights = row[whole], weights[whole], words[~whole], weights[~whole]
+        best, places = np.zeros(0), np.zeros(0, int)
         for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(best) == NEIGHBOURS and bound[block] < best[-1][0] - 1e-12:
+            if bound[block] <= 0 or len(best) == NEIGHBOURS and bound[block] < best[-1] - 1e-6:
                 break
-            scores: dict[int, float] = {}
-            for word, x in vector.items():
-                for at, weight in self.postings.get((word, int(block)), ()):
-                    scores[at] = scores.get(at, 0.0) + x * weight
-            best = sorted([*best, *((s, at) for at, s in scores.items())], key=lambda r: (-r[0], r[1]))[:NEIGHBOURS]
-        return best
-
-    def score(self, words: list[bytes]) -> tuple[float, list[str], int | None]:
-        """Score, the terms found, and the id of the nearest example."""
-        vector = self.vector(words)
-        if not vector:
-            return self.without_terms, [], None
-        key = tuple(sorted(vector.items()))
-        if key not in self.known:
-            near = self.nearest(vector)
-            votes = sum(s * self.toxic[at] for s, at in near) + PRIOR_VOTES * self.share
-            score = votes / (sum(s for s, _ in near) + PRIOR_VOTES)
-            self.known[key] = min(1.0, max(0.0, float(score))), self.ids[near[0][1]] if near else None
-            if len(self.known) > 100_000:
-                self.known = {key: self.known[key]}
-        return self.known[key][0], sorted(w.decode(errors="replace") for w in vector), self.known[key][1]
+            begin, end = self.begin[words * BLOCKS + block], self.begin[words * BLOCKS + block + 1]
+            length = end - begin
+            entries = np.arange(length.sum()) + np.repeat(begin - np.cumsum(length) + length, length)
+            scores = np.bincount(self.at[entries], np.repeat(weights, length) * self.weight[entries], self.size)
+            scores = scores + row_weights @ self.rows[block][row]
+            top = np.argpartition(-scores, NEIGHBOURS)[:NEIGHBOURS] if len(scores) > NEIGHBOURS else np.arange(len(scores))
+            top = top[scores[top] > 0]
+            best, places = np.append(best, scores[top]), np.append(places, top + block * self.size)
+            order = np.lexsort((places, -best))[:NEIGHBOURS]
+            best, places = best[order], places[order]
+        return best, places
+
+    def score(self, text: list[bytes]) -> tuple[float, list[str], int | None]:
+        """Score, the words that weigh most, and the id of the nearest example;
+        a text without any known word gives no reason to suspect it and gets 0."""
+        counts = Counter(text)
+        words, weights = self.vector(counts)
+        if not len(words):
+            return 0.0, [], None
+        near, places = self.nearest(words, weights)
+        score = (near @ self.toxic[places] + PRIOR_VOTES * self.share) / (near.sum() + PRIOR_VOTES)
+        known = [w for w in counts if w in self.number]
+        heaviest = [known[i].decode(errors="replace") for i in np.argsort(-weights, kind="stable")[:3]]
+        return min(1.0, max(0.0, float(score))), heaviest, int(self.ids[places[0]]) if len(places) else None
+
+
+def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = [plain_words(t) for t in batch.column("text").cast(pa.binary()).to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("toxic"), pa.array(words, pa.list_(pa.binary()))], ["doc_id", "toxic", "words"]
+        )
 
 
 def _text_counts(terms: frozenset[bytes]):
@@ -147,7 +151,7 @@ def _text_counts(terms: frozenset[bytes]):
 def learn_toxicity(documents: DataFrame, labels: DataFrame) -> NearestExamples:
     """Learn from ``labels`` (``doc_id``, ``toxic``) and the texts they name.
 
-    At most ``MAX_EXAMPLES`` labelled rows are used; how common the terms are
+    At most ``MAX_EXAMPLES`` labelled rows are used; how common their words are
     is counted over all ``documents``.
     """
     documents = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
@@ -165,14 +169,14 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame) -> NearestExamples:
         .select("first.*", "text"),
         "labelled-texts",
     )
-    terms = choose_terms(examples)
-    vectors = examples.mapInArrow(_terms_only(frozenset(terms)), "doc_id bigint, toxic int, words array<binary>")
-    rows = sorted((r.doc_id, r.toxic, [bytes(w) for w in r.words]) for r in vectors.toLocalIterator())
+    lists = examples.mapInArrow(_word_lists, "doc_id bigint, toxic int, words array<binary>")
+    rows = sorted(((r.doc_id, r.toxic, Counter(map(bytes, r.words))) for r in lists.toLocalIterator()), key=lambda r: r[0])
     ids, toxic, texts = ([r[i] for r in rows] for i in range(3))
+    terms = frozenset().union(*texts)
     counts = dict(
         (bytes(term), n)
         for term, n in documents.select("text")
-        .mapInArrow(_text_counts(frozenset(terms)), "term binary, n bigint")
+        .mapInArrow(_text_counts(terms), "term binary, n bigint")
         .groupBy("term")
         .agg(F.sum("n"))
         .collect()
@@ -197,10 +201,10 @@ def _score(model: NearestExamples):
 
 def toxicity(documents: DataFrame, model: NearestExamples) -> DataFrame:
     """Score every whole text: ``doc_id``, ``score`` from 0 to 1 (higher: more
-    likely toxic), the ``terms`` it rests on and the ``nearest_example``.
+    likely toxic), the ``terms`` that weigh most and the ``nearest_example``.
 
-    Null and empty texts get the score of texts without terms.  One row per
-    input row; other columns are ignored.
+    Null and empty texts score 0, like those without a word that an example
+    holds.  One row per input row; other columns are ignored.
     """
     return documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
         _score(model), "doc_id bigint, score double, terms array<string>, nearest_example bigint"

@@ -5,9 +5,11 @@ All texts, labels, vectors, pages and credentials here are made up for the test.
 
 from __future__ import annotations
 
+import math
 import random
 import re
 import time
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -21,7 +23,7 @@ from clicktally.llm.near_duplicates import near_duplicates
 from clicktally.llm.repeated_bytes import cut_repeated_bytes
 from clicktally.llm.secrets import find_secrets, spans_text
 from clicktally.llm.token_counts import WORD_START, GreedyCounter, token_counts
-from clicktally.llm.toxicity import learn_toxicity, toxicity, without_toxic
+from clicktally.llm.toxicity import NEIGHBOURS, NearestExamples, learn_toxicity, toxicity, without_toxic, word_weights
 
 SCHEMA = "doc_id long, text string, source string, kept boolean, n_words string"
 
@@ -196,6 +198,35 @@ def test_toxicity(spark):
     assert learn_toxicity(docs, labels.limit(0)).score([b"a"])[0] == 0
 
 
+def test_nearest_examples_match_a_plain_cosine():
+    pick = random.Random(15)
+    texts = [Counter(w.encode() for w in words(pick, pick.choice([0, 1, 30, 400])).split()) for _ in range(150)]
+    toxic, idf = [i % 3 == 0 for i in range(150)], {w: pick.uniform(1, 9) for t in texts for w in t}
+    model = NearestExamples(idf, texts, toxic, list(range(150)))
+    weight = word_weights(texts, np.array(toxic, float), idf)
+
+    def unit(counts):
+        vector = {w: weight[w] * (1 + math.log(n)) for w, n in counts.items() if w in weight}
+        length = math.sqrt(sum(x * x for x in vector.values()))
+        return {w: x / length for w, x in vector.items()}
+
+    for query in texts:
+        x = unit(query)
+        plain = sorted((sum(x[w] * y[w] for w in x.keys() & y.keys()) for y in map(unit, texts)), reverse=True)[:NEIGHBOURS]
+        near, places = model.nearest(*model.vector(query))
+        assert np.allclose(near, [s for s in plain if s > 0], atol=1e-6) and len(set(places)) == len(places)
+
+
+def test_a_toxic_word_of_few_texts_counts():
+    pick = random.Random(16)
+    texts = [Counter(w.encode() for w in words(pick, 80).split()) for _ in range(200)]
+    for i in (3, 50, 90):
+        texts[i][b"vilest"] += 1
+    model = NearestExamples({}, texts, [i in (3, 50, 90) for i in range(200)], list(range(200)))
+    assert model.score([*words(pick, 80).encode().split(), b"vilest"])[0] >= 0.3 > model.score(words(pick, 80).encode().split())[0]
+    assert all(model.score([*t.elements()])[0] >= 0.3 for i, t in enumerate(texts) if i in (3, 50, 90))
+
+
 def test_near_vectors_match_brute_force(spark):
     random_numbers = np.random.default_rng(2)
     x = random_numbers.normal(size=(60, 8))
