@@ -138,9 +138,16 @@ def kept_text() -> Column:
     return F.when(F.size("repeated") == 0, F.col("row.text")).otherwise(F.array_join(kept, "\n"))
 
 
-def without_repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """``documents``, all columns kept, without repeated lines; a document that
-    is left without text because of that goes."""
+def without_repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_left: float = 0.0) -> DataFrame:
+    """``documents``, all columns kept, without repeated lines.
+
+    A document that is left without text because of that goes, as does one that
+    keeps less than ``min_left`` of its characters: what is left of a copy with
+    a few changed lines is a fragment without its context.
+    """
     marked = mark_repeated_lines(documents, min_chars)
-    rest = marked.select(F.col("row").withField("text", kept_text()).alias("row"), "repeated")
-    return rest.where("size(repeated) = 0 OR trim(row.text) <> ''").select("row.*")
+    rest = marked.select(
+        F.col("row").withField("text", kept_text()).alias("row"), "repeated", F.length("row.text").alias("chars")
+    )
+    left = (F.trim("row.text") != "") & (F.length("row.text") >= F.col("chars") * min_left)
+    return rest.where((F.size("repeated") == 0) | left).select("row.*")

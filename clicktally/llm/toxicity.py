@@ -5,7 +5,8 @@ rarer it is in all documents and the more clearly the labels tie it to toxic
 texts; words without such a tie keep a small weight.  The inverted index is cut
 into blocks of like examples and stores each word's largest weight in a block,
 so blocks that can't reach the current nearest examples are passed over and the
-result is still exact.  The nearest examples vote by their similarity.
+result is still exact.  The nearest examples vote by the square of their
+similarity.
 """
 
 from __future__ import annotations
@@ -44,7 +45,8 @@ def word_weights(texts: list[Counter], toxic: np.ndarray, idf: dict[bytes, float
         seen.update(words.keys())
         if label:
             bad.update(words.keys())
-    tie = lambda w: max(0.0, (bad[w] - seen[w] * share) / math.sqrt(1 + seen[w] * share * (1 - share)))
+    # One deviation is taken off: a word of a single toxic text proves nothing.
+    tie = lambda w: max(0.0, (bad[w] - seen[w] * share) / math.sqrt(1 + seen[w] * share * (1 - share)) - 1)
     return {w: idf.get(w, 1.0) * (PLAIN_WEIGHT + tie(w) ** 2) for w in seen}
 
 
@@ -57,6 +59,8 @@ class NearestExamples:
         self.share = float(toxic.mean()) if len(toxic) else 0.0
         self.number = {w: i for i, w in enumerate(weights)}
         self.weights = np.array(list(weights.values()))
+        #: Weight of words that no example holds; they lengthen a text's vector.
+        self.unknown = PLAIN_WEIGHT * max(idf.values(), default=1.0)
         vectors = [self.vector(t) for t in texts]
         # Like examples stand together, which keeps the bounds of most blocks low.
         order = sorted(range(len(texts)), key=lambda i: (vectors[i][0][vectors[i][1].argmax()] if len(vectors[i][0]) else -1, ids[i]))
@@ -82,11 +86,12 @@ class NearestExamples:
         self.begin = np.searchsorted(slot[~whole][sorting], np.arange(len(weights) * BLOCKS + 1))
 
     def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
-        """Known words and their weights, as a unit vector."""
+        """Known words and their weights in the text's unit vector."""
         known = [(i, n) for w, n in counts.items() if (i := self.number.get(w)) is not None]
         words = np.array([i for i, _ in known], int)
         weights = self.weights[words] * (1 + np.log([n for _, n in known]))
-        return words, weights / (np.linalg.norm(weights) or 1.0)
+        length = math.sqrt(weights @ weights + self.unknown**2 * (len(counts) - len(known)))
+        return words, weights / (length or 1.0)
 
     def nearest(self, words: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Similarities and places of the nearest examples, nearest first."""
@@ -119,7 +124,8 @@ class NearestExamples:
         if not len(words):
             return 0.0, [], None
         near, places = self.nearest(words, weights)
-        score = (near @ self.toxic[places] + PRIOR_VOTES * self.share) / (near.sum() + PRIOR_VOTES)
+        votes = near * near
+        score = (votes @ self.toxic[places] + PRIOR_VOTES * self.share) / (votes.sum() + PRIOR_VOTES)
         known = [w for w in counts if w in self.number]
         heaviest = [known[i].decode(errors="replace") for i in np.argsort(-weights, kind="stable")[:3]]
         return min(1.0, max(0.0, float(score))), heaviest, int(self.ids[places[0]]) if len(places) else None

@@ -25,8 +25,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the runs of lines that an earlier place holds."""
-    return without_repeated_lines(docs)
+    """Documents without the runs of lines that an earlier place holds; one that
+    consists of such lines by more than four fifths goes as a whole."""
+    return without_repeated_lines(docs, min_left=0.2)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -74,6 +74,15 @@ def test_repeated_lines_leave_the_later_document_only(spark, folder):
     assert texts[101].endswith(RUN) and texts[102] == words(102) and texts[107] is None
 
 
+def test_of_two_documents_that_differ_in_one_line_no_fragment_stays(spark, folder):
+    lines = [words(700 + i, 12) for i in range(20)]
+    other = [*lines[:7], words(750, 12), *lines[8:]]
+    docs = spark.createDataFrame([row(1, "\n".join(lines)), row(2, "\n".join(other)), row(3, words(760))], DOCUMENTS)
+    for name in ("repeated lines", "near duplicates"):
+        docs = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    assert {r.doc_id: r.text for r in docs.collect()} == {1: "\n".join(lines), 3: words(760)}
+
+
 def test_mix_uses_equal_rows_alike(spark, folder):
     docs, mixed = stage(spark, folder, "source mix")
     rows = mixed.collect()
