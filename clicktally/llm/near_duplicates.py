@@ -13,6 +13,12 @@ each class is first compared with the smallest class only; then only classes
 that are not yet connected meet each other, so a large group of copies costs
 a number of pairs in proportion to its size, and no link between groups that
 are still apart is left out.
+
+Documents that share a template below the similarity can crowd a key without
+ever linking.  Where more than ``CROWD`` classes share one, they meet by their
+rarest shingles instead: two sets that are similar enough always share one of
+the first few in any common order, and in an order by frequency the template
+comes last.
 """
 
 from __future__ import annotations
@@ -33,6 +39,11 @@ SYMBOLS, CHUNK = 32, 4
 MAX_DISTANCE = 2 * (SYMBOLS // CHUNK) - 1
 #: Bits of the sketch that rules out pairs before their full sets are read.
 SKETCH_BITS = 1024
+#: Classes under one key beyond which they meet by their rarest shingles.
+CROWD = 256
+#: Hash buckets whose counts put the shingles in order; the order decides how
+#: many pairs meet, never which links are found.
+BUCKETS = 1 << 18
 _SEEDS = mix(np.arange(1, SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -131,6 +142,84 @@ def _confirm(percent: int):
     return run
 
 
+def _bucket_counts(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for text in batch.column(1).cast(pa.binary()).to_pylist():
+                np.add.at(counts, shingle_hashes(text or b"", width) % np.uint64(BUCKETS), 1)
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["bucket", "n"])
+
+    return run
+
+
+def _rarest_shingles(width: int, percent: int, place: np.ndarray):
+    """The first shingles of each text in the common order.  Of two sets that
+    are similar enough, the first shared shingle is ``listed`` in both, and in
+    the smaller one it is even among the fewer that are ``filed``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen, filed, counts, sizes = [], [], [], []
+            for text in batch.column(1).cast(pa.binary()).to_pylist():
+                shingles = shingle_hashes(text or b"", width)
+                size = len(shingles)
+                listed = size + 1 - -(-percent * size // 100) if size else 0
+                few = size + 1 - -(-2 * percent * size // (100 + percent))
+                chosen.append(shingles[np.lexsort((shingles, place[shingles % np.uint64(BUCKETS)]))[:listed]])
+                filed.append(np.arange(listed) < few)
+                counts.append(listed)
+                sizes.append(size)
+            if not counts:
+                continue
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.concatenate(chosen).view(np.int64)),
+                    pa.array(np.concatenate(filed)),
+                    pa.array(np.repeat(batch.column(0).to_numpy(), counts)),
+                    pa.array(np.repeat(batch.column(2).to_numpy(), counts)),
+                    pa.array(np.repeat(np.array(sizes, np.int64), counts)),
+                ],
+                ["shingle", "filed", "doc_id", "part", "size"],
+            )
+
+    return run
+
+
+def _crowded_pairs(members: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of ``members`` (``doc_id``, ``part``) from different
+    parts that can be similar enough; all that are, are among them."""
+    texts = documents.join(members, "doc_id").select("doc_id", "text", "part")
+    counts = texts.mapInArrow(_bucket_counts(width), "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n"))
+    buckets = counts.toPandas()  # BUCKETS rows at most
+    place = np.zeros(BUCKETS, np.uint32)
+    place[buckets["bucket"]] = buckets["n"].rank(method="dense")
+    rare = staged(
+        texts.mapInArrow(
+            _rarest_shingles(width, percent, place),
+            "shingle bigint, filed boolean, doc_id bigint, part bigint, size bigint",
+        ),
+        "rare-shingles",
+    )
+    met = (
+        rare.groupBy("shingle")
+        .agg(F.min("part").alias("lo"), F.max("part").alias("hi"), F.max("filed").alias("any_filed"))
+        .where("lo < hi AND any_filed")
+        .select("shingle")
+    )
+    rare = rare.join(met, "shingle")
+    return (
+        rare.where("filed").alias("x")
+        .join(rare.alias("y"), F.expr(
+            f"x.shingle = y.shingle AND x.part <> y.part AND 100 * x.size >= {percent} * y.size "
+            "AND (x.size < y.size OR x.size = y.size AND x.doc_id < y.doc_id)"
+        ))
+        .select(F.expr("least(x.doc_id, y.doc_id) AS a"), F.expr("greatest(x.doc_id, y.doc_id) AS b"))
+        .distinct()
+    )
+
+
 def _links(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the pairs ``(a, b)`` whose full shingle sets are similar enough."""
     pairs = staged(pairs.distinct(), "candidates")
@@ -215,13 +304,17 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5) ->
         .withColumn("part", F.coalesce("component", "doc_id"))
         .join(side["a"].withColumnRenamed("a", "doc_id"), "doc_id")
     )
-    split = grouped.groupBy("key").agg(F.min("part").alias("lo"), F.max("part").alias("hi"))
+    split = grouped.groupBy("key").agg(
+        F.min("part").alias("lo"), F.max("part").alias("hi"), (F.count("*") > CROWD).alias("crowded")
+    )
     grouped = staged(
-        grouped.join(split.where("lo < hi").select("key"), "key").select(
-            "key", "doc_id", "center", "part", "sig_a", "sketch_a", "n_a"
+        grouped.join(split.where("lo < hi").select("key", "crowded"), "key").select(
+            "key", "crowded", "doc_id", "center", "part", "sig_a", "sketch_a", "n_a"
         ),
         "split-keys",
     )
+    crowd = staged(grouped.where("crowded").select("doc_id", "part").distinct(), "crowd")
+    grouped = grouped.where("NOT crowded")
     one = grouped.select(
         "key", F.col("doc_id").alias("a"), F.col("part").alias("part_a"), "center", "sig_a", "sketch_a", "n_a"
     )
@@ -234,6 +327,9 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5) ->
         other, (one["key"] == other["key"]) & (F.col("part_a") < F.col("part_b"))
         & (F.col("a") != F.col("center")) & (F.col("b") != F.col("center")) & near,
     ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    if not crowd.isEmpty():
+        met = _crowded_pairs(crowd, documents, width, percent)
+        second = second.unionByName(met.join(side["a"], "a").join(side["b"], "b").where(near).select("a", "b"))
     links = links.unionByName(_links(second, documents, width, percent))
     groups = connected_components(links)
 

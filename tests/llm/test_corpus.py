@@ -240,7 +240,7 @@ def test_near_vectors_match_brute_force(spark):
     assert all(got[int(a)].component_id == got[int(b)].component_id for a, b in np.argwhere(links))
 
 
-def test_near_duplicates_match_brute_force(spark, texts):
+def assert_near_duplicates(spark, texts):
     def shingles(text):
         w = re.findall(r"[^\x20\x09-\x0D]+", text or "")
         return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
@@ -254,6 +254,21 @@ def test_near_duplicates_match_brute_force(spark, texts):
                 group = [low if g == high else g for g in group]
     got = {r.doc_id: (r.component_id, r.n_shingles) for r in near_duplicates(table(spark, texts)).collect()}
     assert got == {i: (group[i], len(s)) for i, s in enumerate(sets)}
+    return group
+
+
+def test_near_duplicates_match_brute_force(spark, texts):
+    assert_near_duplicates(spark, texts)
+
+
+def test_near_duplicates_among_documents_of_one_template(spark, monkeypatch):
+    monkeypatch.setattr("clicktally.llm.near_duplicates.CROWD", 3)
+    pick = random.Random(8)
+    template = words(pick, 90)
+    texts = [f"{template} {words(pick, own)}" for own in [40] * 20 + [24] * 20]
+    texts += [t.replace(t.split()[100], "changed", 1) for t in texts[::5]] + [f"{texts[3]} {words(pick, 12)}", None, "one"]
+    group = assert_near_duplicates(spark, texts)
+    assert len(set(group)) == len(texts) - 9
 
 
 def test_mix_keeps_budgets(spark):
