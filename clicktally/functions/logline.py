@@ -20,6 +20,10 @@ TAB = "\t"
 
 # Log time layout: 'yyyy-MM-dd HH:mm:ss', ASCII digits only, nothing after it.
 LOG_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# A log time whose month to second may have one digit, with 'T' or a fraction.
+LOOSE_LOG_TIME = (
+    r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[ T]([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})(?:[.][0-9]+)?\z"
+)
 # A decimal integer as the job accepts it: optional sign, ASCII digits.
 SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 # Course pages are the paths starting with this exact, case-sensitive text.
@@ -180,6 +184,13 @@ def day_of(time_compact: Column) -> Column:
     return F.substring(time_compact, 1, 8)
 
 
+def clock_seconds(time: Column) -> Column:
+    """Seconds between 1970 and a compact log time, by the log's own clock."""
+    part = lambda start, length: F.substring(time, start, length).cast("bigint")
+    date = F.make_date(*(part(*p).cast("int") for p in ((1, 4), (5, 2), (7, 2))))
+    return F.unix_date(date).cast("bigint") * 86_400 + part(9, 2) * 3_600 + part(11, 2) * 60 + part(13, 2)
+
+
 def course_row_key(day: Column, course: Column) -> Column:
     """Counter row key ``day_course`` (course in plain decimal)."""
     return F.concat(day, F.lit("_"), course.cast("string"))

@@ -261,3 +261,57 @@ def render_access_log(classified: DataFrame) -> DataFrame:
         L.TAB, F.col("ip"), wall_clock, request, F.col("status_code").cast("string"), referer
     )
     return P.well_formed(classified).select("log_file", "line_no", line.alias("line"))
+
+
+def course_traffic_changes(daily: DataFrame, days: int = 7) -> DataFrame:
+    """Each course's clicks of a day next to its average over the ``days`` before.
+
+    ``daily`` holds ``day, course_id, click_count`` and is read twice.  A course
+    has a row for each day on which, or within ``days`` after which, it was
+    clicked, up to the latest day with any click.  Every count is handed to the
+    days it matters for, so no course's days are gathered in order.
+    """
+    date = F.make_date(*(F.substring("day", *p).cast("int") for p in ((1, 4), (5, 2), (7, 2))))
+    later = daily.select("course_id", "click_count", date.alias("date"), F.explode(F.sequence(F.lit(0), F.lit(days))).alias("after"))
+    day = F.date_format(F.date_add("date", F.col("after")), "yyyyMMdd")
+    today = F.col("after") == 0
+    usual = F.col("before") / days
+    return (
+        later.select("course_id", "click_count", "after", day.alias("day"))
+        .where(F.col("day") <= daily.agg(F.max("day")).scalar())
+        .groupBy("day", "course_id")
+        .agg(
+            F.sum(F.when(today, F.col("click_count")).otherwise(0)).alias("click_count"),
+            F.sum(F.when(today, 0).otherwise(F.col("click_count"))).alias("before"),
+        )
+        .select("day", "course_id", "click_count", usual.alias("usual_clicks"), (F.col("click_count") - usual).alias("change"))
+    )
+
+
+def log_delivery_gaps(lines: DataFrame) -> DataFrame:
+    """Log files with missing lines, or with missing hourly files before them.
+
+    Lines are missing where a number from 1 to the file's greatest ``line_no``
+    has no row.  A name like ``edge-1/access.log.2026030114`` gives the server
+    and the hour; hours are missing between it and that server's file before.
+    Names of another form have no server and no hours.
+    """
+    files = lines.groupBy("log_file").agg(
+        (F.greatest(F.max("line_no"), F.lit(0)) - F.count_distinct(F.when(F.col("line_no") > 0, F.col("line_no")))).alias("missing_lines")
+    )
+    stamp = F.regexp_extract("log_file", r"(?s)^.*/access[.]log[.]([0-9]{10})\z", 1)
+    part = lambda start, length: F.substring(stamp, start, length)
+    written = F.concat(part(1, 4), F.lit("-"), part(5, 2), F.lit("-"), part(7, 2), F.lit(" "), part(9, 2), F.lit(":00:00"))
+    time = L.log_time_compact(written)
+    name_end = len("/access.log.yyyyMMddHH")
+    server = F.when(time.isNotNull(), F.expr(f"left(log_file, length(log_file) - {name_end})"))
+    named = files.select("log_file", "missing_lines", server.alias("server"), (L.clock_seconds(time) / 3600).cast("bigint").alias("hour"))
+    of_server = Window.partitionBy("server").orderBy("hour")
+    gap = F.coalesce(F.col("hour") - F.lag("hour").over(of_server) - 1, F.lit(0))
+    odd = named.where("server IS NULL").select("log_file", "server", "missing_lines", F.lit(None).cast("bigint").alias("missing_hours"))
+    return (
+        named.where("server IS NOT NULL")
+        .select("log_file", "server", "missing_lines", gap.alias("missing_hours"))
+        .unionByName(odd)
+        .where("missing_lines > 0 OR missing_hours > 0")
+    )

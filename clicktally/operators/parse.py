@@ -52,7 +52,10 @@ def classify_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     form), ``status_code`` and ``reason`` (null for a well-formed line).
     Input columns are kept, so callers carry their own ids along.
     """
-    fields = split_log_fields(lines, value_col)
+    return _classify_fields(split_log_fields(lines, value_col))
+
+
+def _classify_fields(fields: DataFrame) -> DataFrame:
     parsed = fields.withColumn("path", L.request_path(F.col("request"))).withColumns(
         {
             "_course_id": L.course_id(F.col("path")),
@@ -125,6 +128,34 @@ def quarantine_bad_lines(lines: DataFrame, id_cols=("log_file", "line_no")) -> D
     return rejected(classify_lines(lines)).select(*id_cols, "value", "reason")
 
 
+def mend_bad_lines(lines: DataFrame, id_cols=("log_file", "line_no")) -> DataFrame:
+    """Every rejected line with its ``value`` and ``reason``, and with the columns
+    of the click table where it parses once harmless faults are mended; otherwise
+    ``time`` is null.
+
+    Mended are a missing referer, spaces around the status, and a time with
+    one-digit parts, a ``T`` in the middle or a fraction of a second.
+    """
+    bad = rejected(classify_lines(lines)).select(
+        *id_cols, "value", F.col("reason").alias("fault"), "n_fields", "ip", "raw_time", "request", "status_text", "referer"
+    )
+    padded = F.regexp_replace("raw_time", L.LOOSE_LOG_TIME, "$1-0$2-0$3 0$4:0$5:0$6")
+    mended = _classify_fields(
+        bad.withColumns(
+            {
+                "n_fields": F.when(F.col("n_fields") == 4, 5).otherwise(F.col("n_fields")),
+                "referer": F.coalesce("referer", F.lit("")),
+                "status_text": F.btrim("status_text", F.lit(" ")),
+                "raw_time": F.when(
+                    F.col("raw_time").rlike(L.LOOSE_LOG_TIME), F.regexp_replace(padded, "(?<=[-: ])0([0-9]{2})", "$1")
+                ).otherwise(F.col("raw_time")),
+            }
+        )
+    )
+    click = [F.when(F.col("reason").isNull(), F.col(name)).alias(name) for name in CLICK_COLUMNS]
+    return mended.select(*id_cols, "value", F.col("fault").alias("reason"), *click)
+
+
 def course_clicks(clicks: DataFrame) -> DataFrame:
     """Clicks on course pages: course id not 0 (negative ids are kept)."""
     return clicks.where(F.col("course_id") != 0)

@@ -8,19 +8,12 @@ and the number of courses, not its requests.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktally.functions import logline as L
 
 
-def _clock_seconds(time: Column) -> Column:
-    """Seconds between 1970 and a compact log time, by the log's own clock."""
-    part = lambda start, length: F.substring(time, start, length).cast("bigint")
-    date = F.make_date(*(part(*p).cast("int") for p in ((1, 4), (5, 2), (7, 2))))
-    return F.unix_date(date).cast("bigint") * 86_400 + part(9, 2) * 3_600 + part(11, 2) * 60 + part(13, 2)
-
-
 def visits_by_source(clicks: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """One row per visit: requests of an ip with no pause above ``gap_minutes``.
 
@@ -35,7 +28,7 @@ def visits_by_source(clicks: DataFrame, gap_minutes: int = 30) -> DataFrame:
     host = L.referer_host(F.col("referer"))
     course = F.when(F.col("course_id") != 0, F.col("course_id"))
     stretches = (
-        clicks.select("ip", "time", course.alias("course"), host.alias("host"), _clock_seconds(F.col("time")).alias("at"))
+        clicks.select("ip", "time", course.alias("course"), host.alias("host"), L.clock_seconds(F.col("time")).alias("at"))
         .groupBy("ip", F.floor(F.col("at") / gap).alias("stretch"))
         .agg(
             F.min("at").alias("first"),
@@ -122,3 +115,61 @@ def search_words_per_course(course_click_days: DataFrame, names: tuple[str, ...]
         .groupBy("day", "course_id", "search_words")
         .agg(F.count(F.lit(1)).alias("click_count"))
     )
+
+
+def returning_visitors_by_source(course_clicks: DataFrame) -> DataFrame:
+    """Visitors by the site that brought them first, how many of them came back
+    on a later day, and all course clicks they made.
+
+    A visitor's source is the referring host of its first course click; if
+    several share that second, the first non-empty host in byte order.
+    """
+    host = L.referer_host(F.col("referer"))
+    visitors = (
+        course_clicks.select("ip", "time", host.alias("host"))
+        .groupBy("ip")
+        .agg(
+            F.min(F.struct("time", (F.col("host") == "").alias("no_host"), "host")).alias("start"),
+            F.max("time").alias("end"),
+            F.count(F.lit(1)).alias("clicks"),
+        )
+    )
+    came_back = L.day_of(F.col("end")) > L.day_of(F.col("start.time"))
+    return visitors.groupBy(F.col("start.host").alias("source_host")).agg(
+        F.count(F.lit(1)).alias("visitors"),
+        F.count_if(came_back).alias("returning_visitors"),
+        F.sum("clicks").alias("course_clicks"),
+    )
+
+
+def real_course_clicks(clicks: DataFrame, limit: int = 100) -> DataFrame:
+    """Each course's daily clicks, split into redelivered lines, clicks of
+    robots and real ones.
+
+    ``clicks`` is the whole click table, other pages included.  Rows with the
+    same ``log_file`` and ``line_no`` are deliveries of one request.  An ip with
+    more than ``limit`` requests on a day is a robot on that day; ``-`` and the
+    empty ip stand for unknown clients and never are.
+
+    Requests are counted per day, ip and course before the rows of an ip meet,
+    so a busy ip brings at most a row for each course.
+    """
+    requests = clicks.groupBy("log_file", "line_no", L.day_of(F.col("time")).alias("day"), "ip", "course_id").agg(
+        F.count(F.lit(1)).alias("deliveries")
+    )
+    per_course = requests.groupBy("day", "ip", "course_id").agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("deliveries").alias("deliveries")
+    )
+    of_the_day = F.sum("requests").over(Window.partitionBy("day", "ip"))
+    robot = (of_the_day > limit) & ~F.col("ip").isin("-", "")
+    return (
+        per_course.withColumn("robot", robot)
+        .where(F.col("course_id") != 0)
+        .groupBy("day", "course_id")
+        .agg(
+            F.sum("deliveries").alias("click_count"),
+            F.sum(F.col("deliveries") - F.col("requests")).alias("redelivered_clicks"),
+            F.sum(F.when(F.col("robot"), F.col("requests")).otherwise(0)).alias("robot_clicks"),
+            F.sum(F.when(F.col("robot"), 0).otherwise(F.col("requests"))).alias("real_clicks"),
+        )
+    )

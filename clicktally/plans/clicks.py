@@ -169,6 +169,20 @@ def late_landing_per_day(spark: SparkSession, folder: str) -> DataFrame:
     return M.late_landing_per_day(clicks)
 
 
+def course_traffic_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each course's clicks of a day against its average over the week before."""
+    daily = M.daily_course_clicks(_course_click_days(spark, folder))
+    # Read twice below, so the log is not parsed twice.
+    path = new_work_dir(spark, "course_traffic_changes")
+    daily.write.parquet(path)
+    return M.course_traffic_changes(spark.read.schema(daily.schema).parquet(path))
+
+
+def log_delivery_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Log files with lines that never landed, or hourly files missing before them."""
+    return M.log_delivery_gaps(_lines(spark, folder))
+
+
 def read_log_lines(
     spark: SparkSession, folder: str, since: dt.datetime = S.DEFAULT_SINCE
 ) -> DataFrame:
@@ -383,3 +397,40 @@ SELECT day, count(*) AS click_count, count(*) FILTER (WHERE lag >= 0) AS late_cl
 FROM landed GROUP BY day
 """
 )
+COURSE_TRAFFIC_CHANGES_SQL = _with_parsed(
+    """
+, daily AS (
+  SELECT strptime(day, '%Y%m%d')::DATE AS date, course_id, count(*) AS clicks FROM course_clicks GROUP BY ALL
+),
+wanted AS (
+  SELECT DISTINCT date + CAST(after AS INTEGER) AS date, course_id FROM daily, range(8) AS r(after)
+  WHERE date + CAST(after AS INTEGER) <= (SELECT max(date) FROM daily)
+),
+compared AS (
+  SELECT w.date, w.course_id, coalesce(sum(d.clicks) FILTER (WHERE d.date = w.date), 0) AS today,
+         coalesce(sum(d.clicks) FILTER (WHERE d.date < w.date), 0) AS before
+  FROM wanted w JOIN daily d ON d.course_id = w.course_id AND d.date BETWEEN w.date - 7 AND w.date GROUP BY ALL
+)
+SELECT strftime(date, '%Y%m%d') AS day, course_id, CAST(today AS BIGINT) AS click_count,
+       before / 7 AS usual_clicks, today - before / 7 AS change
+FROM compared
+"""
+)
+LOG_DELIVERY_GAPS_SQL = r"""
+WITH files AS (
+  SELECT log_file, greatest(max(line_no), 0) - count(DISTINCT line_no) FILTER (WHERE line_no >= 1) AS missing_lines,
+         CASE WHEN regexp_full_match(log_file, '.*/access[.]log[.][0-9]{10}', 's')
+              THEN try_strptime(right(log_file, 10), '%Y%m%d%H') END AS hour
+  FROM access_log GROUP BY log_file
+),
+named AS (
+  SELECT *, CASE WHEN hour IS NOT NULL THEN left(log_file, length(log_file) - 22) END AS server FROM files
+),
+gaps AS (
+  SELECT log_file, server, missing_lines,
+         CASE WHEN server IS NOT NULL THEN coalesce(
+           date_diff('hour', lag(hour) OVER (PARTITION BY server ORDER BY hour), hour) - 1, 0) END AS missing_hours
+  FROM named
+)
+SELECT * FROM gaps WHERE missing_lines > 0 OR missing_hours > 0
+"""

@@ -145,18 +145,24 @@ def backfill_click_counters(spark: SparkSession, folder: str) -> DataFrame:
     return read_counter_tables(spark, warehouse)
 
 
-def run_increment(spark: SparkSession, store: str, clicks: DataFrame, version: int | None = None) -> None:
+def run_increment(
+    spark: SparkSession,
+    store: str,
+    clicks: DataFrame,
+    version: int | None = None,
+    batch: tuple[str, int] | None = None,
+) -> None:
     """Add ``clicks`` (``table_name, row_key, click_count``) onto the counter
     tables in ``store``; lookups see the new totals from then on.
 
     Only the days with new clicks are read and written.  Adding the same clicks
-    again counts them again.
+    again counts them again, unless ``batch`` names them (see ``counter_store.update``).
     """
     clicks = clicks.persist()
     try:
         days = {r.day for r in clicks.select(F.substring("row_key", 1, 8).alias("day")).distinct().collect()}
         now = version or int(time.time() * 1000)
-        CS.update(spark, store, lambda cells: K.clicks_added(cells, clicks, now), days.__contains__)
+        CS.update(spark, store, lambda cells: K.clicks_added(cells, clicks, now), days.__contains__, batch)
     finally:
         clicks.unpersist()
 
@@ -273,6 +279,32 @@ def repair_counter_tables(spark: SparkSession, folder: str) -> DataFrame:
     return _totals(spark, store)
 
 
+def run_recovery(
+    spark: SparkSession, store: str, lines: DataFrame, out_dir: str, delivery: str = "recovered-lines", number: int = 0
+) -> DataFrame:
+    """Recover the rejected ``lines`` whose fault is harmless and add their course
+    clicks to both counter tables of ``store``.  Returns the recovered lines.
+
+    ``<out_dir>/recovered=true`` gets the recovered lines and ``recovered=false``
+    the new quarantine.  ``delivery`` and ``number`` name these lines: the store
+    notes them together with the new totals, so a rerun adds nothing twice.
+    """
+    mended = P.mend_bad_lines(lines).withColumn("recovered", F.col("time").isNotNull())
+    mended.write.partitionBy("recovered").parquet(out_dir)
+    clicks = spark.read.schema(mended.schema).parquet(out_dir).where("recovered")
+    days = P.with_day_and_host(P.course_clicks(clicks))
+    run_increment(spark, store, K.course_deltas(days).unionByName(K.search_deltas(days)), batch=(delivery, number))
+    return clicks
+
+
+def recover_quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected lines that parse once harmless faults are mended; their clicks
+    are added to the counter tables."""
+    store, out_dir = _store(spark, folder, "recover_quarantined_lines"), new_work_dir(spark, "recovered_lines")
+    recovered = run_recovery(spark, store, read_table(spark, folder, "access_log"), out_dir)
+    return recovered.select("log_file", "line_no", "reason", *P.CLICK_COLUMNS)
+
+
 def decode_counter_cells(spark: SparkSession, folder: str) -> DataFrame:
     """The stored counters as typed totals per day, host and course."""
     return K.decode_counter_cells(read_table(spark, folder, "counter_cells"))
@@ -454,3 +486,28 @@ SELECT table_name, row_key, click_count FROM decoded
 WHERE (day IS NULL OR day < '20260301') AND click_count IS NOT NULL
 """
 )
+
+# The rejected lines are written anew without their harmless faults and parsed a
+# second time, with the first reason in place of landed_at and chr(1) for an
+# empty referer, which would otherwise be cut off as a trailing field.
+RECOVER_QUARANTINED_LINES_SQL = f"""
+WITH {PARSED_LINES_SQL.strip()},
+loose AS (
+  SELECT *, regexp_extract(raw_time,
+    '^([0-9]{{4}})-([0-9]{{1,2}})-([0-9]{{1,2}})[ T]([0-9]{{1,2}}):([0-9]{{1,2}}):([0-9]{{1,2}})([.][0-9]+)?$',
+    ['y', 'mo', 'd', 'h', 'mi', 's']) AS t
+  FROM classified WHERE reason IS NOT NULL AND n_fields >= 4
+),
+mended AS (
+  SELECT log_file, line_no, reason AS landed_at,
+         ip || chr(9) || CASE WHEN t.y <> '' THEN t.y || '-' || lpad(t.mo, 2, '0') || '-' || lpad(t.d, 2, '0') || ' '
+           || lpad(t.h, 2, '0') || ':' || lpad(t.mi, 2, '0') || ':' || lpad(t.s, 2, '0') ELSE raw_time END
+         || chr(9) || request || chr(9) || trim(status_text, ' ') || chr(9)
+         || CASE WHEN coalesce(referer, '') = '' THEN chr(1) ELSE referer END AS value
+  FROM loose
+)
+SELECT log_file, line_no, landed_at AS reason, ip, "time", course_id, status_code,
+       CASE WHEN referer = chr(1) THEN '' ELSE referer END AS referer
+FROM (WITH {PARSED_LINES_SQL.strip().replace("FROM access_log", "FROM mended")}
+      SELECT * FROM classified WHERE reason IS NULL)
+"""

@@ -30,6 +30,17 @@ def search_words_per_course(spark: SparkSession, folder: str) -> DataFrame:
     return V.search_words_per_course(M.course_click_days(read_table(spark, folder, "access_log")))
 
 
+def returning_visitors_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Visitors, those who came back on a later day, and their course clicks,
+    by the site that brought each visitor first."""
+    return V.returning_visitors_by_source(P.course_clicks(P.parse_click_log(read_table(spark, folder, "access_log"))))
+
+
+def real_course_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily clicks of each course without redelivered lines and robots."""
+    return V.real_course_clicks(P.parse_click_log(read_table(spark, folder, "access_log")))
+
+
 VISITS_BY_SOURCE_SQL = f"""
 WITH {PARSED_LINES_SQL.strip()},
 timed AS (
@@ -82,3 +93,37 @@ words AS (
 )
 SELECT day, course_id, search_words, count(*) AS click_count FROM words WHERE search_words <> '' GROUP BY ALL
 """
+
+RETURNING_VISITORS_BY_SOURCE_SQL = f"""
+WITH {PARSED_LINES_SQL.strip()},
+ordered AS (
+  SELECT ip, day, host, min("time") OVER (PARTITION BY ip) = "time" AS earliest,
+         min(day) OVER (PARTITION BY ip) AS first_day
+  FROM course_clicks
+),
+seen AS (
+  SELECT ip, coalesce(min(host) FILTER (WHERE earliest AND host <> ''), '') AS source_host,
+         bool_or(day > first_day) AS came_back, count(*) AS clicks
+  FROM ordered GROUP BY ip
+)
+SELECT source_host, count(*) AS visitors, count(*) FILTER (WHERE came_back) AS returning_visitors,
+       CAST(sum(clicks) AS BIGINT) AS course_clicks
+FROM seen GROUP BY source_host
+"""
+
+REAL_COURSE_CLICKS_SQL = f"""
+WITH {PARSED_LINES_SQL.strip()},
+robots AS (
+  SELECT ip, substr("time", 1, 8) AS day FROM clicks WHERE ip NOT IN ('-', '')
+  GROUP BY ALL HAVING count(DISTINCT (log_file, line_no)) > 100
+),
+marked AS (
+  SELECT day, course_id, (ip, day) IN (SELECT (ip, day) FROM robots) AS robot,
+         row_number() OVER (PARTITION BY log_file, line_no) > 1 AS again
+  FROM course_clicks
+)
+SELECT day, course_id, count(*) AS click_count, count(*) FILTER (WHERE again) AS redelivered_clicks,
+       count(*) FILTER (WHERE robot AND NOT again) AS robot_clicks,
+       count(*) FILTER (WHERE NOT robot AND NOT again) AS real_clicks
+FROM marked GROUP BY day, course_id
+"""

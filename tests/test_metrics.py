@@ -78,3 +78,33 @@ def test_late_landing_boundaries(spark):
     clicks = P.with_day_and_host(P.course_clicks(P.parse_click_log(lines, ("log_file", "line_no", "landed_at"))))
     got = [tuple(r) for r in M.late_landing_per_day(clicks).collect()]
     assert got == [("20340509", 3, 2, 53)]
+
+
+def test_traffic_changes_across_a_year_end(spark):
+    rows = [("20271230", 8, 7), ("20280102", 8, 14), ("20280108", 9, 1)]
+    daily = spark.createDataFrame(rows, "day string, course_id int, click_count bigint")
+    got = {(r.day, r.course_id): (r.click_count, r.usual_clicks, r.change) for r in M.course_traffic_changes(daily).collect()}
+    assert got == {
+        ("20271230", 8): (7, 0, 7), ("20271231", 8): (0, 1, -1), ("20280101", 8): (0, 1, -1), ("20280102", 8): (14, 1, 13),
+        **{(f"2028010{d}", 8): (0, 3, -3) for d in (3, 4, 5, 6)}, ("20280107", 8): (0, 2, -2), ("20280108", 8): (0, 2, -2),
+        ("20280108", 9): (1, 0, 1),
+    }
+
+
+def test_delivery_gaps(spark):
+    files = {
+        "s/access.log.2024022822": [1, 2, 2, 3],
+        "s/access.log.2024022901": [1, 4],
+        "s/access.log.2024022902": [2],
+        "s/access.log.2024022903": [1],
+        "t/access.log.2024022909": [1],
+        "s/access.log.2024023001": [1, 3],
+        "s/access.log.2024022924": [1],
+    }
+    rows = [(name, n) for name, numbers in files.items() for n in numbers]
+    got = M.log_delivery_gaps(spark.createDataFrame(rows, "log_file string, line_no bigint"))
+    assert {(r.log_file, r.server, r.missing_lines, r.missing_hours) for r in got.collect()} == {
+        ("s/access.log.2024022901", "s", 2, 2),
+        ("s/access.log.2024022902", "s", 1, 0),
+        ("s/access.log.2024023001", None, 1, None),
+    }

@@ -88,3 +88,31 @@ def test_repair_keeps_older_totals_and_recounts_the_rest(spark, tmp_path):
         assert [r.row_key for r in K.not_counter_keys(totals).collect()] == ["20240229_6"]
     probes = spark.createDataFrame([(1, C.COURSE_TABLE, "20240301_5"), (2, C.COURSE_TABLE, "20240302_8")], "probe_id bigint, table_name string, row_key string")
     assert {r.probe_id: r.click_count for r in K.lookup_counts(probes, cells, C.COURSE_TABLE).collect()} == {1: 1, 2: 0}
+
+
+def test_returning_visitors(spark):
+    lines = log(
+        spark,
+        ("a", "2024-02-29 10:00:00", "/", "https://first.example/x"),
+        ("a", "2024-02-29 11:00:00", "/class/5.html", "-"),
+        ("a", "2024-02-29 11:00:00", "/class/6.html", "https://z.example/x"),
+        ("a", "2024-03-01 09:00:00", "/class/6.html", "https://b.example/x"),
+        ("b", "2024-03-01 09:00:00", "/class/6.html", "https://z.example/x"),
+        ("b", "2024-03-02 09:00:00", "/", "-"),
+        ("", "2024-03-02 09:00:00", "/class/6.html", "-"),
+    )
+    got = V.returning_visitors_by_source(P.course_clicks(P.parse_click_log(lines)))
+    assert {tuple(r) for r in got.collect()} == {("z.example", 2, 1, 4), ("", 1, 0, 1)}
+
+
+def test_robots_and_redelivered_lines_are_no_real_clicks(spark):
+    lines = log(
+        spark,
+        *[("busy", "2024-03-01 09:00:00", path, "-") for path in ("/class/5.html", "/class/5.html", "/")],
+        ("busy", "2024-03-02 09:00:00", "/class/5.html", "-"),
+        *[("-", "2024-03-01 09:00:00", "/class/5.html", "-")] * 3,
+        *[("calm", "2024-03-01 09:00:00", "/class/5.html", "-")] * 2,
+    )
+    again = lines.where("line_no IN (0, 2, 8)")
+    got = V.real_course_clicks(P.parse_click_log(lines.unionByName(again).unionByName(again)), limit=2)
+    assert {tuple(r) for r in got.collect()} == {("20240301", 5, 11, 4, 2, 5), ("20240302", 5, 1, 0, 0, 1)}
