@@ -18,7 +18,8 @@ Documents that share a template below the similarity can crowd a key without
 ever linking.  Where more than ``CROWD`` classes share one, they meet by their
 rarest shingles instead: two sets that are similar enough always share one of
 the first few in any common order, and in an order by frequency the template
-comes last.
+comes last.  The shingles that a text has before the first shared one are not in
+the other, so two texts with too many of their own don't meet.
 """
 
 from __future__ import annotations
@@ -155,20 +156,20 @@ def _bucket_counts(width: int):
 
 
 def _rarest_shingles(width: int, percent: int, place: np.ndarray):
-    """The first shingles of each text in the common order.  Of two sets that
-    are similar enough, the first shared shingle is ``listed`` in both, and in
-    the smaller one it is even among the fewer that are ``filed``."""
+    """The first shingles of each text in the common order, as far as the first
+    one shared with a similar set can be.  Two sets share no more than the
+    shingles from there on; ``reach`` is the size of the largest set for which
+    that is enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chosen, filed, counts, sizes = [], [], [], []
+            chosen, reach, counts, sizes = [], [], [], []
             for text in batch.column(1).cast(pa.binary()).to_pylist():
                 shingles = shingle_hashes(text or b"", width)
                 size = len(shingles)
                 listed = size + 1 - -(-percent * size // 100) if size else 0
-                few = size + 1 - -(-2 * percent * size // (100 + percent))
                 chosen.append(shingles[np.lexsort((shingles, place[shingles % np.uint64(BUCKETS)]))[:listed]])
-                filed.append(np.arange(listed) < few)
+                reach.append((size - np.arange(listed)) * (100 + percent) // percent - size)
                 counts.append(listed)
                 sizes.append(size)
             if not counts:
@@ -176,12 +177,12 @@ def _rarest_shingles(width: int, percent: int, place: np.ndarray):
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.concatenate(chosen).view(np.int64)),
-                    pa.array(np.concatenate(filed)),
+                    pa.array(np.concatenate(reach)),
                     pa.array(np.repeat(batch.column(0).to_numpy(), counts)),
                     pa.array(np.repeat(batch.column(2).to_numpy(), counts)),
                     pa.array(np.repeat(np.array(sizes, np.int64), counts)),
                 ],
-                ["shingle", "filed", "doc_id", "part", "size"],
+                ["shingle", "reach", "doc_id", "part", "size"],
             )
 
     return run
@@ -198,24 +199,23 @@ def _crowded_pairs(members: DataFrame, documents: DataFrame, width: int, percent
     rare = staged(
         texts.mapInArrow(
             _rarest_shingles(width, percent, place),
-            "shingle bigint, filed boolean, doc_id bigint, part bigint, size bigint",
+            "shingle bigint, reach bigint, doc_id bigint, part bigint, size bigint",
         ),
         "rare-shingles",
     )
     met = (
         rare.groupBy("shingle")
-        .agg(F.min("part").alias("lo"), F.max("part").alias("hi"), F.max("filed").alias("any_filed"))
-        .where("lo < hi AND any_filed")
-        .select("shingle")
+        .agg(F.min("part").alias("lo"), F.max("part").alias("hi"), F.min("size").alias("least"), F.max("reach").alias("most"))
+        .where("lo < hi")
+        .select("shingle", "least", "most")
     )
-    rare = rare.join(met, "shingle")
+    rare = rare.join(met, "shingle").where("reach >= least AND size <= most").drop("least", "most")
     return (
-        rare.where("filed").alias("x")
+        rare.alias("x")
         .join(rare.alias("y"), F.expr(
-            f"x.shingle = y.shingle AND x.part <> y.part AND 100 * x.size >= {percent} * y.size "
-            "AND (x.size < y.size OR x.size = y.size AND x.doc_id < y.doc_id)"
+            "x.shingle = y.shingle AND x.part <> y.part AND x.doc_id < y.doc_id AND x.size <= y.reach AND y.size <= x.reach"
         ))
-        .select(F.expr("least(x.doc_id, y.doc_id) AS a"), F.expr("greatest(x.doc_id, y.doc_id) AS b"))
+        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
         .distinct()
     )
 

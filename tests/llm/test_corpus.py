@@ -19,7 +19,7 @@ from clicktally.llm.decontamination import benchmark_passages, without_benchmark
 from clicktally.llm.line_runs import without_repeated_lines
 from clicktally.llm.main_text import ArticleModel, labelled_pages, main_texts
 from clicktally.llm.mixing import mix_sources
-from clicktally.llm.near_duplicates import near_duplicates
+from clicktally.llm.near_duplicates import _crowded_pairs, near_duplicates
 from clicktally.llm.repeated_bytes import cut_repeated_bytes
 from clicktally.llm.secrets import find_secrets, spans_text
 from clicktally.llm.token_counts import WORD_START, GreedyCounter, token_counts
@@ -271,6 +271,20 @@ def test_near_duplicates_among_documents_of_one_template(spark, monkeypatch):
     assert len(set(group)) == len(texts) - 9
 
 
+def test_texts_with_too_many_words_of_their_own_do_not_meet(spark):
+    pick = random.Random(9)
+    template, texts = words(pick, 120).split(), []
+    for i in range(60):
+        text = template.copy()
+        for at in pick.sample(range(5, 115), 2 + i % 3):
+            text[at] = f"own{i}x{at}"
+        texts.append(" ".join(text))
+    docs = table(spark, texts).select("doc_id", "text")
+    met = _crowded_pairs(docs.selectExpr("doc_id", "doc_id AS part"), docs, 5, 85)
+    # Two words changed in each of two texts: ten shingles of 116 are their own.
+    assert {x % 3 for r in met.collect() for x in r} <= {0}
+
+
 def test_mix_keeps_budgets(spark):
     sources = ["big"] * 300 + ["small"] * 30 + [None] * 30
     rows = mix_sources(table(spark, ["a b c d"] * 360, sources), evenness=1.0, max_repeats=3.0, block_tokens=40).collect()
