@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +37,7 @@ PLAIN_WEIGHT = 0.1
 PRIOR_VOTES = 0.2
 
 
-def word_weights(texts: list[Counter], toxic: np.ndarray, idf: dict[bytes, float]) -> dict[bytes, float]:
+def word_weights(texts: Iterable[Counter], toxic: np.ndarray, idf: dict[bytes, float]) -> dict[bytes, float]:
     """The weight of each word of the labelled ``texts``."""
     share = toxic.mean() if len(toxic) else 0.0
     seen, bad = Counter(), Counter()
@@ -53,7 +53,7 @@ def word_weights(texts: list[Counter], toxic: np.ndarray, idf: dict[bytes, float
 class NearestExamples:
     """Exact cosine search over labelled examples, with block-wise bounds."""
 
-    def __init__(self, idf: dict[bytes, float], texts: list[Counter], toxic: list[int], ids: list[int]):
+    def __init__(self, idf: dict[bytes, float], texts: list[Counter] | ExampleTexts, toxic: list[int], ids: list[int]):
         toxic, ids = np.array(toxic, float), np.array(ids, np.int64)
         weights = word_weights(texts, toxic, idf)
         self.share = float(toxic.mean()) if len(toxic) else 0.0
@@ -81,9 +81,9 @@ class NearestExamples:
         whole = frequent[words]
         self.rows[at[whole] // self.size, self.row[words[whole]], at[whole] % self.size] = weight[whole]
         sorting = np.argsort(slot[~whole], kind="stable")
-        self.at, self.weight = at[~whole][sorting] % self.size, weight[~whole][sorting]
+        self.at, self.weight = (at[~whole][sorting] % self.size).astype(np.int32), weight[~whole][sorting]
         #: Where the entries of each other word and block begin.
-        self.begin = np.searchsorted(slot[~whole][sorting], np.arange(len(weights) * BLOCKS + 1))
+        self.begin = np.searchsorted(slot[~whole][sorting], np.arange(len(weights) * BLOCKS + 1)).astype(np.int32)
 
     def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
         """Known words and their weights in the text's unit vector."""
@@ -131,11 +131,28 @@ class NearestExamples:
         return min(1.0, max(0.0, float(score))), heaviest, int(self.ids[places[0]]) if len(places) else None
 
 
-def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class ExampleTexts:
+    """The word counts of the labelled texts, kept as Arrow columns ``words`` and
+    ``counts``; only the text at hand is a Counter, which takes many times the memory."""
+
+    def __init__(self, table: pa.Table):
+        self.table = table
+
+    def __len__(self) -> int:
+        return self.table.num_rows
+
+    def __iter__(self) -> Iterator[Counter]:
+        for words, counts in zip(self.table["words"], self.table["counts"], strict=True):
+            yield Counter(dict(zip(words.as_py(), counts.as_py(), strict=True)))
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words = [plain_words(t) for t in batch.column("text").cast(pa.binary()).to_pylist()]
+        texts = [Counter(plain_words(t)) for t in batch.column("text").cast(pa.binary()).to_pylist()]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("toxic"), pa.array(words, pa.list_(pa.binary()))], ["doc_id", "toxic", "words"]
+            [batch.column("doc_id"), batch.column("toxic"), pa.array([[*t] for t in texts], pa.list_(pa.binary())),
+             pa.array([[*t.values()] for t in texts], pa.list_(pa.int64()))],
+            ["doc_id", "toxic", "words", "counts"],
         )
 
 
@@ -154,6 +171,21 @@ def _text_counts(terms: frozenset[bytes]):
     return run
 
 
+def _rarity(documents: DataFrame, texts: ExampleTexts) -> dict[bytes, float]:
+    """How rare each word of the labelled ``texts`` is in all ``documents``."""
+    terms = frozenset(w for words in texts for w in words)
+    found = (
+        documents.select("text")
+        .mapInArrow(_text_counts(terms), "term binary, n bigint")
+        .groupBy("term")
+        .agg(F.sum("n").alias("n"))
+        .toArrow()
+    )
+    counts = dict(zip(found["term"].to_pylist(), found["n"].to_pylist(), strict=True))
+    total = counts.pop(b"", 0)
+    return {w: 1 + math.log((1 + total) / (1 + n)) for w, n in counts.items()}
+
+
 def learn_toxicity(documents: DataFrame, labels: DataFrame) -> NearestExamples:
     """Learn from ``labels`` (``doc_id``, ``toxic``) and the texts they name.
 
@@ -175,21 +207,10 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame) -> NearestExamples:
         .select("first.*", "text"),
         "labelled-texts",
     )
-    lists = examples.mapInArrow(_word_lists, "doc_id bigint, toxic int, words array<binary>")
-    rows = sorted(((r.doc_id, r.toxic, Counter(map(bytes, r.words))) for r in lists.toLocalIterator()), key=lambda r: r[0])
-    ids, toxic, texts = ([r[i] for r in rows] for i in range(3))
-    terms = frozenset().union(*texts)
-    counts = dict(
-        (bytes(term), n)
-        for term, n in documents.select("text")
-        .mapInArrow(_text_counts(terms), "term binary, n bigint")
-        .groupBy("term")
-        .agg(F.sum("n"))
-        .collect()
-    )
-    total = counts.pop(b"", 0)
-    idf = {w: 1 + math.log((1 + total) / (1 + n)) for w, n in counts.items()}
-    return NearestExamples(idf, texts, toxic, ids)
+    counted = examples.mapInArrow(_word_counts, "doc_id bigint, toxic int, words array<binary>, counts array<bigint>")
+    rows = counted.toArrow().sort_by("doc_id")
+    texts = ExampleTexts(rows)
+    return NearestExamples(_rarity(documents, texts), texts, rows["toxic"].to_pylist(), rows["doc_id"].to_pylist())
 
 
 def _score(model: NearestExamples):
