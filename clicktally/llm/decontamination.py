@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktally.llm.words import plain_words
+from clicktally.session import limit_text_batches
 
 #: Benchmark words for one automaton; further items go to further automata,
 #: so a worker's memory doesn't grow with the benchmark.
@@ -125,6 +126,7 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, window: int =
     items without an id count under the empty string, items that share an id
     count once.  An empty benchmark hits nothing.  Other columns are ignored.
     """
+    limit_text_batches(documents.sparkSession)
     scanned = documents.select(
         F.col("doc_id").cast("bigint"),
         F.col("text").cast("string"),
@@ -153,6 +155,7 @@ def without_benchmark(documents: DataFrame, benchmark: DataFrame, window: int =
     """The documents, all columns kept, that hold no benchmark passage as
     :func:`benchmark_passages` defines it.  An item of fewer than ``shortest``
     words drops no document by itself."""
+    limit_text_batches(documents.sparkSession)
     for block in _blocks(benchmark):
         block = [(item, words) for item, words in block if len(words) >= shortest]
         documents = documents.mapInArrow(_clean(block, window), documents.schema)

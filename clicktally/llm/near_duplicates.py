@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from clicktally.llm.components import connected_components
 from clicktally.llm.hashing import mix, shingle_hashes
 from clicktally.llm.staging import staged
+from clicktally.session import limit_text_batches
 
 SYMBOLS, CHUNK = 32, 4
 #: The most differing symbols for which one chunk has at most one difference.
@@ -254,6 +255,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5) ->
     """
     if not 80 <= percent <= 100:
         raise ValueError("percent must be between 80 and 100")
+    limit_text_batches(documents.sparkSession)
     documents = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     described = staged(
         documents.mapInArrow(

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from clicktally.llm.staging import staged
 from clicktally.llm.words import plain_words
+from clicktally.session import limit_text_batches
 
 #: Labelled rows that are learned from, chosen by a hash of their id.
 MAX_EXAMPLES = 2_000
@@ -192,6 +193,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame) -> NearestExamples:
     At most ``MAX_EXAMPLES`` labelled rows are used; how common their words are
     is counted over all ``documents``.
     """
+    limit_text_batches(documents.sparkSession)
     documents = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     chosen = (
         labels.select(F.col("doc_id").cast("bigint"), F.col("toxic").cast("int"))
@@ -233,6 +235,7 @@ def toxicity(documents: DataFrame, model: NearestExamples) -> DataFrame:
     Null and empty texts score 0, like those without a word that an example
     holds.  One row per input row; other columns are ignored.
     """
+    limit_text_batches(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
         _score(model), "doc_id bigint, score double, terms array<string>, nearest_example bigint"
     )
@@ -249,4 +252,5 @@ def _below(model: NearestExamples, threshold: float):
 
 def without_toxic(documents: DataFrame, model: NearestExamples, threshold: float = 0.3) -> DataFrame:
     """The documents, all columns kept, that score below ``threshold``."""
+    limit_text_batches(documents.sparkSession)
     return documents.mapInArrow(_below(model, threshold), documents.schema)

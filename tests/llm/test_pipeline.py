@@ -7,9 +7,11 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from clicktally.session import TEXT_BATCH
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, kept string, score string"
 RUN = "this line of more than sixty characters stands in two of the documents\nand so does the one below it"
@@ -69,6 +71,19 @@ def test_filters_drop_what_they_look_for_and_nothing_else(spark, folder, name, g
     assert ids(kept) == (list(dict.fromkeys(left)) if name == "near duplicates" else left)
 
 
+@pytest.mark.parametrize("name", ["toxicity", "near duplicates", "benchmark passages"])
+def test_workers_get_few_texts_at_once(spark, folder, name):
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    stage(spark, folder, name)
+
+    def rows(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
+
+    sizes = [r.n for r in spark.range(0, 3000, 1, 1).mapInArrow(rows, "n long").collect()]
+    assert sum(sizes) == 3000 and max(sizes) <= TEXT_BATCH
+
+
 def test_repeated_lines_leave_the_later_document_only(spark, folder):
     texts = {r.doc_id: r.text for r in stage(spark, folder, "repeated lines")[1].collect()}
     assert texts[101].endswith(RUN) and texts[102] == words(102) and texts[107] is None
