op8_near_vectors: sum up each vector's length once, not once per component

Symptom: bringing 51,282 vectors of 64 components to length 1 took as much CPU as comparing them all.
Evidence: the stage spent 16 s of JVM CPU; its plan had the sum of squares and the largest component inside the function that divides a single component, so both were worked out again for each of the 64.
Fix: gather the number first with aggregate() and divide in its finishing step, where only the value is used; every operation and its order stay, so the vectors are the same to the last bit.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 223 -> 186 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 3828 -> 2599 s, shuffle 38.59 -> 38.59 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 76 -> 81 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 170 -> 173 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -13,10 +13,11 @@ task's work.  It reports link counts and a spanning forest, never all pairs.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktally.llm.components import connected_components
@@ -117,6 +118,27 @@ def _compare(cosine: float):
     return run
 
 
+def _divided(vector: str, merge: Callable, divisor: Callable) -> Column:
+    """The ``vector`` divided by a number that ``merge`` gathers from its components.
+
+    Spark evaluates whatever stands in a lambda once per component, so the
+    number is gathered first and only its value gets there.
+    """
+    divide = lambda gathered: F.transform(vector, lambda x: x / divisor(gathered))
+    return F.aggregate(vector, F.lit(0.0), merge, divide)
+
+
+def unit_vectors(rows: DataFrame) -> DataFrame:
+    """Every usable vector ``v`` at length 1: ``vec_id``, ``dimension``, ``unit``."""
+    largest = F.array_max(F.transform("v", F.abs))
+    usable = F.col("vec_id").isNotNull() & F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & (largest > 0)
+    scaled = rows.where(usable).dropDuplicates(["vec_id"]).withColumn(
+        "v", _divided("v", lambda most, x: F.greatest(most, F.abs(x)), lambda most: most)
+    )
+    unit = _divided("v", lambda total, x: total + x * x, F.sqrt)
+    return scaled.select("vec_id", F.size("v").alias("dimension"), unit.alias("unit"))
+
+
 def near_vectors(embeddings: DataFrame, cosine: float = 0.95) -> DataFrame:
     """Link all vectors with at least this ``cosine``, in double precision.
 
@@ -128,14 +150,7 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.95) -> DataFrame:
     rows share one result; other columns are ignored.
     """
     rows = embeddings.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>").alias("v"))
-    largest = F.array_max(F.transform("v", F.abs))
-    usable = F.col("vec_id").isNotNull() & F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & (largest > 0)
-    scaled = rows.where(usable).dropDuplicates(["vec_id"]).withColumn("v", F.transform("v", lambda x: x / largest))
-    length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
-    units = staged(
-        scaled.select("vec_id", F.size("v").alias("dimension"), F.transform("v", lambda x: x / length).alias("unit")),
-        "unit-vectors",
-    )
+    units = staged(unit_vectors(rows), "unit-vectors")
     parts = -(-units.count() // GROUP) or 1
     part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
     dealt = units.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))

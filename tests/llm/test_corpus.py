@@ -14,7 +14,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from clicktally.llm.cover_tree import near_vectors
+from clicktally.llm.cover_tree import near_vectors, unit_vectors
 from clicktally.llm.decontamination import benchmark_passages, without_benchmark
 from clicktally.llm.line_runs import without_repeated_lines
 from clicktally.llm.main_text import ArticleModel, labelled_pages, main_texts
@@ -240,6 +240,24 @@ def test_near_vectors_match_brute_force(spark):
     assert all(got[int(a)].component_id == got[int(b)].component_id for a, b in np.argwhere(links))
 
 
+def test_vectors_that_link_with_nothing_keep_their_rows(spark):
+    a, b = [3.0, 4.0], [3.0, 4.1]
+    odd = [(5, []), (6, [float("inf"), 1.0]), (7, [3.0, 4.0, 0.0]), (None, a), (None, None)]
+    rows = [(2, a), (2, a), (1, b), (3, [-3.0, -4.0]), *odd]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    alone = [(i, 0, i, True) for i in (3, 5, 6, 7, None, None)]
+    assert Counter(map(tuple, got)) == Counter([(1, 1, 1, True), (2, 1, 1, False), (2, 1, 1, False), *alone])
+    assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
+
+
+def test_the_length_of_a_vector_is_not_summed_up_for_each_component(spark):
+    units = unit_vectors(spark.createDataFrame([(1, [3.0, -4.0])], "vec_id long, v array<double>"))
+    assert [tuple(r) for r in units.collect()] == [(1, 2, [0.6, -0.8])]
+    plan = units._jdf.queryExecution().optimizedPlan().toString()
+    # Within the division of a component only gathered values may stand.
+    assert set(re.findall(r" / (?:SQRT\()?(\w+)", plan)) == {"lambda"}
+
+
 def assert_near_duplicates(spark, texts):
     def shingles(text):
         w = re.findall(r"[^\x20\x09-\x0D]+", text or "")
