visits_by_source: shuffle the time of a request once, as a number

Symptom: the visits report shuffled 220 MB for 37 MB of log lines.
Evidence: both shuffles (114 and 106 MB) carried the same two times up to five times over: as text, as seconds and as the number of their half hour; few requests share a half hour, so the rows hardly get fewer on the way.
Fix: keep the first and last second of a stretch only, as numbers, order the stretches of an ip by them, and write the 14-digit times once the visits are known; the steps and the grouping stay, so a busy ip brings as many rows as before.
Effect: at 1 GB of input CPU 550 -> 618 s, shuffle 2.14 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 2757 -> 2405 s, shuffle 12.58 -> 8.15 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 2.16 GB, longest task 44 -> 49 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 795 -> 452 s, shuffle 2.14 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 34 -> 20 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -191,6 +191,17 @@ def clock_seconds(time: Column) -> Column:
     return F.unix_date(date).cast("bigint") * 86_400 + part(9, 2) * 3_600 + part(11, 2) * 60 + part(13, 2)
 
 
+def compact_time(clock_seconds: Column) -> Column:
+    """The compact log time that :func:`clock_seconds` made the number of."""
+    date = F.date_from_unix_date(F.floor(clock_seconds / 86_400).cast("int"))
+    second = F.pmod(clock_seconds, F.lit(86_400))
+    parts = (F.year(date), F.month(date), F.day(date), F.floor(second / 3_600), F.floor(second / 60) % 60, second % 60)
+    digits = F.lit(0).cast("bigint")
+    for part in parts:
+        digits = digits * 100 + part
+    return F.lpad(digits.cast("string"), 14, "0")
+
+
 def course_row_key(day: Column, course: Column) -> Column:
     """Counter row key ``day_course`` (course in plain decimal)."""
     return F.concat(day, F.lit("_"), course.cast("string"))

@@ -23,43 +23,45 @@ def visits_by_source(clicks: DataFrame, gap_minutes: int = 30) -> DataFrame:
     Requests within one stretch of ``gap_minutes`` on the clock always belong
     to the same visit, so they are combined first and only the stretches of an
     ip are put in order.
+
+    Times are numbers until the visits are known, and each is kept once, as
+    these rows are shuffled twice.
     """
     gap = gap_minutes * 60
     host = L.referer_host(F.col("referer"))
     course = F.when(F.col("course_id") != 0, F.col("course_id"))
     stretches = (
-        clicks.select("ip", "time", course.alias("course"), host.alias("host"), L.clock_seconds(F.col("time")).alias("at"))
+        clicks.select("ip", course.alias("course"), host.alias("host"), L.clock_seconds(F.col("time")).alias("at"))
         .groupBy("ip", F.floor(F.col("at") / gap).alias("stretch"))
         .agg(
-            F.min("at").alias("first"),
+            F.min(F.struct("at", (F.col("host") == "").alias("no_host"), "host")).alias("start"),
             F.max("at").alias("last"),
-            F.min(F.struct("time", (F.col("host") == "").alias("no_host"), "host")).alias("start"),
-            F.max("time").alias("end"),
             F.count(F.lit(1)).alias("requests"),
             F.count("course").alias("course_clicks"),
             F.collect_set("course").alias("courses"),
         )
+        .select("ip", F.col("start.at").alias("first"), "last", "start.host", "requests", "course_clicks", "courses")
     )
-    in_order = Window.partitionBy("ip").orderBy("stretch")
+    in_order = Window.partitionBy("ip").orderBy("first")
     begins = F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap, F.lit(True))
     visits = stretches.withColumn("begins", begins.cast("int")).withColumn("visit", F.sum("begins").over(in_order))
     # One row per course of a stretch; the first of them carries its counts.
     per_course = visits.select(
-        "ip", "visit", "start", "end", "requests", "course_clicks", F.posexplode_outer("courses").alias("nth", "course")
+        "ip", "visit", "first", "last", "host", "requests", "course_clicks", F.posexplode_outer("courses").alias("nth", "course")
     )
     once = lambda name: F.sum(F.when(F.coalesce("nth", F.lit(0)) == 0, F.col(name)))
     return (
         per_course.groupBy("ip", "visit")
         .agg(
-            F.min("start").alias("start"),
-            F.max("end").alias("visit_end"),
+            F.min(F.struct("first", "host")).alias("start"),
+            F.max("last").alias("last"),
             once("requests").alias("requests"),
             once("course_clicks").alias("course_clicks"),
             F.count_distinct("course").alias("courses"),
         )
         .select(
-            "ip", F.col("start.time").alias("visit_start"), "visit_end", F.col("start.host").alias("source_host"),
-            "requests", "course_clicks", "courses",
+            "ip", L.compact_time(F.col("start.first")).alias("visit_start"), L.compact_time(F.col("last")).alias("visit_end"),
+            F.col("start.host").alias("source_host"), "requests", "course_clicks", "courses",
         )
     )
 

@@ -150,3 +150,8 @@ def test_row_keys(spark):
         ("20260305_4127", "20260305_find.example:8443_4127"),
         ("20260305_-5", "20260305_a_b_-5"),
     ]
+
+
+def test_clock_seconds_turn_back_into_the_compact_time(spark):
+    times = ["00010101000000", "15821010120000", "19691231235959", "19700101000000", "20240229235959", "99991231235959", None]
+    assert one_column(spark, times, lambda time: L.compact_time(L.clock_seconds(time))) == times
