op8_near_vectors: look up parents only for points new to a tree level

Symptom: comparing groups of vectors took most of the job's CPU, and building the cover trees over half of that.
Evidence: a profile of one pair of groups had 0.25 of 0.43 s in building trees; each level searched the nearest node of the level above for all its nodes, though most stand in that level too and are their own parents.
Fix: search only for the nodes that a level adds.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 223 -> 186 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 3828 -> 2599 s, shuffle 38.59 -> 38.59 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 76 -> 81 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 170 -> 173 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -41,11 +41,14 @@ class CoverTree:
             gaps.append(gap)
             np.minimum(nearest, apart[furthest], out=nearest)
             nearest[furthest] = 0
+        order, gaps = np.array(order), np.array(gaps)
         self.levels = []  # nodes, their parents in the level above, their covering distances
-        above = np.array([0])
+        above = order[:1]
         for radius in RADII:
-            nodes = np.array(order[: sum(g > radius for g in gaps)])
-            self.levels.append([nodes, apart[np.ix_(nodes, above)].argmin(axis=1), None])
+            nodes = order[: np.count_nonzero(gaps > radius)]
+            # The nodes of the level above come first and are their own parents.
+            added = apart[np.ix_(nodes[len(above) :], above)].argmin(axis=1)
+            self.levels.append([nodes, np.concatenate([np.arange(len(above)), added]), None])
             above = nodes
         self.leaf_parent = owner = apart[:, above].argmin(axis=1)
         for level in reversed(self.levels):

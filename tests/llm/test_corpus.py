@@ -14,7 +14,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from clicktally.llm.cover_tree import near_vectors, unit_vectors
+from clicktally.llm.cover_tree import CoverTree, near_vectors, unit_vectors
 from clicktally.llm.decontamination import benchmark_passages, without_benchmark
 from clicktally.llm.line_runs import without_repeated_lines
 from clicktally.llm.main_text import ArticleModel, labelled_pages, main_texts
@@ -250,6 +250,24 @@ def test_vectors_that_link_with_nothing_keep_their_rows(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
 
 
+def test_cover_tree_hangs_points_below_their_nearest_nodes():
+    random_numbers = np.random.default_rng(5)
+    x = random_numbers.normal(size=(12, 6))[random_numbers.integers(0, 12, 150)]
+    x += random_numbers.normal(size=x.shape) * random_numbers.choice([0, 0.05, 0.2, 0.6], 150)[:, None]
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    apart = np.linalg.norm(x[:, None] - x[None, :], axis=2)
+    tree = CoverTree(x)
+    assert len({len(nodes) for nodes, _, _ in tree.levels}) == 4
+    above = np.array([0])
+    for nodes, parents, _ in tree.levels:
+        assert np.allclose(apart[nodes, above[parents]], apart[np.ix_(nodes, above)].min(axis=1), atol=1e-7)
+        above = nodes
+    owner = tree.leaf_parent
+    for nodes, parents, cover in reversed(tree.levels):
+        assert (apart[np.arange(len(x)), nodes[owner]] <= cover[owner] + 1e-7).all()
+        owner = parents[owner]
+
+
 def test_the_length_of_a_vector_is_not_summed_up_for_each_component(spark):
     units = unit_vectors(spark.createDataFrame([(1, [3.0, -4.0])], "vec_id long, v array<double>"))
     assert [tuple(r) for r in units.collect()] == [(1, 2, [0.6, -0.8])]
