op8_near_vectors: rule out distant tree nodes in single precision

Symptom: matrix products between cover trees were the largest part of the vector search that was left.
Evidence: of 1.9 ms for a pair of trees the product took 1.1 ms, and 0.5 ms in single precision; it only decides which nodes are too far apart to have links below them.
Fix: multiply in single precision and allow for its largest error; links are still decided in double precision, also a billionth above or below the limit.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 223 -> 186 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 3828 -> 2599 s, shuffle 38.59 -> 38.59 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 76 -> 81 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 170 -> 173 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -61,15 +61,18 @@ class CoverTree:
 def linked_points(a: CoverTree, b: CoverTree, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows of ``a``, rows of ``b`` and the matrix of links between them."""
     reach = math.sqrt(2 - 2 * cosine) + 1e-7
+    # Nodes are ruled out in single precision, whose products are off by less
+    # than this; what counts as a link is decided in double precision.
+    slack = 2e-6 * (a.points.shape[1] + 5)
     alive_a = alive_b = np.ones(1, bool)
     for (nodes_a, parents_a, cover_a), (nodes_b, parents_b, cover_b) in zip(a.levels, b.levels, strict=True):
         rows, columns = np.flatnonzero(alive_a[parents_a]), np.flatnonzero(alive_b[parents_b])
         # Unit vectors x and y are within p + q when x.y + (p + q)^2 / 2 >= 1;
         # three more columns make the square part of the product.
         p, q = reach + cover_a[rows], cover_b[columns]
-        x = np.column_stack([a.points[nodes_a[rows]], p * p / 2, p, np.ones(len(p))])
-        y = np.column_stack([b.points[nodes_b[columns]], np.ones(len(q)), q, q * q / 2])
-        near = x @ y.T >= 1
+        x = np.column_stack([a.points[nodes_a[rows]], p * p / 2, p, np.ones(len(p))]).astype(np.float32)
+        y = np.column_stack([b.points[nodes_b[columns]], np.ones(len(q)), q, q * q / 2]).astype(np.float32)
+        near = x @ y.T >= 1 - slack
         alive_a, alive_b = np.zeros(len(nodes_a), bool), np.zeros(len(nodes_b), bool)
         alive_a[rows], alive_b[columns] = near.any(axis=1), near.any(axis=0)
         if not alive_a.any():

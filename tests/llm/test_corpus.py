@@ -14,7 +14,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from clicktally.llm.cover_tree import CoverTree, near_vectors, unit_vectors
+from clicktally.llm.cover_tree import CoverTree, linked_points, near_vectors, unit_vectors
 from clicktally.llm.decontamination import benchmark_passages, without_benchmark
 from clicktally.llm.line_runs import without_repeated_lines
 from clicktally.llm.main_text import ArticleModel, labelled_pages, main_texts
@@ -268,6 +268,21 @@ def test_cover_tree_hangs_points_below_their_nearest_nodes():
         owner = parents[owner]
 
 
+@pytest.mark.parametrize("dimension", [2, 64, 1500])
+def test_linked_points_at_the_very_edge(dimension):
+    random_numbers = np.random.default_rng(6)
+    a, aside = random_numbers.normal(size=(2, 300, dimension))
+    a /= np.linalg.norm(a, axis=1)[:, None]
+    aside -= (aside * a).sum(axis=1)[:, None] * a
+    aside /= np.linalg.norm(aside, axis=1)[:, None]
+    cosines = 0.95 + np.tile([1e-9, -1e-9], 150)
+    b = a * cosines[:, None] + aside * np.sqrt(1 - cosines**2)[:, None]
+    rows, columns, links = linked_points(CoverTree(a), CoverTree(b), 0.95)
+    found = {(int(rows[i]), int(columns[j])) for i, j in np.argwhere(links)}
+    assert found == {(int(i), int(j)) for i, j in np.argwhere(a @ b.T >= 0.95)}
+    assert {i for i in range(300) if (i, i) in found} == set(range(0, 300, 2))
+
+
 def test_the_length_of_a_vector_is_not_summed_up_for_each_component(spark):
     units = unit_vectors(spark.createDataFrame([(1, [3.0, -4.0])], "vec_id long, v array<double>"))
     assert [tuple(r) for r in units.collect()] == [(1, 2, [0.6, -0.8])]
